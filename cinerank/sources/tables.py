@@ -41,3 +41,22 @@ def read_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("received_at").cast("timestamp"),
         F.col("line").cast("string"),
     )
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a frame as Parquet at ``path`` (a folder this run owns)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to shared storage and read it back.
+
+    Cuts the lineage: later stages read the written files instead of
+    recomputing the plan, and a lost executor costs only a re-read.
+    """
+    write_table(df, path)
+    return spark.read.parquet(path)
