@@ -8,8 +8,9 @@ earlier ones.  The joint fit solves all three shrunk-mean equations at once:
     b_g = sum over g's rows of (r - mu - b_i - b_u) / (n_g + lambda)
 
 Each sweep updates the three tables in turn (Gauss-Seidel), starting from
-the sequential fit.  The effect tables are one row per key; each sweep's
-tables are checkpointed so the plan does not grow with the iteration count.
+the sequential fit.  The effect tables are one row per key; every update is
+written to the work folder and read back, so neither the plan nor its size
+estimate grows with the iteration count.
 The loop on the driver runs over iterations, not over data: each check is
 one small aggregate over the effect tables.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.effects import EFFECT_KEYS, fit_effects, lookup, mean_frame
+from cinerank.sources.tables import materialize
 
 
 def _update(rows: DataFrame, tables: dict[str, DataFrame], key: str, keys, lam: float) -> DataFrame:
@@ -44,22 +46,29 @@ def _max_change(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 def joint_effects(
     train: DataFrame,
+    work: str,
     penalty: float = 4.2,
     keys: tuple[str, ...] = EFFECT_KEYS,
     tol: float = 1e-12,
     max_iter: int = 500,
 ) -> tuple[DataFrame, dict[str, DataFrame], int]:
-    """(mu frame, effect tables by key, sweeps run) for the joint solution."""
+    """(mu frame, effect tables by key, sweeps run) for the joint solution.
+
+    ``work`` is a folder this run owns; the iterates are written under it.
+    """
+    spark = train.sparkSession
     rows = train.select("rating", *keys)
-    mu = mean_frame(rows).checkpoint(eager=True)
+    mu = materialize(spark, mean_frame(rows), f"{work}/mean")
     rows = rows.crossJoin(F.broadcast(mu.select(F.col("mu").alias("_mu"))))
     start = fit_effects(train, keys, penalty, mu=mu)
-    tables = {k: start.effects[k].checkpoint(eager=True) for k in keys}
+    tables = {k: materialize(spark, start.effects[k], f"{work}/start-{i}") for i, k in enumerate(keys)}
     sweeps = 0
     for sweeps in range(1, max_iter + 1):
         change = 0.0
-        for key in keys:
-            new = _update(rows, tables, key, keys, penalty).checkpoint(eager=True)
+        for i, key in enumerate(keys):
+            new = materialize(
+                spark, _update(rows, tables, key, keys, penalty), f"{work}/it{sweeps}-{i}"
+            )
             d = _max_change(tables[key], new, key).first()["d"] or 0.0
             change = max(change, d)
             tables[key] = new
@@ -69,11 +78,11 @@ def joint_effects(
 
 
 def joint_effects_long(
-    train: DataFrame, penalty: float = 4.2, kinds: dict[str, str] | None = None, **kw
+    train: DataFrame, work: str, penalty: float = 4.2, kinds: dict[str, str] | None = None, **kw
 ) -> DataFrame:
     """All terms of the joint solution as (kind, key, effect, n_rows)."""
     kinds = kinds or {"movie_id": "movie", "user_id": "user", "genres": "genre"}
-    _, tables, _ = joint_effects(train, penalty, **kw)
+    _, tables, _ = joint_effects(train, work, penalty, **kw)
     out = None
     for key, table in tables.items():
         part = table.select(
