@@ -1,4 +1,4 @@
-"""Joint fit of film, user and genre effects by block coordinate descent.
+"""Joint fit of film, user and genre effects (shrunk, solved together).
 
 The sequential fit estimates each effect once on the residual of the
 earlier ones.  The joint fit solves all three shrunk-mean equations at once:
@@ -7,12 +7,20 @@ earlier ones.  The joint fit solves all three shrunk-mean equations at once:
     b_u = sum over u's rows of (r - mu - b_i - b_g) / (n_u + lambda)
     b_g = sum over g's rows of (r - mu - b_i - b_u) / (n_g + lambda)
 
-Each sweep updates the three tables in turn (Gauss-Seidel), starting from
-the sequential fit.  The effect tables are one row per key; every update is
-written to the work folder and read back, so neither the plan nor its size
-estimate grows with the iteration count.
-The loop on the driver runs over iterations, not over data: each check is
-one small aggregate over the effect tables.
+which is the ridge system (A'A + lambda I) b = A'(r - mu), A being the
+row-to-key incidence of the three keys.  Film and genre effects are nearly
+collinear (a film's genres are fixed), so block coordinate descent needs
+thousands of sweeps; conjugate gradients preconditioned by the diagonal
+(n_k + lambda) converges in tens of iterations.
+
+Distributed form.  All three effect vectors live in one small table of
+blocks (kind, k, n, x, r, p): vector updates are column expressions on it.
+The matrix product A'A p is one pass over the rows: each row looks up its
+three p values (equi-joins on the key), the sum is spread back to the three
+keys and aggregated (partial aggregation first, so a hot film is combined
+map-side).  Each iteration writes the blocks table once and runs one small
+aggregate over it that yields both CG step sizes, so the plan stays short
+and the driver only ever sees a handful of scalars per iteration.
 """
 
 from __future__ import annotations
@@ -20,28 +28,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.effects import EFFECT_KEYS, fit_effects, lookup, mean_frame
+from cinerank.functions.columns import null_safe_key
+from cinerank.operators.effects import EFFECT_KEYS
 from cinerank.sources.tables import materialize
 
 
-def _update(rows: DataFrame, tables: dict[str, DataFrame], key: str, keys, lam: float) -> DataFrame:
-    res = F.col("rating") - F.col("_mu")
-    scored = rows
-    for other in keys:
-        if other == key:
-            continue
-        scored = lookup(scored, tables[other], other, "effect", f"_e_{other}")
-        res = res - F.col(f"_e_{other}")
-    return scored.groupBy(key).agg(
-        (F.sum(res) / (F.count(F.lit(1)) + F.lit(float(lam)))).alias("effect"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+def _key_text(c: str) -> F.Column:
+    return null_safe_key(F.col(c).cast("string"))
 
 
-def _max_change(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    o = old.select(F.col(key).alias("_k"), F.col("effect").alias("_old"))
-    joined = new.join(o, new[key].eqNullSafe(o["_k"]), "left")
-    return joined.agg(F.max(F.abs(F.col("effect") - F.col("_old"))).alias("d"))
+def _matvec(rows: DataFrame, blocks: DataFrame, n_kinds: int) -> DataFrame:
+    """(kind, k, q) with q = sum over the key's rows of (p_0 + p_1 + ...)."""
+    scored = rows
+    total = F.lit(0.0)
+    for kind in range(n_kinds):
+        pk = blocks.filter(F.col("kind") == kind).select(
+            F.col("k").alias(f"_k{kind}"), F.col("p").alias(f"_p{kind}")
+        )
+        scored = scored.join(pk, f"_k{kind}", "left")
+        total = total + F.coalesce(F.col(f"_p{kind}"), F.lit(0.0))
+    spread = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"_k{k}").alias("k")) for k in range(n_kinds)])
+    )
+    return (
+        scored.select(total.alias("_s"), spread.alias("_t"))
+        .groupBy(F.col("_t.kind").alias("kind"), F.col("_t.k").alias("k"))
+        .agg(F.sum("_s").alias("q"))
+    )
 
 
 def joint_effects(
@@ -49,47 +62,82 @@ def joint_effects(
     work: str,
     penalty: float = 4.2,
     keys: tuple[str, ...] = EFFECT_KEYS,
-    tol: float = 1e-12,
+    tol: float = 1e-11,
     max_iter: int = 500,
-) -> tuple[DataFrame, dict[str, DataFrame], int]:
-    """(mu frame, effect tables by key, sweeps run) for the joint solution.
+    rating: str = "rating",
+) -> tuple[float, DataFrame, int]:
+    """(mu, blocks table with kind, key text, n and effect x, iterations).
 
-    ``work`` is a folder this run owns; the iterates are written under it.
+    ``work`` is a folder this run owns; iterates are written under it.
+    Stops when every equation holds within ``tol`` (the preconditioned
+    residual r / (n + lambda) is the equation error of each key).
     """
     spark = train.sparkSession
-    rows = train.select("rating", *keys)
-    mu = materialize(spark, mean_frame(rows), f"{work}/mean")
-    rows = rows.crossJoin(F.broadcast(mu.select(F.col("mu").alias("_mu"))))
-    start = fit_effects(train, keys, penalty, mu=mu)
-    tables = {k: materialize(spark, start.effects[k], f"{work}/start-{i}") for i, k in enumerate(keys)}
-    sweeps = 0
-    for sweeps in range(1, max_iter + 1):
-        change = 0.0
-        for i, key in enumerate(keys):
-            new = materialize(
-                spark, _update(rows, tables, key, keys, penalty), f"{work}/it{sweeps}-{i}"
-            )
-            d = _max_change(tables[key], new, key).first()["d"] or 0.0
-            change = max(change, d)
-            tables[key] = new
-        if change < tol:
+    lam = float(penalty)
+    base = train.select(rating, *[_key_text(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    mu = base.agg(F.avg(rating)).first()[0]
+    rows = materialize(spark, base.withColumn("_y", F.col(rating) - F.lit(mu)).drop(rating), f"{work}/rows")
+
+    spread = F.explode(
+        F.array(*[F.struct(F.lit(i).alias("kind"), F.col(f"_k{i}").alias("k")) for i in range(len(keys))])
+    )
+    start = rows.select("_y", spread.alias("_t")).groupBy(
+        F.col("_t.kind").alias("kind"), F.col("_t.k").alias("k")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("r"))
+    z0 = F.col("r") / (F.col("n") + lam)
+    blocks = materialize(
+        spark,
+        start.select("kind", "k", "n", F.lit(0.0).alias("x"), "r", z0.alias("p")),
+        f"{work}/blocks-0",
+    )
+    rz = blocks.agg(F.sum(F.col("r") * F.col("r") / (F.col("n") + lam))).first()[0]
+    it = 0
+    for it in range(1, max_iter + 1):
+        q = _matvec(rows, blocks, len(keys))
+        with_mp = materialize(
+            spark,
+            blocks.join(q, ["kind", "k"], "left").withColumn(
+                "mp", F.coalesce(F.col("q"), F.lit(0.0)) + lam * F.col("p")
+            ).drop("q"),
+            f"{work}/blocks-{it}",
+        )
+        d = F.col("n") + lam
+        s = with_mp.agg(
+            F.sum(F.col("p") * F.col("mp")).alias("pmp"),
+            F.sum(F.col("r") * F.col("r") / d).alias("rr"),
+            F.sum(F.col("r") * F.col("mp") / d).alias("rm"),
+            F.sum(F.col("mp") * F.col("mp") / d).alias("mm"),
+        ).first()
+        alpha = rz / s["pmp"] if s["pmp"] else 0.0
+        rz_new = s["rr"] - 2 * alpha * s["rm"] + alpha * alpha * s["mm"]
+        beta = rz_new / rz if rz else 0.0
+        r_new = F.col("r") - F.lit(alpha) * F.col("mp")
+        blocks = with_mp.select(
+            "kind",
+            "k",
+            "n",
+            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+            r_new.alias("r"),
+            (r_new / d + F.lit(beta) * F.col("p")).alias("p"),
+        )
+        rz = rz_new
+        worst = blocks.agg(F.max(F.abs(F.col("r") / d))).first()[0] or 0.0
+        if worst < tol:
             break
-    return mu, tables, sweeps
+    final = materialize(spark, blocks.select("kind", "k", "n", "x"), f"{work}/solution")
+    return mu, final, it
 
 
 def joint_effects_long(
-    train: DataFrame, work: str, penalty: float = 4.2, kinds: dict[str, str] | None = None, **kw
+    train: DataFrame,
+    work: str,
+    penalty: float = 4.2,
+    keys: tuple[str, ...] = EFFECT_KEYS,
+    kinds: tuple[str, ...] = ("movie", "user", "genre"),
+    **kw,
 ) -> DataFrame:
     """All terms of the joint solution as (kind, key, effect, n_rows)."""
-    kinds = kinds or {"movie_id": "movie", "user_id": "user", "genres": "genre"}
-    _, tables, _ = joint_effects(train, work, penalty, **kw)
-    out = None
-    for key, table in tables.items():
-        part = table.select(
-            F.lit(kinds[key]).alias("kind"),
-            F.col(key).cast("string").alias("key"),
-            "effect",
-            "n_rows",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    _, blocks, _ = joint_effects(train, work, penalty, keys, **kw)
+    name = F.element_at(F.array(*[F.lit(k) for k in kinds]), F.col("kind") + 1)
+    key = F.when(F.col("k") == "N", F.lit(None).cast("string")).otherwise(F.substring("k", 2, 1 << 30))
+    return blocks.select(name.alias("kind"), key.alias("key"), F.col("x").alias("effect"), F.col("n").alias("n_rows"))
