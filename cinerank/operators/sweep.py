@@ -48,20 +48,12 @@ def penalty_grid(spark: SparkSession, start: float = 1.0, stop: float = 10.0, st
     )
 
 
-def _residual_fn(rating: str, n_prior: int):
-    """Array-element residual after the first ``n_prior`` effect arrays."""
-
-    def residual(x, i):
-        r = F.col(rating) - F.col("_mu")
-        for j in range(n_prior):
-            r = r - F.col(f"_p{j}")[i]
-        return r
-
-    return residual
-
-
-def _sum_arrays(col: str, n: int):
-    return F.array(*[F.sum(F.col(col)[i]) for i in range(n)])
+def _residual(rating: str, n_prior: int, i: int):
+    """Residual for penalty i after the first ``n_prior`` effect arrays."""
+    r = F.col(rating) - F.col("_mu")
+    for j in range(n_prior):
+        r = r - F.col(f"_p{j}")[i]
+    return r
 
 
 def sweep(
@@ -71,9 +63,13 @@ def sweep(
     keys: tuple[str, ...] = EFFECT_KEYS,
     rating: str = "rating",
 ) -> DataFrame:
-    """RMSE on ``test`` of the shrunk model for every penalty: idx, penalty, rmse."""
+    """RMSE on ``test`` of the shrunk model for every penalty: idx, penalty, rmse.
+
+    Every per-penalty quantity is a plain expression on array elements
+    (no lambda functions), so each stage compiles into one generated loop.
+    """
     n = len(penalties)
-    lam = F.array(*[F.lit(float(x)) for x in penalties])
+    lams = [F.lit(float(x)) for x in penalties]
     mu = mean_frame(train, rating).select(F.col("mu").alias("_mu"))
     cols = list(dict.fromkeys([rating, *keys]))
     rows = train.select(*cols).crossJoin(F.broadcast(mu))
@@ -84,44 +80,24 @@ def sweep(
             prior = lookup(prior, tables[j], keys[j], "_eff", f"_p{j}")
         if stage == 0:
             agg = prior.groupBy(key).agg(
-                F.sum(F.col(rating) - F.col("_mu")).alias("_s"),
-                F.count(F.lit(1)).alias("_n"),
-            )
-            table = agg.select(
-                key, F.transform(lam, lambda x: F.col("_s") / (F.col("_n") + x)).alias("_eff")
+                F.sum(F.col(rating) - F.col("_mu")).alias("_s0"), F.count(F.lit(1)).alias("_n")
             )
+            effects = [F.col("_s0") / (F.col("_n") + lams[i]) for i in range(n)]
         else:
-            with_res = prior.withColumn("_res", F.transform(lam, _residual_fn(rating, stage)))
-            agg = with_res.groupBy(key).agg(
-                _sum_arrays("_res", n).alias("_s"), F.count(F.lit(1)).alias("_n")
-            )
-            table = agg.select(
-                key,
-                F.transform(lam, lambda x, i: F.col("_s")[i] / (F.col("_n") + x)).alias("_eff"),
-            )
-        tables.append(table)
+            sums = [F.sum(_residual(rating, stage, i)).alias(f"_s{i}") for i in range(n)]
+            agg = prior.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("_n"))
+            effects = [F.col(f"_s{i}") / (F.col("_n") + lams[i]) for i in range(n)]
+        tables.append(agg.select(key, F.array(*effects).alias("_eff")))
 
     scored = test.select(*cols).crossJoin(F.broadcast(mu))
+    found = F.lit(True)
     for j, key in enumerate(keys):
         scored = lookup(scored, tables[j], key, "_eff", f"_p{j}")
-
-    def prediction(x, i):
-        p = F.col("_mu")
-        for j in range(len(keys)):
-            p = p + F.col(f"_p{j}")[i]
-        return p
-
-    scored = scored.withColumn(
-        "_err2", F.transform(lam, lambda x, i: F.pow(F.col(rating) - prediction(x, i), 2))
-    )
-    found = F.lit(True)
-    for j in range(len(keys)):
         found = found & F.col(f"_p{j}").isNotNull()
     complete = F.count_if(~found) == 0
+    errors = [_residual(rating, len(keys), i) for i in range(n)]
     result = scored.agg(
-        F.array(
-            *[F.when(complete, F.sqrt(F.avg(F.col("_err2")[i]))) for i in range(n)]
-        ).alias("_rmse")
+        *[F.when(complete, F.sqrt(F.avg(e * e))).alias(f"_r{i}") for i, e in enumerate(errors)]
     )
     rows_out = F.explode(
         F.array(
@@ -129,7 +105,7 @@ def sweep(
                 F.struct(
                     F.lit(i + 1).alias("idx"),
                     F.lit(float(penalties[i])).alias("penalty"),
-                    F.col("_rmse")[i].alias("rmse"),
+                    F.col(f"_r{i}").alias("rmse"),
                 )
                 for i in range(n)
             ]

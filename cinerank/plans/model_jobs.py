@@ -53,8 +53,22 @@ CLEAN_SQL_CTES = (FILMS_CTE, FILM_ROWS_CTE, CLEAN_CTE)
 # --- shared inputs ------------------------------------------------------------
 
 
+def written_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis rows written once under the shared folder and read back.
+
+    Every model stage (mean, three effects, scoring, tuning) reads these
+    rows; reading the written table replaces recomputing the catalog join,
+    title parsing and genre split in each stage, and filters on review_year
+    push into the scan.
+    """
+    rows = inputs.clean(spark, data_dir).select(
+        "user_id", "movie_id", "genres", "rating", "review_year"
+    )
+    return materialize(spark, rows, work_dir(spark, "analysis-rows"))
+
+
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.time_split(inputs.clean(spark, data_dir))
+    return inputs.time_split(written_rows(spark, data_dir))
 
 
 def final_sets(rows: DataFrame) -> dict[str, DataFrame]:
@@ -380,8 +394,8 @@ PENALTY_CURVE_SQL = _TIME + ", " + _three_sweeps_sql() + "\n" + "\nunion all\n".
 # --- final model -------------------------------------------------------------------
 
 
-def _final(spark: SparkSession, data_dir: str):
-    sets = final_sets(inputs.clean(spark, data_dir))
+def _final(spark: SparkSession, data_dir: str, rows: DataFrame | None = None):
+    sets = final_sets(rows if rows is not None else written_rows(spark, data_dir))
     penalty = chosen_penalty(sets)
     model = fit_effects(sets["model_set"], TRIPLE, penalty)
     return sets, penalty, model
@@ -508,7 +522,8 @@ from ({sql_predictions('validation', 'f', 3)}) group by genres
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight models with rmse rounded to 6 decimals and the target check."""
-    training, testing = _split(spark, data_dir)
+    analysis_rows = written_rows(spark, data_dir)
+    training, testing = inputs.time_split(analysis_rows)
     grid = penalty_values()
     rows = [
         model_rmse(training, testing, (), MODEL_NAMES["naive"]),
@@ -519,7 +534,8 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     for key, keys in (("reg_single", SINGLE), ("reg_double", DOUBLE), ("reg_triple", TRIPLE)):
         best = best_of(sweep(training, testing, grid, keys))
         rows.append(best.select(F.lit(MODEL_NAMES[key]).alias("model"), "rmse"))
-    rows.append(model_final(spark, data_dir).select("model", "rmse"))
+    sets, _, final = _final(spark, data_dir, analysis_rows)
+    rows.append(final.rmse(sets["validation"]).select(F.lit(MODEL_NAMES["final"]).alias("model"), "rmse"))
     order = {name: i + 1 for i, name in enumerate(MODEL_NAMES.values())}
     position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
     table = rows[0]
