@@ -129,6 +129,22 @@ def ranked_groups(
     )
 
 
+def preview(
+    rows: DataFrame, order: list[Column], headers: dict[str, str], n: int = 10
+) -> DataFrame:
+    """The first n rows in a total order, columns renamed for display.
+
+    ``headers`` maps column names to display names, in output order; a
+    ``Row`` column (1..n) carries the order into the result.  The order and
+    limit plan as a distributed top-k, so only n rows per task move.
+    """
+    head = rows.orderBy(*order).limit(n)
+    return head.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("Row"),
+        *[F.col(c).alias(h) for c, h in headers.items()],
+    )
+
+
 def group_mean(rows: DataFrame, key: str | list[str], value: str = "rating") -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
     return rows.groupBy(*keys).agg(

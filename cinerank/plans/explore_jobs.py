@@ -21,6 +21,18 @@ CLEAN_SQL = with_ctes(FILMS_CTE, FILM_ROWS_CTE, CLEAN_CTE)
 SAMPLE_SIZE = 10000
 SAMPLE_SEED = 1
 ROLLING_K = 1000
+PREVIEW_ROWS = 10
+# Display headers of the analysis columns, in output order.
+PREVIEW_HEADERS = {
+    "user_id": "User ID",
+    "movie_id": "Movie ID",
+    "rating": "Rating",
+    "title": "Title",
+    "genres": "Genres",
+    "review_year": "Review Date",
+    "publishing_year": "Publishing Date",
+}
+ROW_ORDER = ("ts", "user_id", "movie_id", "rating", "genre_pos")
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +198,29 @@ from clean c join k on c.genres is not distinct from k.genres group by c.genres
 """
 
 
+def preview_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten analysis rows by rating time, user, film, rating and
+    genre position, under display headers."""
+    rows = inputs.clean(spark, data_dir, keep_order_columns=True)
+    order = [F.asc_nulls_last(c) for c in ROW_ORDER]
+    return explore.preview(rows, order, PREVIEW_HEADERS, PREVIEW_ROWS)
+
+
+PREVIEW_HEAD_SQL = CLEAN_SQL + """
+, head as (
+  select * from clean_all
+  order by ts, user_id, movie_id, rating, genre_pos nulls last limit {n}
+)
+select cast(row_number() over (order by ts, user_id, movie_id, rating, genre_pos nulls last)
+            as integer) as "Row",
+       {cols}
+from head
+""".format(
+    n=PREVIEW_ROWS,
+    cols=", ".join(f'{c} as "{h}"' for c, h in PREVIEW_HEADERS.items()),
+)
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     from cinerank.operators.clean import CLEAN_COLUMNS, JOINED_COLUMNS
 

@@ -41,26 +41,30 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
 def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:
     """Catalog text lines numbered in file order: line_no (1-based), line.
 
-    Lines are numbered by (file, byte offset): each file split knows the
-    offset of its lines only through its position, so the number is built
-    from the file name and the row's position inside its split plus the
-    counts of earlier splits -- a small per-split table, no global sort.
+    A line's number is the count of lines before it: lines in earlier files
+    (by path), then lines in earlier splits of its own file (by the split's
+    byte offset), then its position inside its split.  Spark packs splits
+    into partitions by size, not by offset, so the order comes from each
+    split's file path and start offset (the ``_metadata`` columns), never
+    from partition numbers.  Only one small row per split is windowed; the
+    lines themselves are not sorted.  Lines end at '\\n' only, so a
+    trailing carriage return stays part of its line.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
-        F.input_file_name().alias("_file"),
-        F.spark_partition_id().alias("_part"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    starts = raw.groupBy("_file", "_part").agg(
+    blocks = raw.groupBy("_file", "_block").agg(
         F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    order = Window.orderBy("_file", "_first")
-    offsets = starts.withColumn(
+    order = Window.orderBy("_file", "_block")
+    offsets = blocks.withColumn(
         "_offset", F.sum("_n").over(order) - F.col("_n")
-    ).select("_file", "_part", "_first", "_offset")
+    ).select("_file", "_block", "_first", "_offset")
     return (
-        raw.join(F.broadcast(offsets), ["_file", "_part"])
+        raw.join(F.broadcast(offsets), ["_file", "_block"])
         .select(
             (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).alias("line_no"),
             "line",

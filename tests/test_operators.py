@@ -160,3 +160,35 @@ def test_feed_validation(spark):
     assert valid == {e for e, _, ok in lines if ok}
     assert bad == {e for e, _, ok in lines if not ok}
     assert ingest_rating_feed(feed).count() == len(valid)
+
+
+def test_catalog_text_lines_numbered_in_file_order_across_splits(spark, tmp_path):
+    from cinerank.sources.text import read_catalog_text
+
+    # Two catalog files, each long enough to be cut into several splits.
+    names = {"a.txt": range(0, 3000), "b.txt": range(3000, 4500)}
+    for name, ids in names.items():
+        body = "".join(f"{i}::Film {i} (19{i % 100:02d})::Drama\n" for i in ids)
+        (tmp_path / name).write_text(body)
+    # A trailing carriage return stays part of its line.
+    with open(tmp_path / "b.txt", "a") as fh:
+        fh.write("4500::Last (2000)::Comedy\r\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = read_catalog_text(spark, str(tmp_path))
+        assert got.rdd.getNumPartitions() > 4
+        rows = got.orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.line_no for r in rows] == list(range(1, 4502))
+    assert all(r.line.startswith(f"{r.line_no - 1}::") for r in rows)
+    assert rows[-1].line.endswith("\r")
+
+
+def test_preview_numbers_rows_in_order(spark):
+    rows = spark.createDataFrame(
+        [(3, "c"), (1, "a"), (2, "b"), (1, "a")], "k int, v string"
+    )
+    got = explore.preview(rows, [F.asc("k"), F.asc("v")], {"v": "Value"}, 3).collect()
+    assert [(r.Row, r.Value) for r in got] == [(1, "a"), (2, "a"), (3, "b")]
