@@ -191,3 +191,45 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(read_ratings(spark, small_dir).filter("ts >= 1199145600").select("user_id"))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,1199145600)]" in plan
     assert "ReadSchema: struct<user_id:bigint,ts:bigint>" in plan
+
+
+def test_kfold_search_equals_one_fit_per_fold(spark, small_dir):
+    from cinerank.functions.columns import null_safe_key
+    from cinerank.operators.split import keys_covered
+
+    got = extension_jobs.kfold_penalty_search(spark, small_dir).toPandas().set_index("penalty")
+    assert len(got) == 46 and got.chosen.sum() == 1
+    best = got[got.chosen].index[0]
+    assert got.cv_rmse.min() == got.cv_rmse[best]
+    assert best == got[got.cv_rmse == got.cv_rmse.min()].index.min()
+    rows = inputs.clean(spark, small_dir).filter(F.col("review_year") <= inputs.TRAIN_UNTIL_YEAR)
+    fold = F.pmod(
+        F.xxhash64(
+            F.lit(extension_jobs.FOLD_SEED), "user_id", "movie_id", "rating", "review_year",
+            null_safe_key("genres"),
+        ),
+        F.lit(extension_jobs.FOLDS),
+    )
+    rows = rows.withColumn("_fold", fold).cache()
+    for lam in (1.0, 4.2):
+        per_fold = []
+        for f in range(extension_jobs.FOLDS):
+            train = rows.filter(F.col("_fold") != f)
+            test = keys_covered(rows.filter(F.col("_fold") == f), train, list(EFFECT_KEYS))
+            per_fold.append(fit_effects(train, EFFECT_KEYS, lam).rmse(test).first()[0])
+        scored = [x for x in per_fold if x is not None]
+        assert got.n_folds[lam] == len(scored)
+        assert math.isclose(got.cv_rmse[lam], sum(scored) / len(scored), rel_tol=1e-9)
+    rows.unpersist()
+
+
+def test_factor_model_beats_the_mean_on_held_out_rows(spark, small_dir):
+    got = extension_jobs.factor_model(spark, small_dir).toPandas().set_index("model")
+    assert list(got.index) == ["Regularized Triple", "Triple + Factors"]
+    assert got.n_test.nunique() == 1 and got.n_test.iloc[0] > 0
+    training, testing = inputs.time_split(inputs.clean(spark, small_dir))
+    effects = fit_effects(training, EFFECT_KEYS, inputs.DEFAULT_PENALTY).rmse(testing).first()[0]
+    assert math.isclose(got.rmse["Regularized Triple"], effects, rel_tol=1e-9)
+    mu = training.agg(F.avg("rating")).first()[0]
+    naive = testing.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mu)) ** 2))).first()[0]
+    assert got.rmse["Triple + Factors"] < naive
