@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import rmse
+from cinerank.sources.tables import materialize
 
 EFFECT_KEYS = ("movie_id", "user_id", "genres")
 
@@ -54,6 +55,22 @@ class EffectModel:
         return self.predict(rows).agg(rmse(rating, "prediction").alias("rmse"))
 
 
+def settle(table: DataFrame, workdir: str | None, name: str) -> DataFrame:
+    """A fitted table written under ``workdir/name`` and read back.
+
+    Effect tables are joined onto every fact row.  Read from files, their
+    real size is known when the joins are planned, so the planner
+    broadcasts a table under the broadcast threshold and falls back to a
+    shuffled join (with skewed partitions split) above it; planned from the
+    aggregate instead, the size is a guess and every lookup shuffles the
+    fact rows.  Writing also ends the lineage at the fitted table.  Without
+    a folder the table is returned as it is.
+    """
+    if workdir is None:
+        return table
+    return materialize(table.sparkSession, table, f"{workdir.rstrip('/')}/{name}")
+
+
 def mean_frame(train: DataFrame, rating: str = "rating") -> DataFrame:
     return train.agg(F.avg(rating).alias("mu"))
 
@@ -64,12 +81,15 @@ def fit_effects(
     penalty: float | Column = 0.0,
     rating: str = "rating",
     mu: DataFrame | None = None,
+    workdir: str | None = None,
 ) -> EffectModel:
     """Fit mu, then each key's effect on the residual of the earlier ones.
 
-    effect_k = sum(rating - mu - earlier effects) / (n_k + penalty).
+    effect_k = sum(rating - mu - earlier effects) / (n_k + penalty).  With
+    ``workdir`` each effect table is written there as it is fitted (see
+    :func:`settle`).
     """
-    mu = mean_frame(train, rating) if mu is None else mu
+    mu = settle(mean_frame(train, rating), workdir, "mean") if mu is None else mu
     lam = _penalty(penalty)
     cols = list(dict.fromkeys([rating, *keys]))
     resid = train.select(*cols).crossJoin(F.broadcast(mu.select(F.col("mu").alias("_mu"))))
@@ -80,6 +100,7 @@ def fit_effects(
             (F.sum("_res") / (F.count(F.lit(1)) + lam)).alias("effect"),
             F.count(F.lit(1)).alias("n_rows"),
         )
+        eff = settle(eff, workdir, f"effect-{i}")
         model.effects[key] = eff
         if i + 1 < len(keys):
             resid = lookup(resid, eff, key, "effect", "_e").withColumn(
@@ -94,10 +115,11 @@ def effect_table(
     keys: tuple[str, ...] = EFFECT_KEYS,
     penalty: float = 0.0,
     rating: str = "rating",
+    workdir: str | None = None,
 ) -> DataFrame:
     """The effect table of ``key`` (fitting the keys before it first)."""
     upto = keys[: keys.index(key) + 1]
-    return fit_effects(train, upto, penalty, rating).effects[key]
+    return fit_effects(train, upto, penalty, rating, workdir=workdir).effects[key]
 
 
 def model_rmse(
@@ -107,9 +129,10 @@ def model_rmse(
     name: str,
     penalty: float = 0.0,
     rating: str = "rating",
+    workdir: str | None = None,
 ) -> DataFrame:
     """One row (model, rmse) for a model fitted on train and scored on test."""
-    model = fit_effects(train, keys, penalty, rating)
+    model = fit_effects(train, keys, penalty, rating, workdir=workdir)
     return model.rmse(test, rating).select(F.lit(name).alias("model"), "rmse")
 
 

@@ -13,11 +13,14 @@ string text is the same in every SQL engine, so the split can be checked
 against plain SQL.
 
 Scale: a rank over a whole stratum would sort a quarter of the data in one
-task.  Instead rows are counted per (stratum, 20-bit hash prefix); a window
-over that small count table finds, per stratum, the prefix where the draw
+task.  Instead rows are counted per (stratum, hash prefix); a window over
+that small count table finds, per stratum, the prefix where the draw
 boundary falls.  Rows below it are drawn, rows above it are not, and only
-the rows sharing the boundary prefix (about n / 2^20 of a stratum) are
-ranked.
+the rows sharing the boundary prefix are ranked.  The prefix has as many
+bits as it takes to leave about ``ROWS_PER_PREFIX`` rows per prefix (at
+most 20 bits), so the count table stays far smaller than the data at every
+size: a few hundred rows for a million ratings, at most 4 x 2^20 rows for
+any size.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from cinerank.functions.columns import null_safe_key
 
 STRATA_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 PREFIX_HEX_DIGITS = 5
+MAX_PREFIX_BITS = 4 * PREFIX_HEX_DIGITS
+ROWS_PER_PREFIX = 4096
 
 
 def quantile_breaks(df: DataFrame, value: str = "rating") -> DataFrame:
@@ -39,6 +44,12 @@ def quantile_breaks(df: DataFrame, value: str = "rating") -> DataFrame:
     return df.agg(F.array_distinct(q).alias("breaks"))
 
 
+def prefix_bits(n_rows: Column) -> Column:
+    """Hash-prefix bits leaving about ROWS_PER_PREFIX rows per prefix (0..20)."""
+    wanted = F.ceil(F.log2(F.greatest(n_rows, F.lit(1)) / F.lit(float(ROWS_PER_PREFIX))))
+    return F.least(F.greatest(wanted, F.lit(0)), F.lit(MAX_PREFIX_BITS)).cast("int")
+
+
 def stratum_of(value: Column, breaks: Column) -> Column:
     """1-based stratum of a value given ascending distinct breaks."""
     inner = F.filter(
@@ -92,42 +103,51 @@ def draw_stratified(
     ``key_cols`` are hashed with the seed to order rows; give every column
     that tells rows apart (NULL-able strings through ``null_safe_key``).
     """
-    breaks = quantile_breaks(df, value)
+    breaks = df.agg(
+        F.array_distinct(F.percentile(F.col(value), list(STRATA_PROBS))).alias("breaks"),
+        prefix_bits(F.count(F.lit(1))).alias("_bits"),
+    )
+    top_bits = F.conv(F.substring("_h", 1, PREFIX_HEX_DIGITS), 16, 10).cast("bigint")
     labelled = (
         df.crossJoin(F.broadcast(breaks))
         .withColumn("_stratum", stratum_of(F.col(value), F.col("breaks")))
         .withColumn("_h", row_hash(seed, key_cols))
-        .withColumn("_prefix", F.substring("_h", 1, PREFIX_HEX_DIGITS))
-        .drop("breaks")
+        .withColumn(
+            "_prefix",
+            F.floor(top_bits / F.pow(F.lit(2.0), MAX_PREFIX_BITS - F.col("_bits"))),
+        )
+        .drop("breaks", "_bits")
     )
     per_prefix = labelled.groupBy("_stratum", "_prefix").agg(
         F.count(F.lit(1)).alias("_cnt")
     )
     stratum_n = Window.partitionBy("_stratum")
     in_order = stratum_n.orderBy("_prefix")
-    bounds = (
+    # Per stratum (at most four rows): the prefix where the running count
+    # first reaches the draw size, and how many of its rows are still taken.
+    boundary = (
         per_prefix.withColumn("_n", F.sum("_cnt").over(stratum_n))
         .withColumn("_through", F.sum("_cnt").over(in_order))
         .withColumn("_need", draw_count(F.col("_n"), p))
-        .withColumn("_before", F.col("_through") - F.col("_cnt"))
+        .filter(F.col("_through") >= F.col("_need"))
+        .groupBy("_stratum")
+        .agg(F.min(F.struct("_prefix", "_through", "_cnt", "_need")).alias("_b"))
         .select(
             "_stratum",
-            "_prefix",
-            F.when(F.col("_through") <= F.col("_need"), F.lit("all"))
-            .when(F.col("_before") < F.col("_need"), F.lit("part"))
-            .otherwise(F.lit("none"))
-            .alias("_status"),
-            (F.col("_need") - F.col("_before")).alias("_take"),
+            F.col("_b._prefix").alias("_edge"),
+            (F.col("_b._need") - F.col("_b._through") + F.col("_b._cnt")).alias("_take"),
         )
     )
-    with_status = labelled.join(bounds, ["_stratum", "_prefix"], "left")
-    settled = with_status.filter(F.col("_status") != "part").withColumn(
-        "_drawn", F.col("_status") == "all"
+    with_edge = labelled.join(F.broadcast(boundary), "_stratum", "left")
+    settled = with_edge.filter(F.col("_prefix") != F.col("_edge")).withColumn(
+        "_drawn", F.col("_prefix") < F.col("_edge")
+    )
+    ranked = (
+        with_edge.filter(F.col("_prefix") == F.col("_edge"))
+        .withColumn("_rk", F.row_number().over(Window.partitionBy("_stratum").orderBy("_h")))
+        .withColumn("_drawn", F.col("_rk") <= F.col("_take"))
+        .drop("_rk")
     )
-    boundary = with_status.filter(F.col("_status") == "part")
-    ranked = boundary.withColumn(
-        "_rk", F.row_number().over(Window.partitionBy("_stratum", "_prefix").orderBy("_h"))
-    ).withColumn("_drawn", F.col("_rk") <= F.col("_take")).drop("_rk")
     out_cols = list(df.columns) + ["_stratum", "_drawn"]
     return settled.select(*out_cols).unionByName(ranked.select(*out_cols))
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators.effects import EFFECT_KEYS, lookup, mean_frame
+from cinerank.operators.effects import EFFECT_KEYS, lookup, mean_frame, settle
 
 GRID_SIZE = 46
 
@@ -62,15 +62,42 @@ def sweep(
     penalties: list[float],
     keys: tuple[str, ...] = EFFECT_KEYS,
     rating: str = "rating",
+    workdir: str | None = None,
 ) -> DataFrame:
     """RMSE on ``test`` of the shrunk model for every penalty: idx, penalty, rmse.
 
     Every per-penalty quantity is a plain expression on array elements
     (no lambda functions), so each stage compiles into one generated loop.
     """
+    return sweep_levels(train, test, penalties, keys, rating, (len(keys),), workdir).drop("level")
+
+
+def sweep_levels(
+    train: DataFrame,
+    test: DataFrame,
+    penalties: list[float],
+    keys: tuple[str, ...] = EFFECT_KEYS,
+    rating: str = "rating",
+    levels: tuple[int, ...] | None = None,
+    workdir: str | None = None,
+) -> DataFrame:
+    """RMSE of the model after each number of effects, for every penalty.
+
+    The fit is sequential, so the first L effect tables of the full fit are
+    exactly the tables of the L-effect model: one fit of all keys and one
+    pass over ``test`` give the error of every level (0 = the mean alone)
+    and every penalty.  A penalty of 0 gives the unshrunk model.  Output:
+    level, idx (1-based position in ``penalties``), penalty, rmse -- NULL
+    when a testing row of that level lacks one of its effects.  With
+    ``workdir`` each stage's effect arrays are written there before the
+    next stage joins them (see :func:`settle`).
+    """
+    levels = tuple(range(1, len(keys) + 1)) if levels is None else tuple(levels)
+    depth = max(levels) if levels else 0
+    keys = tuple(keys[:depth])
     n = len(penalties)
     lams = [F.lit(float(x)) for x in penalties]
-    mu = mean_frame(train, rating).select(F.col("mu").alias("_mu"))
+    mu = settle(mean_frame(train, rating), workdir, "mean").select(F.col("mu").alias("_mu"))
     cols = list(dict.fromkeys([rating, *keys]))
     rows = train.select(*cols).crossJoin(F.broadcast(mu))
     tables: list[DataFrame] = []
@@ -87,31 +114,35 @@ def sweep(
             sums = [F.sum(_residual(rating, stage, i)).alias(f"_s{i}") for i in range(n)]
             agg = prior.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("_n"))
             effects = [F.col(f"_s{i}") / (F.col("_n") + lams[i]) for i in range(n)]
-        tables.append(agg.select(key, F.array(*effects).alias("_eff")))
+        tables.append(settle(agg.select(key, F.array(*effects).alias("_eff")), workdir, f"stage-{stage}"))
 
     scored = test.select(*cols).crossJoin(F.broadcast(mu))
-    found = F.lit(True)
+    found = [F.lit(True)]
     for j, key in enumerate(keys):
         scored = lookup(scored, tables[j], key, "_eff", f"_p{j}")
-        found = found & F.col(f"_p{j}").isNotNull()
-    complete = F.count_if(~found) == 0
-    errors = [_residual(rating, len(keys), i) for i in range(n)]
-    result = scored.agg(
-        *[F.when(complete, F.sqrt(F.avg(e * e))).alias(f"_r{i}") for i, e in enumerate(errors)]
-    )
+        found.append(found[-1] & F.col(f"_p{j}").isNotNull())
+    aggs = []
+    for level in levels:
+        complete = F.count_if(~found[level]) == 0
+        for i in range(n):
+            e = _residual(rating, level, i)
+            aggs.append(F.when(complete, F.sqrt(F.avg(e * e))).alias(f"_r{level}_{i}"))
+    result = scored.agg(*aggs)
     rows_out = F.explode(
         F.array(
             *[
                 F.struct(
+                    F.lit(level).alias("level"),
                     F.lit(i + 1).alias("idx"),
                     F.lit(float(penalties[i])).alias("penalty"),
-                    F.col(f"_r{i}").alias("rmse"),
+                    F.col(f"_r{level}_{i}").alias("rmse"),
                 )
+                for level in levels
                 for i in range(n)
             ]
         )
     )
-    return result.select(rows_out.alias("_r")).select("_r.idx", "_r.penalty", "_r.rmse")
+    return result.select(rows_out.alias("_r")).select("_r.level", "_r.idx", "_r.penalty", "_r.rmse")
 
 
 def best_of(sweep_result: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.columns import rmse
 from cinerank.operators.effects import EFFECT_KEYS, effect_table, fit_effects, model_rmse
 from cinerank.operators.split import keys_covered
-from cinerank.operators.sweep import best_of, penalty_values, sweep
+from cinerank.operators.sweep import best_of, penalty_values, sweep, sweep_levels
 from cinerank.plans import inputs
 from cinerank.plans.inputs import (
     CLEAN_CTE,
@@ -93,10 +93,11 @@ def final_sets(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def chosen_penalty(sets: dict[str, DataFrame]) -> float:
+def chosen_penalty(sets: dict[str, DataFrame], workdir: str | None = None) -> float:
     """Penalty of the triple model with the least tuning error (one number)."""
     grid = penalty_values()
-    best = best_of(sweep(sets["tune_train"], sets["tune_test"], grid, TRIPLE)).first()
+    tuning = sweep(sets["tune_train"], sets["tune_test"], grid, TRIPLE, workdir=workdir)
+    best = best_of(tuning).first()
     return float(best["penalty"]) if best is not None else DEFAULT_PENALTY
 
 
@@ -208,7 +209,7 @@ _TIME = with_ctes(*CLEAN_SQL_CTES, TIME_SPLIT_CTE)
 
 def _effect_job(spark, data_dir, key, penalty):
     rows = inputs.clean(spark, data_dir)
-    return effect_table(rows, key, EFFECT_KEYS, penalty)
+    return effect_table(rows, key, EFFECT_KEYS, penalty, workdir=work_dir(spark, "effects"))
 
 
 def movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +261,7 @@ GENRE_EFFECT_REG_SQL = with_ctes(*CLEAN_SQL_CTES, sql_effects("clean", "4.2", "e
 
 def _model(spark, data_dir, keys, name):
     training, testing = _split(spark, data_dir)
-    return model_rmse(training, testing, keys, name)
+    return model_rmse(training, testing, keys, name, workdir=work_dir(spark, "model"))
 
 
 def model_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +300,7 @@ MODEL_TRIPLE_SQL = _model_sql(3, MODEL_NAMES["triple"])
 
 def _sweep(spark, data_dir, keys):
     training, testing = _split(spark, data_dir)
-    return sweep(training, testing, penalty_values(), keys)
+    return sweep(training, testing, penalty_values(), keys, workdir=work_dir(spark, "sweep"))
 
 
 def sweep_single(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,14 +331,55 @@ SWEEP_DOUBLE_SQL = _sweep_sql(2)
 SWEEP_TRIPLE_SQL = _sweep_sql(3)
 
 
+REG_BY_LEVEL = {1: MODEL_NAMES["reg_single"], 2: MODEL_NAMES["reg_double"], 3: MODEL_NAMES["reg_triple"]}
+PLAIN_BY_LEVEL = {
+    0: MODEL_NAMES["naive"],
+    1: MODEL_NAMES["single"],
+    2: MODEL_NAMES["double"],
+    3: MODEL_NAMES["triple"],
+}
+
+
+def _name_of_level(names: dict[int, str]):
+    return F.create_map(*[x for level, name in names.items() for x in (F.lit(level), F.lit(name))])[
+        F.col("level")
+    ]
+
+
 def _three_sweeps(spark, data_dir) -> dict[str, DataFrame]:
+    """The three regularized sweeps from one fit of all three effects."""
     training, testing = _split(spark, data_dir)
-    grid = penalty_values()
-    return {
-        MODEL_NAMES["reg_single"]: sweep(training, testing, grid, SINGLE),
-        MODEL_NAMES["reg_double"]: sweep(training, testing, grid, DOUBLE),
-        MODEL_NAMES["reg_triple"]: sweep(training, testing, grid, TRIPLE),
-    }
+    levels = sweep_levels(
+        training, testing, penalty_values(), TRIPLE, levels=(1, 2, 3), workdir=work_dir(spark, "sweep")
+    )
+    return {name: levels.filter(F.col("level") == lvl).drop("level") for lvl, name in REG_BY_LEVEL.items()}
+
+
+def seven_models(training: DataFrame, testing: DataFrame, workdir: str | None = None) -> DataFrame:
+    """(model, rmse) of models 1-7 from one fit and one pass over testing.
+
+    The grid is penalty 0 followed by the 46 penalties: penalty 0 at each
+    level is the unshrunk model with that many effects (level 0 = the mean
+    alone), and the best positive penalty at levels 1-3 is the regularized
+    model (least rmse, smallest penalty on ties).
+    """
+    grid = [0.0, *penalty_values()]
+    levels = sweep_levels(training, testing, grid, TRIPLE, levels=(0, 1, 2, 3), workdir=workdir)
+    return seven_models_from_levels(levels)
+
+
+def seven_models_from_levels(levels: DataFrame) -> DataFrame:
+    """Models 1-7 from a level sweep whose idx 1 is penalty 0."""
+    plain = levels.filter(F.col("idx") == 1).select(
+        _name_of_level(PLAIN_BY_LEVEL).alias("model"), "rmse"
+    )
+    regs = (
+        levels.filter((F.col("idx") > 1) & (F.col("level") >= 1) & F.col("rmse").isNotNull())
+        .groupBy("level")
+        .agg(F.min(F.struct("rmse", "penalty", "idx")).alias("_b"))
+        .select(_name_of_level(REG_BY_LEVEL).alias("model"), F.col("_b.rmse").alias("rmse"))
+    )
+    return plain.unionByName(regs)
 
 
 def best_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,8 +438,9 @@ PENALTY_CURVE_SQL = _TIME + ", " + _three_sweeps_sql() + "\n" + "\nunion all\n".
 
 def _final(spark: SparkSession, data_dir: str, rows: DataFrame | None = None):
     sets = final_sets(rows if rows is not None else written_rows(spark, data_dir))
-    penalty = chosen_penalty(sets)
-    model = fit_effects(sets["model_set"], TRIPLE, penalty)
+    folder = work_dir(spark, "final-model")
+    penalty = chosen_penalty(sets, f"{folder}/tuning")
+    model = fit_effects(sets["model_set"], TRIPLE, penalty, workdir=f"{folder}/effects")
     return sets, penalty, model
 
 
@@ -524,23 +567,17 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight models with rmse rounded to 6 decimals and the target check."""
     analysis_rows = written_rows(spark, data_dir)
     training, testing = inputs.time_split(analysis_rows)
-    grid = penalty_values()
-    rows = [
-        model_rmse(training, testing, (), MODEL_NAMES["naive"]),
-        model_rmse(training, testing, SINGLE, MODEL_NAMES["single"]),
-        model_rmse(training, testing, DOUBLE, MODEL_NAMES["double"]),
-        model_rmse(training, testing, TRIPLE, MODEL_NAMES["triple"]),
-    ]
-    for key, keys in (("reg_single", SINGLE), ("reg_double", DOUBLE), ("reg_triple", TRIPLE)):
-        best = best_of(sweep(training, testing, grid, keys))
-        rows.append(best.select(F.lit(MODEL_NAMES[key]).alias("model"), "rmse"))
     sets, _, final = _final(spark, data_dir, analysis_rows)
-    rows.append(final.rmse(sets["validation"]).select(F.lit(MODEL_NAMES["final"]).alias("model"), "rmse"))
+    table = seven_models(training, testing, work_dir(spark, "leaderboard")).unionByName(
+        final.rmse(sets["validation"]).select(F.lit(MODEL_NAMES["final"]).alias("model"), "rmse")
+    )
+    return board_of(table)
+
+
+def board_of(table: DataFrame) -> DataFrame:
+    """(model, rmse) rows as the leaderboard: position, model, rounded rmse, target check."""
     order = {name: i + 1 for i, name in enumerate(MODEL_NAMES.values())}
     position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
-    table = rows[0]
-    for r in rows[1:]:
-        table = table.unionByName(r)
     rounded = F.round(F.col("rmse"), 6)
     return table.select(
         position[F.col("model")].cast("int").alias("position"),

@@ -6,8 +6,9 @@ Stages, each writing its tables under ``run_dir``:
 2. ``holdout``      joined ratings split into model_set / validation
                     (seeded, stratified, covered)
 3. ``second``       cleaned model_set split into training / testing
-4. ``sweeps``       46-penalty sweeps of the three shrunk models
-5. ``models``       RMSE of the naive, single, double and triple models
+4. ``sweeps``       one fit of all three effects scored at every level for
+                    penalty 0 and the 46 penalties
+5. ``models``       RMSE of models 1-7 read off the sweep table
 6. ``final``        refit on the whole model set with the chosen penalty:
                     effect tables, hold-out predictions and their RMSE
 7. ``leaderboard``  the eight models with rounded RMSE and target check
@@ -26,14 +27,14 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import rmse
 from cinerank.operators.clean import JOINED_COLUMNS, clean_joined, ratings_with_movies
-from cinerank.operators.effects import fit_effects, model_rmse
-from cinerank.operators.sweep import best_of, penalty_values, sweep
+from cinerank.operators.effects import fit_effects
+from cinerank.operators.sweep import best_of, penalty_values, sweep_levels
+from cinerank.plans.inputs import DEFAULT_PENALTY
 from cinerank.plans.model_jobs import (
-    DOUBLE,
     MODEL_NAMES,
-    SINGLE,
-    TARGET_RMSE,
     TRIPLE,
+    board_of,
+    seven_models_from_levels,
     write_final_effects,
 )
 from cinerank.plans.split_jobs import write_holdout_split, write_train_test_split
@@ -74,33 +75,24 @@ def run_rating_model(spark: SparkSession, data_dir: str, run_dir: str, seed: int
 
     sweeps_path = f"{run_dir}/sweeps"
     if not committed(spark, sweeps_path):
-        grid = penalty_values()
-        parts = [
-            sweep(training, testing, grid, keys).withColumn("model", F.lit(MODEL_NAMES[name]))
-            for name, keys in (("reg_single", SINGLE), ("reg_double", DOUBLE), ("reg_triple", TRIPLE))
-        ]
-        write_table(parts[0].unionByName(parts[1]).unionByName(parts[2]), sweeps_path)
+        grid = [0.0, *penalty_values()]
+        levels = sweep_levels(
+            training, testing, grid, TRIPLE, levels=(0, 1, 2, 3), workdir=f"{run_dir}/sweep_effects"
+        )
+        write_table(levels, sweeps_path)
     sweeps = spark.read.parquet(sweeps_path)
 
     models_path = f"{run_dir}/models"
     if not committed(spark, models_path):
-        parts = [
-            model_rmse(training, testing, keys, MODEL_NAMES[name])
-            for name, keys in (("naive", ()), ("single", SINGLE), ("double", DOUBLE), ("triple", TRIPLE))
-        ]
-        for name in ("reg_single", "reg_double", "reg_triple"):
-            chosen = best_of(sweeps.filter(F.col("model") == MODEL_NAMES[name]).drop("model"))
-            parts.append(chosen.select(F.lit(MODEL_NAMES[name]).alias("model"), "rmse"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        write_table(out, models_path)
+        write_table(seven_models_from_levels(sweeps), models_path)
 
     final_path = f"{run_dir}/final"
     if not committed(spark, final_path):
-        best = best_of(sweeps.filter(F.col("model") == MODEL_NAMES["reg_triple"]).drop("model"))
-        penalty = float(best.first()["penalty"])
-        model = fit_effects(model_set, TRIPLE, penalty)
+        triple = sweeps.filter((F.col("level") == 3) & (F.col("idx") > 1))
+        best = best_of(triple.select("idx", "penalty", "rmse"))
+        chosen = best.first()
+        penalty = float(chosen["penalty"]) if chosen is not None else DEFAULT_PENALTY
+        model = fit_effects(model_set, TRIPLE, penalty, workdir=f"{run_dir}/final_fit")
         write_final_effects(spark, {"model_set": model_set}, penalty, model, f"{run_dir}/final_effects")
         preds = model.predict(validation).select("user_id", "movie_id", "genres", "rating", "prediction")
         write_table(preds, f"{run_dir}/final_predictions")
@@ -114,21 +106,10 @@ def run_rating_model(spark: SparkSession, data_dir: str, run_dir: str, seed: int
 
     board_path = f"{run_dir}/leaderboard"
     if not committed(spark, board_path):
-        rows = spark.read.parquet(f"{run_dir}/models").unionByName(
+        rows = spark.read.parquet(models_path).unionByName(
             spark.read.parquet(final_path).select("model", "rmse")
         )
-        order = {name: i + 1 for i, name in enumerate(MODEL_NAMES.values())}
-        position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
-        rounded = F.round(F.col("rmse"), 6)
-        write_table(
-            rows.select(
-                position[F.col("model")].cast("int").alias("position"),
-                "model",
-                rounded.alias("rmse"),
-                (rounded < F.lit(TARGET_RMSE)).alias("meets_target"),
-            ),
-            board_path,
-        )
+        write_table(board_of(rows), board_path)
     return spark.read.parquet(board_path).orderBy("position")
 
 

@@ -16,9 +16,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """A scan with at least one partition per core.
+
+    Parquet files split by row groups, so a table stored as a few files with
+    a few large row groups scans in a few tasks however many cores there
+    are, and every stage before the first shuffle inherits that.  Such a
+    table is dealt round-robin over the cores once (Spark sorts rows before
+    a round-robin exchange, so a retried task deals the same rows).  A table
+    that already scans in enough partitions is returned unchanged, with no
+    exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk ratings: user_id, movie_id, rating (half stars), ts (epoch seconds, UTC)."""
-    df = spark.read.parquet(table_path(data_dir, "ratings"))
+    df = spread(spark.read.parquet(table_path(data_dir, "ratings")))
     return df.select(
         F.col("user_id").cast("bigint"),
         F.col("movie_id").cast("bigint"),
@@ -35,7 +52,7 @@ def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed deliveries: event_id, received_at, line ('u::m::r::t')."""
-    df = spark.read.parquet(table_path(data_dir, "rating_feed"))
+    df = spread(spark.read.parquet(table_path(data_dir, "rating_feed")))
     return df.select(
         F.col("event_id").cast("bigint"),
         F.col("received_at").cast("timestamp"),

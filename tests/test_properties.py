@@ -233,3 +233,32 @@ def test_factor_model_beats_the_mean_on_held_out_rows(spark, small_dir):
     mu = training.agg(F.avg("rating")).first()[0]
     naive = testing.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mu)) ** 2))).first()[0]
     assert got.rmse["Triple + Factors"] < naive
+
+
+def test_written_effect_tables_are_looked_up_by_broadcast(spark, small_dir, tmp_path):
+    training, testing = inputs.time_split(inputs.clean(spark, small_dir))
+    planned = sweep(training, testing, [1.0, 4.2], workdir=str(tmp_path / "sweep"))
+    plan = planned._jdf.queryExecution().executedPlan().toString()
+    lookups = [line for line in plan.split("\n") if "Join" in line and "LeftOuter" in line]
+    assert len(lookups) >= 3
+    assert all("BroadcastHashJoin" in line for line in lookups), lookups
+    got = {r.penalty: r.rmse for r in planned.collect()}
+    direct = {r.penalty: r.rmse for r in sweep(training, testing, [1.0, 4.2]).collect()}
+    assert got.keys() == direct.keys()
+    for k in got:
+        assert math.isclose(got[k], direct[k], rel_tol=1e-12)
+
+
+def test_levels_of_one_fit_equal_separate_fits(spark, small_dir):
+    from cinerank.operators.sweep import sweep_levels
+
+    training, testing = inputs.time_split(inputs.clean(spark, small_dir))
+    levels = sweep_levels(training, testing, [0.0, 2.6], EFFECT_KEYS, levels=(0, 1, 2, 3))
+    got = {(r.level, r.penalty): r.rmse for r in levels.collect()}
+    mu = training.agg(F.avg("rating")).first()[0]
+    naive = testing.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mu)) ** 2))).first()[0]
+    assert math.isclose(got[(0, 0.0)], naive, rel_tol=1e-12)
+    for level in (1, 2, 3):
+        for lam in (0.0, 2.6):
+            one = fit_effects(training, EFFECT_KEYS[:level], lam).rmse(testing).first()[0]
+            assert math.isclose(got[(level, lam)], one, rel_tol=1e-12)
