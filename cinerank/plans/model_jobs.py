@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import rmse
 from cinerank.operators.effects import EFFECT_KEYS, effect_table, fit_effects, model_rmse
+from cinerank.operators.explore import preview
 from cinerank.operators.split import keys_covered
 from cinerank.operators.sweep import best_of, penalty_values, sweep, sweep_levels
 from cinerank.plans import inputs
@@ -498,6 +499,29 @@ from ({sql_predictions('validation', 'f', 3)})
 """
 
 
+def final_predictions_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten hold-out predictions of the final model, ordered by user,
+    film, genre (NULL last) and rating, numbered by ``Row``."""
+    sets, _, model = _final(spark, data_dir)
+    preds = model.predict(sets["validation"]).select(
+        "user_id", "movie_id", "genres", "rating", "prediction"
+    )
+    order = [F.asc_nulls_last(c) for c in ("user_id", "movie_id", "genres", "rating")]
+    return preview(preds, order, {c: c for c in preds.columns}, 10)
+
+
+FINAL_PREDICTIONS_HEAD_SQL = _FINAL + f"""
+, p as (
+  select user_id, movie_id, genres, rating, pred as prediction
+  from ({sql_predictions('validation', 'f', 3)})
+),
+h as (select * from p order by user_id, movie_id, genres, rating limit 10)
+select cast(row_number() over (order by user_id, movie_id, genres, rating) as integer) as "Row",
+       user_id, movie_id, genres, rating, prediction
+from h
+"""
+
+
 def write_final_effects(spark: SparkSession, sets, penalty: float, model, out_dir: str) -> DataFrame:
     """Write mean, film, user and genre effects and the penalty; return them long."""
     n_train = sets["model_set"].agg(F.count(F.lit(1)).alias("n"))

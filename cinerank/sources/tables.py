@@ -25,7 +25,8 @@ def spread(df: DataFrame) -> DataFrame:
     table is dealt round-robin over the cores once (Spark sorts rows before
     a round-robin exchange, so a retried task deals the same rows).  A table
     that already scans in enough partitions is returned unchanged, with no
-    exchange.
+    exchange.  Call it on a scan only: on a plan with shuffles, counting
+    partitions would run those shuffles.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
