@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RATINGS_COLUMNS = ("user_id", "movie_id", "rating", "ts")
+SPREAD_FACTOR = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,21 +18,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """A scan with at least one partition per core.
+    """A scan with enough partitions to keep the cores busy.
 
     Parquet files split by row groups, so a table stored as a few files with
     a few large row groups scans in a few tasks however many cores there
     are, and every stage before the first shuffle inherits that.  Such a
-    table is dealt round-robin over the cores once (Spark sorts rows before
+    table is dealt round-robin over more partitions once, up to one per core
+    and at most ``SPREAD_FACTOR`` times its scan partitions (Spark sorts rows before
     a round-robin exchange, so a retried task deals the same rows).  A table
     that already scans in enough partitions is returned unchanged, with no
     exchange.  Call it on a scan only: on a plan with shuffles, counting
     partitions would run those shuffles.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
         return df
-    return df.repartition(cores)
+    # A few row groups on a very large cluster is a small table: widen it
+    # enough to use the cores it can keep busy, not into thousands of
+    # near-empty tasks.
+    return df.repartition(min(cores, SPREAD_FACTOR * current))
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
