@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import rmse
-from cinerank.sources.tables import materialize
+from cinerank.sources.tables import settle
 
 EFFECT_KEYS = ("movie_id", "user_id", "genres")
 
@@ -55,22 +55,6 @@ class EffectModel:
         return self.predict(rows).agg(rmse(rating, "prediction").alias("rmse"))
 
 
-def settle(table: DataFrame, workdir: str | None, name: str) -> DataFrame:
-    """A fitted table written under ``workdir/name`` and read back.
-
-    Effect tables are joined onto every fact row.  Read from files, their
-    real size is known when the joins are planned, so the planner
-    broadcasts a table under the broadcast threshold and falls back to a
-    shuffled join (with skewed partitions split) above it; planned from the
-    aggregate instead, the size is a guess and every lookup shuffles the
-    fact rows.  Writing also ends the lineage at the fitted table.  Without
-    a folder the table is returned as it is.
-    """
-    if workdir is None:
-        return table
-    return materialize(table.sparkSession, table, f"{workdir.rstrip('/')}/{name}")
-
-
 def mean_frame(train: DataFrame, rating: str = "rating") -> DataFrame:
     return train.agg(F.avg(rating).alias("mu"))
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import null_safe_key
+from cinerank.sources.tables import settle
 
 STRATA_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 PREFIX_HEX_DIGITS = 5
@@ -153,33 +154,41 @@ def draw_stratified(
 
 
 def keys_covered(
-    candidate: DataFrame, reference: DataFrame, keys: list[str]
+    candidate: DataFrame, reference: DataFrame, keys: list[str], workdir: str | None = None
 ) -> DataFrame:
     """Candidate rows whose value in every key column occurs in the reference.
 
     Each key is tested on its own (not as a combination), NULL matching NULL.
     Each test is a semi-join against the distinct key values of the
     reference, which the planner broadcasts when small and shuffles (with
-    skew splitting for a hot key) otherwise.
+    skew splitting for a hot key) otherwise.  With ``workdir`` the distinct
+    values are written first, so the choice rests on their real size.
     """
     out = candidate
-    for k in keys:
-        ref = reference.select(F.col(k).alias("_ref")).distinct()
+    for i, k in enumerate(keys):
+        ref = settle(reference.select(F.col(k).alias("_ref")).distinct(), workdir, f"keys-{i}")
         out = out.join(ref, out[k].eqNullSafe(ref["_ref"]), "left_semi")
     return out
 
 
 def flag_covered(
-    candidate: DataFrame, reference: DataFrame, keys: list[str], flag: str = "_covered"
+    candidate: DataFrame,
+    reference: DataFrame,
+    keys: list[str],
+    flag: str = "_covered",
+    workdir: str | None = None,
 ) -> DataFrame:
-    """All candidate rows with a boolean ``flag``: are all keys covered?"""
+    """All candidate rows with a boolean ``flag``: are all keys covered?
+
+    With ``workdir`` the distinct reference values are written first (see
+    :func:`keys_covered`).
+    """
     out = candidate
     marks = []
     for i, k in enumerate(keys):
         mark = f"_m{i}"
-        ref = reference.select(F.col(k).alias(f"_ref{i}")).distinct().withColumn(
-            mark, F.lit(True)
-        )
+        distinct = settle(reference.select(F.col(k).alias(f"_ref{i}")).distinct(), workdir, f"keys-{i}")
+        ref = distinct.withColumn(mark, F.lit(True))
         out = out.join(ref, out[k].eqNullSafe(ref[f"_ref{i}"]), "left").drop(f"_ref{i}")
         marks.append(F.coalesce(F.col(mark), F.lit(False)))
     cond = marks[0]
@@ -246,7 +255,10 @@ def train_test_split(
 
 
 def removed_rows(
-    candidate: DataFrame, reference: DataFrame, keys: tuple[str, ...] = ("movie_id", "user_id")
+    candidate: DataFrame,
+    reference: DataFrame,
+    keys: tuple[str, ...] = ("movie_id", "user_id"),
+    workdir: str | None = None,
 ) -> DataFrame:
     """Candidate rows that equal no kept row on all columns (NULL equal to NULL).
 
@@ -255,7 +267,7 @@ def removed_rows(
     own keys fail -- the natural anti-join reduces to the coverage flag, and
     repeats stay repeated.
     """
-    flagged = flag_covered(candidate, reference, list(keys))
+    flagged = flag_covered(candidate, reference, list(keys), workdir=workdir)
     return flagged.filter(~F.col("_covered")).select(*candidate.columns)
 
 

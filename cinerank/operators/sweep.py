@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators.effects import EFFECT_KEYS, lookup, mean_frame, settle
+from cinerank.operators.effects import EFFECT_KEYS, lookup, mean_frame
+from cinerank.sources.tables import settle
 
 GRID_SIZE = 46
 

@@ -46,16 +46,18 @@ def time_split(
     train_until: int = TRAIN_UNTIL_YEAR,
     test_from: int = TEST_FROM_YEAR,
     keys: tuple[str, ...] = MODEL_KEYS,
+    workdir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Temporal hold-out: fit on earlier years, test on later covered rows.
 
     training = rows with review_year <= train_until; testing = rows with
     review_year >= test_from whose keys each occur in training (NULL
-    matching NULL).
+    matching NULL).  ``workdir`` takes the distinct training keys (see
+    :func:`cinerank.operators.split.keys_covered`).
     """
     training = rows.filter(F.col("review_year") <= train_until)
     candidate = rows.filter(F.col("review_year") >= test_from)
-    return training, keys_covered(candidate, training, list(keys))
+    return training, keys_covered(candidate, training, list(keys), workdir)
 
 
 # --- SQL (DuckDB) -----------------------------------------------------------

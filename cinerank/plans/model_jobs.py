@@ -69,22 +69,28 @@ def written_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.time_split(written_rows(spark, data_dir))
+    return inputs.time_split(written_rows(spark, data_dir), workdir=work_dir(spark, "time-split"))
 
 
-def final_sets(rows: DataFrame) -> dict[str, DataFrame]:
-    """model_set, validation, and the inner tuning split of the model set."""
+def final_sets(rows: DataFrame, workdir: str | None = None) -> dict[str, DataFrame]:
+    """model_set, validation, and the inner tuning split of the model set.
+
+    ``workdir`` takes the distinct key sets of the coverage filters.
+    """
+    folder = workdir.rstrip("/") if workdir else None
     model_set = rows.filter(F.col("review_year") <= inputs.TRAIN_UNTIL_YEAR)
     validation = keys_covered(
         rows.filter(F.col("review_year") >= inputs.TEST_FROM_YEAR),
         model_set,
         ["movie_id", "user_id"],
+        f"{folder}/validation-keys" if folder else None,
     )
     tune_train = model_set.filter(F.col("review_year") <= FINAL_TRAIN_UNTIL)
     tune_test = keys_covered(
         model_set.filter(F.col("review_year") == FINAL_TUNE_YEAR),
         tune_train,
         list(EFFECT_KEYS),
+        f"{folder}/tuning-keys" if folder else None,
     )
     return {
         "model_set": model_set,
@@ -438,8 +444,8 @@ PENALTY_CURVE_SQL = _TIME + ", " + _three_sweeps_sql() + "\n" + "\nunion all\n".
 
 
 def _final(spark: SparkSession, data_dir: str, rows: DataFrame | None = None):
-    sets = final_sets(rows if rows is not None else written_rows(spark, data_dir))
     folder = work_dir(spark, "final-model")
+    sets = final_sets(rows if rows is not None else written_rows(spark, data_dir), folder)
     penalty = chosen_penalty(sets, f"{folder}/tuning")
     model = fit_effects(sets["model_set"], TRIPLE, penalty, workdir=f"{folder}/effects")
     return sets, penalty, model
@@ -590,7 +596,7 @@ from ({sql_predictions('validation', 'f', 3)}) group by genres
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight models with rmse rounded to 6 decimals and the target check."""
     analysis_rows = written_rows(spark, data_dir)
-    training, testing = inputs.time_split(analysis_rows)
+    training, testing = inputs.time_split(analysis_rows, workdir=work_dir(spark, "time-split"))
     sets, _, final = _final(spark, data_dir, analysis_rows)
     table = seven_models(training, testing, work_dir(spark, "leaderboard")).unionByName(
         final.rmse(sets["validation"]).select(F.lit(MODEL_NAMES["final"]).alias("model"), "rmse")

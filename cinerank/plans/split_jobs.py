@@ -100,7 +100,9 @@ def write_holdout_split(
     """
     labelled = materialize(spark, holdout_labels(joined, p, seed), f"{out_dir}/_drawn")
     undrawn = labelled.filter(~F.col("_drawn"))
-    flagged = flag_covered(labelled.filter("_drawn"), undrawn, ["user_id", "movie_id"])
+    flagged = flag_covered(
+        labelled.filter("_drawn"), undrawn, ["user_id", "movie_id"], workdir=f"{out_dir}/_keys"
+    )
     cols = list(JOINED_COLUMNS)
     both = undrawn.select(*cols, F.lit("model_set").alias("split")).unionByName(
         flagged.select(
@@ -164,7 +166,9 @@ def write_train_test_split(
         spark, draw_stratified(model_set_clean, keys, "rating", p, seed), f"{out_dir}/_drawn"
     )
     undrawn = labelled.filter(~F.col("_drawn"))
-    testing = keys_covered(labelled.filter("_drawn"), undrawn, ["movie_id", "user_id", "genres"])
+    testing = keys_covered(
+        labelled.filter("_drawn"), undrawn, ["movie_id", "user_id", "genres"], f"{out_dir}/_keys"
+    )
     cols = list(CLEAN_COLUMNS)
     both = undrawn.select(*cols, F.lit("training").alias("split")).unionByName(
         testing.select(*cols, F.lit("testing").alias("split"))
@@ -219,7 +223,9 @@ where rk <= need
 
 def holdout_semi_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of 2008 on whose film, user and genre occur in the rows up to 2007."""
-    _, testing = inputs.time_split(inputs.clean(spark, data_dir))
+    _, testing = inputs.time_split(
+        inputs.clean(spark, data_dir), workdir=work_dir(spark, "time-split")
+    )
     return testing.select(*CLEAN_COLUMNS)
 
 
@@ -233,7 +239,7 @@ def holdout_removed_anti(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.joined(spark, data_dir)
     candidate = rows.filter(F.col("ts") >= CUTOFF_TS)
     reference = rows.filter(F.col("ts") < CUTOFF_TS)
-    return removed_rows(candidate, reference, ("movie_id", "user_id"))
+    return removed_rows(candidate, reference, ("movie_id", "user_id"), work_dir(spark, "removed-keys"))
 
 
 HOLDOUT_REMOVED_ANTI_SQL = with_ctes(FILMS_CTE, JOINED_CTE) + f"""

@@ -84,3 +84,21 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def settle(table: DataFrame, workdir: str | None, name: str) -> DataFrame:
+    """A small derived table written under ``workdir/name`` and read back.
+
+    Fitted effect tables and distinct key sets are joined onto every fact
+    row.  Read from files, their real size is known when the joins are
+    planned, so the planner broadcasts a table under the broadcast threshold
+    and falls back to a shuffled join (with skewed partitions split) above
+    it; planned from the aggregate instead, the size is a guess, and a join
+    planned as a shuffle shuffles all fact rows by the key even when
+    adaptive execution later turns it into a broadcast.  Writing also ends
+    the lineage at the small table.  Without a folder the table is returned
+    as it is.
+    """
+    if workdir is None:
+        return table
+    return materialize(table.sparkSession, table, f"{workdir.rstrip('/')}/{name}")
