@@ -153,6 +153,29 @@ def draw_stratified(
     return settled.select(*out_cols).unionByName(ranked.select(*out_cols))
 
 
+def distinct_keys(
+    reference: DataFrame, keys: list[str], workdir: str | None = None
+) -> list[DataFrame]:
+    """Per key column, its distinct values in ``reference`` as column ``_ref``.
+
+    With ``workdir`` all key columns are aggregated in one pass (grouping
+    sets, one set per key) and written once, so the joins that use them are
+    planned on their real size (see :func:`cinerank.sources.tables.settle`):
+    broadcast when small, a shuffled join with skew splitting otherwise.
+    """
+    if workdir is None:
+        return [reference.select(F.col(k).alias("_ref")).distinct() for k in keys]
+    n = len(keys)
+    sets = reference.groupingSets([[k] for k in keys], *keys).agg(F.grouping_id().alias("_gid"))
+    written = settle(sets, workdir, "key-sets")
+    # grouping_id has a 1 bit for every key column left out of a row's set.
+    full = (1 << n) - 1
+    return [
+        written.filter(F.col("_gid") == full - (1 << (n - 1 - i))).select(F.col(k).alias("_ref"))
+        for i, k in enumerate(keys)
+    ]
+
+
 def keys_covered(
     candidate: DataFrame, reference: DataFrame, keys: list[str], workdir: str | None = None
 ) -> DataFrame:
@@ -160,13 +183,10 @@ def keys_covered(
 
     Each key is tested on its own (not as a combination), NULL matching NULL.
     Each test is a semi-join against the distinct key values of the
-    reference, which the planner broadcasts when small and shuffles (with
-    skew splitting for a hot key) otherwise.  With ``workdir`` the distinct
-    values are written first, so the choice rests on their real size.
+    reference (see :func:`distinct_keys`).
     """
     out = candidate
-    for i, k in enumerate(keys):
-        ref = settle(reference.select(F.col(k).alias("_ref")).distinct(), workdir, f"keys-{i}")
+    for k, ref in zip(keys, distinct_keys(reference, keys, workdir)):
         out = out.join(ref, out[k].eqNullSafe(ref["_ref"]), "left_semi")
     return out
 
@@ -180,15 +200,13 @@ def flag_covered(
 ) -> DataFrame:
     """All candidate rows with a boolean ``flag``: are all keys covered?
 
-    With ``workdir`` the distinct reference values are written first (see
-    :func:`keys_covered`).
+    The distinct reference values come from :func:`distinct_keys`.
     """
     out = candidate
     marks = []
-    for i, k in enumerate(keys):
+    for i, (k, values) in enumerate(zip(keys, distinct_keys(reference, keys, workdir))):
         mark = f"_m{i}"
-        distinct = settle(reference.select(F.col(k).alias(f"_ref{i}")).distinct(), workdir, f"keys-{i}")
-        ref = distinct.withColumn(mark, F.lit(True))
+        ref = values.select(F.col("_ref").alias(f"_ref{i}"), F.lit(True).alias(mark))
         out = out.join(ref, out[k].eqNullSafe(ref[f"_ref{i}"]), "left").drop(f"_ref{i}")
         marks.append(F.coalesce(F.col(mark), F.lit(False)))
     cond = marks[0]
