@@ -192,3 +192,24 @@ def test_preview_numbers_rows_in_order(spark):
     )
     got = explore.preview(rows, [F.asc("k"), F.asc("v")], {"v": "Value"}, 3).collect()
     assert [(r.Row, r.Value) for r in got] == [(1, "a"), (2, "a"), (3, "b")]
+
+
+def test_written_key_sets_match_plain_distinct_with_nulls(spark, tmp_path):
+    from cinerank.operators.split import flag_covered, keys_covered
+
+    reference = spark.createDataFrame(
+        [(1, 10, "Drama"), (1, 11, None), (2, 10, "Comedy"), (2, 10, "Comedy")],
+        "movie_id long, user_id long, genres string",
+    )
+    candidate = spark.createDataFrame(
+        [(1, 10, None), (1, 10, "Drama"), (3, 10, "Drama"), (2, 12, "Comedy"), (2, 11, "War"),
+         (1, 11, None), (1, 11, None)],
+        "movie_id long, user_id long, genres string",
+    )
+    keys = ["movie_id", "user_id", "genres"]
+    plain = keys_covered(candidate, reference, keys)
+    written = keys_covered(candidate, reference, keys, str(tmp_path / "a"))
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert written.count() == 4
+    flags = flag_covered(candidate, reference, keys, workdir=str(tmp_path / "b"))
+    assert flags.filter("_covered").count() == 4 and flags.count() == 7
