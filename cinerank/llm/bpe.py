@@ -40,20 +40,36 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words: dict[bytes, tuple[bytes, bytes]] = {}
+        self.stems: dict[bytes, tuple[bytes, bytes]] = {}
         self.chunks: dict[bytes, tuple[bytes, list, list, bytes | None]] = {}
 
     def word(self, raw: bytes) -> tuple[bytes, bytes]:
         """Ids and decoded text of a stretch without white space."""
         got = self.words.get(raw)
         if got is None:
-            ids = self.tokenizer.encode(raw.decode("utf-8", "replace"), add_special_tokens=False).ids
-            text = self.tokenizer.decode(ids, skip_special_tokens=False)
-            got = np.array(ids, dtype="<u4").tobytes(), text.encode()
+            # Case does not matter but in special tokens, and a mark at the end is a token apart from letters.
+            plain = raw.lower() if b"<|" not in raw else raw
+            if len(plain) > 1 and plain[-1] in b".,!" and plain[-2:-1].isalpha() and plain is not raw:
+                one, two = self.stem(plain[:-1]), self.stem(plain[-1:])
+                got = one[0] + two[0], one[1] + b" " + two[1]
+            else:
+                got = self.stem(plain)
             if len(self.words) >= WORDS_KEPT:
                 self.words.clear()
             self.words[raw] = got
         return got
 
+    def stem(self, raw: bytes) -> tuple[bytes, bytes]:
+        got = self.stems.get(raw)
+        if got is None:
+            ids = self.tokenizer.encode(raw.decode("utf-8", "replace"), add_special_tokens=False).ids
+            text = self.tokenizer.decode(ids, skip_special_tokens=False)
+            got = np.array(ids, dtype="<u4").tobytes(), text.encode()
+            if len(self.stems) >= WORDS_KEPT:
+                self.stems.clear()
+            self.stems[raw] = got
+        return got
+
     def chunk(self, raw: bytes) -> tuple[bytes, bytes, bytes, bytes | None]:
         """The bytes before the first white space, what lies between, and those after the last.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.llm.joins import counted_keys
 from cinerank.session import work_dir
 
 GRAM_WORDS = 5
@@ -82,7 +83,8 @@ def benchmark_overlap(
         marks = hashed.select("key", F.explode(_winnowed(F.col("grams"), size - gram + 1)).alias("print"))
         hits = written(marks.join(prints, "print").select("key", "print").distinct(), f"marks-{size}")
         hits = hits.groupBy("key").agg(F.collect_set("print").alias("prints"))
-        near = texts.withColumn("key", F.md5("text")).join(hits, "key").dropDuplicates(["key"])
+        near = texts.withColumn("key", F.md5("text")).join(counted_keys(spark, hits.select("key")), "key", "left_semi")
+        near = near.dropDuplicates(["key"]).join(hits, "key")
         near = near.select("key", "prints", _words(F.col("text")).alias("words"))
         near = near.select("key", "prints", "words", _grams(F.col("words"), gram).alias("grams"))
         marked = F.transform("grams", lambda g: F.array_contains("prints", g))
@@ -114,4 +116,4 @@ def benchmark_overlap(
 def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that hold no benchmark window, with their columns; NULL ids are kept if clean."""
     bad = benchmark_overlap(spark, docs, benchmark, id_col).where("contaminated").select(id_col).distinct()
-    return docs.join(bad, id_col, "left_anti")
+    return docs.join(counted_keys(spark, bad), id_col, "left_anti").select(docs.columns)

@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.session import work_dir
+
 #: Licence families and the notices by which texts name them.
 TEMPLATES = {
     "apache": [
@@ -57,6 +59,9 @@ def fit_licences(spark: SparkSession, docs: DataFrame, text_col: str = "text", m
     plain = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text")).limit(max_plain)
     plain = plain.select(F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("text")).where(~F.col("text").rlike(STEMS))
     plain = plain.select(F.lit(0).alias("label"), F.slice(_words(F.col("text")), 1, 60).alias("words"), (F.xxhash64("text") % 2 == 0).alias("learn"))
+    path = f"{work_dir(spark, 'licences')}/paragraphs"
+    notices.unionByName(plain).write.parquet(path)
+    known = spark.read.parquet(path)
     model = Pipeline(
         stages=[
             NGram(n=2, inputCol="words", outputCol="pairs"),
@@ -65,9 +70,9 @@ def fit_licences(spark: SparkSession, docs: DataFrame, text_col: str = "text", m
             VectorAssembler(inputCols=["one", "two"], outputCol="features"),
             LogisticRegression(maxIter=40, regParam=0.001, family="multinomial"),
         ]
-    ).fit(notices.unionByName(plain.where("learn")))
+    ).fit(known.where("learn"))
     chance = F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES) - 1))
-    most = model.transform(plain.where("not learn")).agg(F.max(chance)).first()[0]
+    most = model.transform(known.where("not learn")).agg(F.max(chance)).first()[0]
     return model, min(max(0.5, most or 0.0), 0.9)
 
 

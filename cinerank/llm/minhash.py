@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm import words
 from cinerank.llm.components import connected_components
+from cinerank.llm.joins import counted_keys
 from cinerank.session import work_dir
 
 SLOTS, BAND_ROWS, SKETCH_WORDS = 256, 6, 4
@@ -92,11 +93,13 @@ def _sets(size: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(spark: SparkSession, pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Repeated rows of an id have the same text or else the same class; one set stands for the id.
+    ids = counted_keys(spark, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets(size), "id long, members array<long>")
+    path = f"{work_dir(spark, 'sets')}/rows"
+    sets.write.parquet(path)
+    sets = spark.read.schema(sets.schema).parquet(path)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b"
     )
@@ -158,7 +161,7 @@ def near_duplicates(
         .distinct(),
         "stars",
     )
-    links = written(_confirmed(stars, texts, shingle_words, percent), "star-links")
+    links = written(_confirmed(spark, stars, texts, shingle_words, percent), "star-links")
     first = connected_components(spark, links)
 
     labelled = crowded.select("key", "id").join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -179,7 +182,7 @@ def near_duplicates(
     ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = written(rest.distinct().join(tried, ["a", "b"], "left_anti"), "rest")
-    more = written(_confirmed(rest, texts, shingle_words, percent), "rest-links")
+    more = written(_confirmed(spark, rest, texts, shingle_words, percent), "rest-links")
     final = connected_components(spark, links.unionByName(more)) if more.head(1) else first
 
     reached = classes.join(final.withColumnRenamed("id", "rep"), "rep", "left").select(
@@ -204,5 +207,5 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeat an id all are kept or none.
     """
     # Copies are few beside the documents kept, so their ids are what is joined.
-    gone = near_duplicates(spark, docs).where("not kept").select("doc_id").distinct()
+    gone = counted_keys(spark, near_duplicates(spark, docs).where("not kept").select("doc_id").distinct())
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -81,7 +81,7 @@ class QualityModel:
         return {"x": x, "h": h, "t": t, "g": g, "a": a, "z": z, "score": score}
 
 
-def _train(x: np.ndarray, bag: np.ndarray, label: np.ndarray, steps: int = 500, rate: float = 0.02) -> QualityModel:
+def _train(x: np.ndarray, bag: np.ndarray, label: np.ndarray, steps: int = 300, rate: float = 0.02) -> QualityModel:
     random = np.random.default_rng(7)
     d, k = x.shape[1], HIDDEN
     shape = {"encode": (d, k), "encode_0": (k,), "look": (k, k), "gate": (k, k), "weigh": (k,), "out": (k,), "out_0": ()}
@@ -120,7 +120,7 @@ def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
     return np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own]), len(own)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000) -> QualityModel | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 2_500) -> QualityModel | None:
     """Learn from at most `max_labelled` labelled documents (columns doc_id, quality), chosen by a hash of their id.
 
     NULL labels and labels without a document are ignored.  Returns None

@@ -7,25 +7,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import words
+from cinerank.llm.joins import counted_keys
 
 GRADES = 3
+PREFIX_BYTES = (5, 6, 7, 8)
 
 
 def _counts(texts: pa.Array, vocabulary: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Word hashes with their counts, and the number of words, of every row."""
+    """Hashes of words and word beginnings with their counts, and the number of words, of every row."""
     for _, rows, data, offsets in words.slices(texts):
         data = words.LOWER[data]
         starts, ends, row = words.spans(data, offsets, words.ALPHANUMERIC)
         hashed = words.hashes(data, starts, ends)
         total = np.bincount(row, minlength=rows)
+        # Inflected and compound words share their first bytes.
+        every, rows_of = [hashed], [row]
+        for size in PREFIX_BYTES:
+            longer = ends - starts > size
+            every.append(words.mix(words.hashes(data, starts[longer], starts[longer] + size) + np.uint64(size)))
+            rows_of.append(row[longer])
+        hashed, row = np.concatenate(every), np.concatenate(rows_of)
         if vocabulary is not None:
             place = np.minimum(np.searchsorted(vocabulary, hashed), max(len(vocabulary) - 1, 0))
             known = vocabulary[place] == hashed if len(vocabulary) else np.zeros(len(hashed), bool)
             hashed, row = place[known], row[known]
+        by = np.argsort(row, kind="stable")
+        hashed, row = hashed[by], row[by]
         cut = np.searchsorted(row, np.arange(rows + 1))
         for k in range(rows):
             yield *np.unique(hashed[cut[k] : cut[k + 1]], return_counts=True), int(total[k])
@@ -61,7 +72,7 @@ class SeverityModel:
         return 1 / (1 + np.exp(-np.clip(value[:, None] - self.thresholds[None, :], -40, 40)))
 
 
-def _fit(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 600, rate: float = 0.05, shrink: float = 1e-3):
+def _fit(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, rate: float = 0.05, shrink: float = 1e-3):
     """Likelihood ascent; thresholds are a first one and positive gaps, so they stay ordered."""
     weights, gaps = np.zeros(x.shape[1]), np.array([1.0] + [0.0] * (grades - 2))
     moments = [np.zeros(len(weights) + len(gaps)) for _ in range(2)]
@@ -84,11 +95,11 @@ def _fit(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 600, rate:
     return weights, np.concatenate([gaps[:1], gaps[0] + np.cumsum(np.exp(gaps[1:]))])
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_words: int = 2_000) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000, max_words: int = 200) -> SeverityModel:
     """Learn severity from documents labelled toxic (1) or not (0).
 
     At most `max_labelled` labelled documents are used, chosen by a hash of
-    their id.  The vocabulary is the words that stand in toxic documents far
+    their id; equal texts count once.  The vocabulary is the words that stand in toxic documents far
     more often than chance.  Grade 0 is not toxic; toxic documents are grade 1
     or 2 as the share of such words in them lies below or above its median.
     Labels that are NULL or have no document are ignored; without both kinds
@@ -96,7 +107,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("long").alias("_toxic"))
     chosen = chosen.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("_toxic", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("_toxic", "text").distinct()
     plain = "label long, word array<long>, times array<long>, n_words long"
     seen = texts.mapInArrow(_features(None), plain).select("label", F.explode("word").alias("word"))
     size = texts.groupBy("_toxic").count().collect()
@@ -139,7 +150,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, severity double, p_toxic double, toxic boolean")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents not found toxic, with their columns; repeated ids go if any of their texts is toxic."""
     bad = score_severity(docs, fit_severity(docs, labels)).where("toxic and doc_id is not null").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(counted_keys(spark, bad), "doc_id", "left_anti").select(docs.columns)
