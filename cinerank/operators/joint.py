@@ -70,7 +70,8 @@ def joint_effects(
 
     ``work`` is a folder this run owns; iterates are written under it.
     Stops when every equation holds within ``tol`` (the preconditioned
-    residual r / (n + lambda) is the equation error of each key).
+    residual r / (n + lambda) is the equation error of each key), and fails
+    if that takes more than ``max_iter`` iterations.
     """
     spark = train.sparkSession
     lam = float(penalty)
@@ -124,6 +125,8 @@ def joint_effects(
         worst = blocks.agg(F.max(F.abs(F.col("r") / d))).first()[0] or 0.0
         if worst < tol:
             break
+    else:
+        raise RuntimeError(f"the joint fit did not settle within {max_iter} iterations: an equation is still off by {worst:g}")
     final = materialize(spark, blocks.select("kind", "k", "n", "x"), f"{work}/solution")
     return mu, final, it
 

@@ -100,12 +100,19 @@ def final_sets(rows: DataFrame, workdir: str | None = None) -> dict[str, DataFra
     }
 
 
+def tuned_penalty(best: DataFrame) -> float:
+    """The penalty in a one-row result of ``best_of``; an error if no row could be scored."""
+    penalty = best.first()["penalty"]
+    if penalty is None:
+        raise ValueError("no penalty can be chosen: there are no ratings to tune on whose film, user and genre are known")
+    return float(penalty)
+
+
 def chosen_penalty(sets: dict[str, DataFrame], workdir: str | None = None) -> float:
     """Penalty of the triple model with the least tuning error (one number)."""
     grid = penalty_values()
     tuning = sweep(sets["tune_train"], sets["tune_test"], grid, TRIPLE, workdir=workdir)
-    best = best_of(tuning).first()
-    return float(best["penalty"]) if best is not None else DEFAULT_PENALTY
+    return tuned_penalty(best_of(tuning))
 
 
 # --- SQL building blocks ------------------------------------------------------

@@ -29,12 +29,12 @@ from cinerank.functions.columns import rmse
 from cinerank.operators.clean import JOINED_COLUMNS, clean_joined, ratings_with_movies
 from cinerank.operators.effects import fit_effects
 from cinerank.operators.sweep import best_of, penalty_values, sweep_levels
-from cinerank.plans.inputs import DEFAULT_PENALTY
 from cinerank.plans.model_jobs import (
     MODEL_NAMES,
     TRIPLE,
     board_of,
     seven_models_from_levels,
+    tuned_penalty,
     write_final_effects,
 )
 from cinerank.plans.split_jobs import write_holdout_split, write_train_test_split
@@ -90,8 +90,7 @@ def run_rating_model(spark: SparkSession, data_dir: str, run_dir: str, seed: int
     if not committed(spark, final_path):
         triple = sweeps.filter((F.col("level") == 3) & (F.col("idx") > 1))
         best = best_of(triple.select("idx", "penalty", "rmse"))
-        chosen = best.first()
-        penalty = float(chosen["penalty"]) if chosen is not None else DEFAULT_PENALTY
+        penalty = tuned_penalty(best)
         model = fit_effects(model_set, TRIPLE, penalty, workdir=f"{run_dir}/final_fit")
         write_final_effects(spark, {"model_set": model_set}, penalty, model, f"{run_dir}/final_effects")
         preds = model.predict(validation).select("user_id", "movie_id", "genres", "rating", "prediction")

@@ -8,7 +8,6 @@ in here when it is unset and the session runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,7 +83,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run's written tables under the shared folder."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base}/cinerank-tables/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/cinerank-tables/{name}-{uuid.uuid4().hex[:12]}"

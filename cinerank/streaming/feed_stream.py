@@ -1,30 +1,22 @@
 """Structured Streaming jobs over the rating feed.
 
-The feed arrives as Parquet files in a folder.  Every job here:
-
-* reads the folder as a file stream (``maxFilesPerTrigger`` bounds a batch),
-* drops repeated deliveries with a streaming de-duplication on
-  (event_id, received_at) under a watermark on arrival time -- copies of a
-  delivery are identical rows, and the feed is in arrival order, so a copy
-  that shows up in a later batch is still caught while a first delivery is
-  never behind the watermark,
-* validates lines with the same rules as the batch ingest,
-* writes each micro-batch with ``foreachBatch`` into a folder named after
-  the batch id, overwriting it.  A batch that is replayed after a stop
-  (its commit was not recorded) rewrites the same folder, so the sink is
-  exactly-once together with the checkpoint.
-
-The two aggregating jobs keep their state in the state store at the grain
-(film, user) or (day, user): counts and sums there are plain running
-aggregates, and the exact distinct-user counts of the final result fall out
-of counting those cells.  The day job keys its state by a one-day event-time
-window under a 21-day watermark on rating time (a query may define only one
-watermark, so its de-duplication uses the same one), and days older than
-that are evicted from the state.
+The feed arrives as Parquet files in a folder, in any order.  Each
+micro-batch drops the deliveries that it repeats or that an earlier batch
+has written, and writes the rest into a folder named after the batch id.
+Copies of a delivery share their arrival time, so only the arrival days of
+the batch are looked up in earlier batches.  No watermark decides what is
+kept, and no state grows with the feed.  A batch that is replayed after a
+stop rewrites its own folder, so together with the checkpoint every delivery
+counts once.
+
+The film and day figures come from cells (film or day, user) that each batch
+writes for its new rows; cells of several batches add up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +26,7 @@ from cinerank.functions.columns import utc_date
 from cinerank.plans.inputs import FEED_CTE, with_ctes
 from cinerank.session import work_dir
 from cinerank.sources.feed import VALID_COLUMNS, parse_feed_lines
+from cinerank.sources.tables import table_path
 
 FEED_SCHEMA = StructType(
     [
@@ -42,104 +35,69 @@ FEED_SCHEMA = StructType(
         StructField("line", StringType()),
     ]
 )
-ARRIVAL_WATERMARK = "1 day"
-LATENESS_WATERMARK = "21 days"
 LATE_AFTER_S = 86400
+DELIVERY = ["event_id", "received_at"]
 
 
-def read_feed_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """The feed folder as a stream of raw deliveries."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-
-
-def deduplicated(raw: DataFrame) -> DataFrame:
-    """Each delivery once, across batches (state bounded by the watermark)."""
-    return raw.withWatermark("received_at", ARRIVAL_WATERMARK).dropDuplicates(
-        ["event_id", "received_at"]
-    )
-
-
-def _run(query_builder, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 100) -> DataFrame:
+    """The feed, a Parquet file or a folder of part files, as a stream of raw deliveries."""
+    # A file stream takes a single file only by a pattern, which folders match as well.
+    pattern = f"{source[:-1]}[{source[-1]}]"
+    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def start_feed_ingest(
-    spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    cells: Callable[[DataFrame], DataFrame] | None = None,
+    files_per_batch: int = 100,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Stream the feed into ``out_dir/table`` (status=valid|quarantine per batch)."""
-    stream = parse_feed_lines(deduplicated(read_feed_stream(spark, source_dir, file_glob)))
+    """Stream the feed into ``out_dir/table`` and, if asked for, the cells of its valid rows into ``out_dir/cells``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
-        (
-            batch.withColumn("status", status)
-            .drop("valid")
-            .write.mode("overwrite")
-            .partitionBy("status")
-            .parquet(f"{out_dir}/table/batch={batch_id}")
-        )
-
-    return _run(
-        stream.writeStream.outputMode("append").foreachBatch(write_batch),
-        f"{out_dir}/_checkpoint",
-        trigger_once,
-    )
-
-
-def read_ingested(spark: SparkSession, out_dir: str, status: str = "valid") -> DataFrame:
-    """The ingested table written by :func:`start_feed_ingest`."""
-    df = spark.read.parquet(f"{out_dir}/table").filter(F.col("status") == status)
+        session = batch.sparkSession
+        path = f"{out_dir}/table/batch={batch_id}"
+        new = batch.dropDuplicates(DELIVERY).withColumn("arrived", F.to_date("received_at"))
+        if batch_id > 0:
+            days = [r[0] for r in new.select("arrived").distinct().collect()]
+            written = session.read.option("basePath", f"{out_dir}/table").parquet(f"{out_dir}/table")
+            written = written.where((F.col("batch") < batch_id) & F.col("arrived").isin(days))
+            new = new.join(written.select(*DELIVERY), DELIVERY, "left_anti")
+        parse_feed_lines(new.select(*FEED_SCHEMA.names)).withColumn("arrived", F.to_date("received_at")).write.mode(
+            "overwrite"
+        ).partitionBy("arrived").parquet(path)
+        if cells:
+            rows = read_ingested(spark, out_dir, batch_id=batch_id)
+            cells(rows).write.mode("overwrite").parquet(f"{out_dir}/cells/batch={batch_id}")
+
+    writer = read_feed_stream(spark, source, files_per_batch).writeStream.foreachBatch(write_batch)
+    writer = writer.option("checkpointLocation", f"{out_dir}/_checkpoint")
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
+def read_ingested(spark: SparkSession, out_dir: str, status: str = "valid", batch_id: int | None = None) -> DataFrame:
+    """The valid or the quarantined rows written by :func:`start_feed_ingest`, of all batches or one."""
+    df = spark.read.parquet(f"{out_dir}/table")
+    if batch_id is not None:
+        df = df.where(F.col("batch") == batch_id)
     if status == "valid":
-        return df.select(*VALID_COLUMNS)
-    return df.select("event_id", "received_at", "line")
-
+        return df.where("valid").select(*VALID_COLUMNS)
+    return df.where("not valid").select("event_id", "received_at", "line")
 
-def _valid_events(spark: SparkSession, source_dir: str, file_glob: str) -> DataFrame:
-    parsed = parse_feed_lines(deduplicated(read_feed_stream(spark, source_dir, file_glob)))
-    return parsed.filter("valid").select(*VALID_COLUMNS)
-
-
-def _cell_sink(out_dir: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/cells/batch={batch_id}")
 
-    return write_batch
-
-
-def _latest_cells(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """Each cell's running aggregate as of the last batch that updated it."""
-    cells = spark.read.parquet(f"{out_dir}/cells")
-    latest = F.max(F.struct("batch", *[c for c in cells.columns if c not in keys and c != "batch"]))
-    return cells.groupBy(*keys).agg(latest.alias("_l")).select(*keys, "_l.*").drop("batch")
-
-
-def start_movie_stats(
-    spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-    trigger_once: bool = True,
-) -> StreamingQuery:
-    """Running (film, user) cells: n, sum of ratings, last ts."""
-    cells = _valid_events(spark, source_dir, file_glob).groupBy("movie_id", "user_id").agg(
+def movie_cells(rows: DataFrame) -> DataFrame:
+    """(film, user) cells: n, sum of ratings, last ts."""
+    return rows.groupBy("movie_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.max("ts").alias("last_ts")
     )
-    return _run(
-        cells.writeStream.outputMode("update").foreachBatch(_cell_sink(out_dir)),
-        f"{out_dir}/_checkpoint",
-        trigger_once,
-    )
 
 
 def read_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    cells = _latest_cells(spark, out_dir, ["movie_id", "user_id"])
+    """Figures of every film over all batches so far."""
+    cells = spark.read.parquet(f"{out_dir}/cells").groupBy("movie_id", "user_id")
+    cells = cells.agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("last_ts").alias("last_ts"))
     return cells.groupBy("movie_id").agg(
         F.sum("n").alias("n_ratings"),
         F.count(F.lit(1)).alias("n_users"),
@@ -148,40 +106,18 @@ def read_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def start_daily_counts(
-    spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-    trigger_once: bool = True,
-) -> StreamingQuery:
-    """Running (day, user) cells: n, sum of ratings, late arrivals."""
-    # One watermark per query: here it is on rating time, and copies of a
-    # delivery share their rating time, so the de-duplication keys on it.
-    parsed = parse_feed_lines(read_feed_stream(spark, source_dir, file_glob))
-    events = (
-        parsed.filter("valid")
-        .select(*VALID_COLUMNS)
-        .withColumn("_event_time", F.timestamp_seconds("ts"))
-        .withWatermark("_event_time", LATENESS_WATERMARK)
-        .dropDuplicates(["event_id", "_event_time"])
-    )
+def day_cells(rows: DataFrame) -> DataFrame:
+    """(day, user) cells: n, sum of ratings, late arrivals."""
     late = (F.unix_micros("received_at") / 1e6 - F.col("ts")) > LATE_AFTER_S
-    cells = (
-        events.groupBy(F.window("_event_time", "1 day"), utc_date("ts").alias("day"), "user_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("rating").alias("s"),
-            F.count_if(late).alias("n_late"),
-        )
-        .drop("window")
-    )
-    return _run(
-        cells.writeStream.outputMode("update").foreachBatch(_cell_sink(out_dir)),
-        f"{out_dir}/_checkpoint",
-        trigger_once,
+    return rows.groupBy(utc_date("ts").alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.count_if(late).alias("n_late")
     )
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    cells = _latest_cells(spark, out_dir, ["day", "user_id"])
+    """Figures of every day over all batches so far."""
+    cells = spark.read.parquet(f"{out_dir}/cells").groupBy("day", "user_id")
+    cells = cells.agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("n_late").alias("n_late"))
     return cells.groupBy("day").agg(
         F.sum("n").alias("n_ratings"),
         F.count(F.lit(1)).alias("n_users"),
@@ -190,31 +126,24 @@ def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _feed_glob(data_dir: str) -> tuple[str, str]:
-    return data_dir.rstrip("/"), "rating_feed.parquet"
-
-
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed as a stream; return the resulting typed ratings table."""
     out = work_dir(spark, "stream-ingest")
-    src, glob = _feed_glob(data_dir)
-    start_feed_ingest(spark, src, out, glob).awaitTermination()
+    start_feed_ingest(spark, table_path(data_dir, "rating_feed"), out).awaitTermination()
     return read_ingested(spark, out)
 
 
 def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-film running stats over the streamed feed, after all rows."""
     out = work_dir(spark, "stream-movie-stats")
-    src, glob = _feed_glob(data_dir)
-    start_movie_stats(spark, src, out, glob).awaitTermination()
+    start_feed_ingest(spark, table_path(data_dir, "rating_feed"), out, movie_cells).awaitTermination()
     return read_movie_stats(spark, out)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day running counts over the streamed feed, after all rows."""
     out = work_dir(spark, "stream-daily-counts")
-    src, glob = _feed_glob(data_dir)
-    start_daily_counts(spark, src, out, glob).awaitTermination()
+    start_feed_ingest(spark, table_path(data_dir, "rating_feed"), out, day_cells).awaitTermination()
     return read_daily_counts(spark, out)
 
 
