@@ -72,7 +72,7 @@ class SeverityModel:
         return 1 / (1 + np.exp(-np.clip(value[:, None] - self.thresholds[None, :], -40, 40)))
 
 
-def _fit(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, rate: float = 0.05, shrink: float = 1e-3):
+def _fit(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 1500, rate: float = 0.05, shrink: float = 1e-5):
     """Likelihood ascent; thresholds are a first one and positive gaps, so they stay ordered."""
     weights, gaps = np.zeros(x.shape[1]), np.array([1.0] + [0.0] * (grades - 2))
     moments = [np.zeros(len(weights) + len(gaps)) for _ in range(2)]
@@ -101,7 +101,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000,
     At most `max_labelled` labelled documents are used, chosen by a hash of
     their id; equal texts count once.  The vocabulary is the words that stand in toxic documents far
     more often than chance.  Grade 0 is not toxic; toxic documents are grade 1
-    or 2 as the share of such words in them lies below or above its median.
+    or 2 as they hold fewer or more different such words than their median.
     Labels that are NULL or have no document are ignored; without both kinds
     of label every document gets grade 0.
     """
@@ -121,12 +121,12 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000,
     found = tally.withColumn("excess", excess).where("excess > 4").orderBy(F.desc("excess"), "word").limit(max_words).collect()
     vocabulary = np.sort(np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64))
     rows = texts.mapInArrow(_features(vocabulary), plain).collect()
-    x, dense = np.zeros((len(rows), len(vocabulary))), np.zeros(len(rows))
+    x = np.zeros((len(rows), len(vocabulary)))
     for k, r in enumerate(rows):
         x[k, r["word"]] = 1.0
-        dense[k] = sum(r["times"]) / max(r["n_words"], 1)
     toxic = np.array([r["label"] for r in rows]) == 1
-    grade = np.where(toxic, 1 + (dense > np.median(dense[toxic])), 0).astype(int)
+    telling = x.sum(axis=1)
+    grade = np.where(toxic, 1 + (telling > np.median(telling[toxic])), 0).astype(int)
     weights, cuts = _fit(x, grade, GRADES)
     return SeverityModel(vocabulary, weights, cuts)
 
