@@ -14,11 +14,11 @@ from cinerank.llm.components import connected_components
 from cinerank.llm.joins import counted_keys
 from cinerank.session import work_dir
 
-SLOTS, BAND_ROWS, SKETCH_WORDS = 256, 6, 4
+SLOTS, BAND_ROWS = 256, 6
+TALLY_SIZE = 1 << 20
 _slot = np.arange(SLOTS, dtype=np.uint64)
 _PROBE_START = words.mix(_slot + np.uint64(1))
 _PROBE_STRIDE = words.mix(_slot + np.uint64(7919)) | np.uint64(1)
-_SLOT_FACTOR = words.mix(_slot + np.uint64(104729)) | np.uint64(1)
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -57,28 +57,23 @@ def _signatures(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, keys, sketch = [], [], [], [], []
+            n, one, two, keys = [], [], [], []
             for own in _shingle_sets(batch.column(1), size):
                 n.append(len(own))
                 one.append(int(np.sum(own).astype(np.int64)))
                 two.append(int(np.sum(words.mix(own + np.uint64(3))).astype(np.int64)))
                 if not len(own):
                     keys.append([])
-                    sketch.append([0] * SKETCH_WORDS)
                     continue
                 sig = _signature(own)
                 key = np.arange(bands, dtype=np.uint64)
                 for k in range(BAND_ROWS):
                     key = words.mix(key * np.uint64(0xA0761D6478BD642F) + sig[k : bands * BAND_ROWS : BAND_ROWS])
                 keys.append(key.view(np.int64))
-                bits = (words.mix(sig * _SLOT_FACTOR) >> np.uint64(63)).astype(np.uint8)
-                sketch.append(np.packbits(bits).view(np.int64))
-            sketch = np.array(sketch, dtype=np.int64).reshape(len(n), SKETCH_WORDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64())]
-                + [pa.array(keys, pa.list_(pa.int64()))]
-                + [pa.array(sketch[:, k]) for k in range(SKETCH_WORDS)],
-                names=["id", "n", "f1", "f2", "keys", *(f"s{k}" for k in range(SKETCH_WORDS))],
+                + [pa.array(keys, pa.list_(pa.int64()))],
+                names=["id", "n", "f1", "f2", "keys"],
             )
 
     return run
@@ -93,6 +88,66 @@ def _sets(size: int):
     return run
 
 
+def _tally(size: int):
+    """How often shingles fall into each of TALLY_SIZE cells, for one task's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(TALLY_SIZE, dtype=np.int64)
+        for batch in batches:
+            own = np.concatenate([np.zeros(0, np.uint64), *_shingle_sets(batch.column(1), size)])
+            times += np.bincount((own % np.uint64(TALLY_SIZE)).astype(np.int64), minlength=TALLY_SIZE)
+        cell = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(times[cell])], names=["cell", "times"])
+
+    return run
+
+
+def _rarest(size: int, percent: int, times: np.ndarray):
+    """The shingles of each text that come first by rarity: any similar text shares one of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            found, n = [], []
+            for own in _shingle_sets(batch.column(1), size):
+                order = np.lexsort((own, times[(own % np.uint64(TALLY_SIZE)).astype(np.int64)]))
+                found.append(own[order[: len(own) - -(-percent * len(own) // 100) + 1]].view(np.int64))
+                n.append(len(own))
+            many = [len(x) for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(np.repeat(np.arange(len(n)), many))), pa.array(np.concatenate(found))]
+                + [pa.array(np.concatenate([np.arange(k) for k in many])), pa.array(np.repeat(n, many))],
+                names=["id", "shingle", "place", "n"],
+            )
+
+    return run
+
+
+def _sharing_rare(spark: SparkSession, sides: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar, of texts in different components, one of them `aside`.
+
+    All texts order their shingles alike, the rarest first.  Similar sets
+    share a shingle before so many have passed in either that too few are
+    left, which texts that only share a common body do not.  The order is a
+    matter of cost alone, so counts come from a table of fixed size.
+    """
+    path = f"{work_dir(spark, 'rare')}/rows"
+    own = texts.join(counted_keys(spark, sides.select("id")), "id", "left_semi").dropDuplicates(["id"])
+    cells = own.mapInArrow(_tally(size), "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(TALLY_SIZE, dtype=np.int64)
+    times[cells["cell"].to_numpy()] = cells["times"].to_numpy()
+    rare = own.mapInArrow(_rarest(size, percent, times), "id long, shingle long, place long, n long")
+    rare.join(sides, "id").write.parquet(path)
+    rare = spark.read.parquet(path)
+    x, y = rare.where("aside").alias("x"), rare.alias("y")
+    needed = percent * (F.col("x.n") + F.col("y.n"))
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    near = (F.col("x.component") != F.col("y.component")) & (left * (100 + percent) >= needed)
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & near)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def _confirmed(spark: SparkSession, pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     ids = counted_keys(spark, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
@@ -120,9 +175,9 @@ def near_duplicates(
     representatives fall into band buckets; in each bucket all members are
     compared with the one that shares most buckets, so a bucket of m texts
     gives m - 1 pairs.  Only members that are still in another component than
-    the rest of their bucket are then compared with the others there, behind
-    a bitwise sketch, so links between texts that both differ from the centre
-    are found as well.  Every link is confirmed on full shingle sets.
+    the rest of their bucket are then compared with others, if they share a
+    shingle that is rare enough, so links between texts that both differ from
+    the centre are found as well.  Every link is confirmed on full shingle sets.
 
     NULL, empty and blank texts have no shingles and link with nothing.  Rows
     without an id form no links; repeated rows are returned as often as given.
@@ -135,13 +190,8 @@ def near_duplicates(
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
     signed = written(
-        texts.mapInArrow(
-            _signatures(shingle_words),
-            "id long, n long, f1 long, f2 long, keys array<long>, " + ", ".join(f"{s} long" for s in sketch),
-        ),
-        "signatures",
+        texts.mapInArrow(_signatures(shingle_words), "id long, n long, f1 long, f2 long, keys array<long>"), "signatures"
     )
     equal = ["f1", "f2", "n"]
     classes = signed.where("n > 0 and id is not null").groupBy(*equal).agg(F.min("id").alias("rep"))
@@ -168,20 +218,10 @@ def near_duplicates(
     split = labelled.groupBy("key", "component").agg(F.count("*").alias("size"))
     split = split.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
     open_ids = labelled.join(split.where("parts > 1").select("key", F.col("main.component").alias("main")), "key")
-    open_rows = written(open_ids.join(reps.select("id", "n", *sketch), "id"), "open")
-    x, y = open_rows.where("component <> main").alias("x"), open_rows.alias("y")
-    agree = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in sketch), F.lit(0))
-    # A true link differs in about 19 of 256 bits (deviation 4.2); texts of few words vary more.
-    alike = (F.least("x.n", "y.n") < 100) & (agree <= 64) | (agree <= 46)
-    rest = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (F.least("x.n", "y.n") * 100 >= percent * F.greatest("x.n", "y.n"))
-        & alike,
-    ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    sides = written(open_ids.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("aside")), "sides")
+    rest = _sharing_rare(spark, sides, texts, shingle_words, percent)
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = written(rest.distinct().join(tried, ["a", "b"], "left_anti"), "rest")
+    rest = written(rest.join(tried, ["a", "b"], "left_anti"), "rest")
     more = written(_confirmed(spark, rest, texts, shingle_words, percent), "rest-links")
     final = connected_components(spark, links.unionByName(more)) if more.head(1) else first
 
