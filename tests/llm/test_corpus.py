@@ -35,6 +35,25 @@ def test_near_duplicates_follow_chains_and_copies(spark):
     assert kept.columns == docs.columns and {r[0] for r in kept.collect()} == {0, 1, 6, 7, 8, 9}
 
 
+def test_rare_shingles_lead_to_every_similar_pair(spark):
+    draw, base, texts = random.Random(4), _text(5, 150).split(), ["one", "one two", "ONE"]
+    for k in range(60):
+        own = base[: 150 - k % 12]
+        for _ in range(k % 5):
+            own[draw.randrange(len(own))] = f"new{draw.random()}"
+        texts.append(" ".join(own))
+    sets = []
+    for t in texts:
+        w = t.lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))})
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b)]
+    alike = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    docs = _docs(spark, texts).selectExpr("doc_id AS id", "text")
+    sides = docs.selectExpr("id", "id AS component", "true AS aside")
+    found = {tuple(r) for r in minhash._sharing_rare(spark, sides, docs, 5, 85).collect()}
+    assert alike and alike <= found and len(found) < len(pairs) / 2
+
+
 def test_tokens_equal_those_of_whole_texts(spark):
     from tokenizers import Tokenizer
 
