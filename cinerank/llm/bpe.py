@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,27 +14,32 @@ from pyspark.sql import functions as F
 from cinerank.llm import words
 
 WINDOW_BYTES, MEAN_CHUNK_BYTES = 16, 512
-CHUNKS_KEPT, WORDS_KEPT = 20_000, 200_000
+CHUNKS_KEPT, WORDS_KEPT = 20_000, 500_000
 _SPACE = b" \t\n\r\x0b\x0c"
 
 
+_SPREAD = (words.mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
     """Places where the hash of the last bytes is a multiple of the mean chunk size."""
     if len(data) <= WINDOW_BYTES:
         return np.zeros(0, np.int64)
-    spread = words.mix(data.astype(np.uint64) + np.uint64(1))
-    rolling = np.zeros(len(data) - WINDOW_BYTES + 1, np.uint64)
-    for k in range(WINDOW_BYTES):
-        shift = np.uint64(k * 3 + 1)
-        own = spread[k : len(data) - WINDOW_BYTES + 1 + k]
-        rolling ^= (own << shift) | (own >> (np.uint64(64) - shift))
-    return np.flatnonzero(rolling % np.uint64(MEAN_CHUNK_BYTES) == 0) + WINDOW_BYTES
+    # A cyclic polynomial: hashes of two neighbouring runs give that of a run twice as long.
+    rolling, width = _SPREAD[data], 1
+    while width < WINDOW_BYTES:
+        left = rolling[:-width]
+        rolling = ((left << np.uint32(width)) | (left >> np.uint32(32 - width))) ^ rolling[width:]
+        width *= 2
+    return np.flatnonzero(rolling % np.uint32(MEAN_CHUNK_BYTES) == 0) + WINDOW_BYTES
 
 
 class _Encoder:
     """Encodes texts from chunks; each distinct chunk is encoded once while it is kept."""
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core; threads for batches of a few words cost more than they save.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -43,32 +49,35 @@ class _Encoder:
         self.stems: dict[bytes, tuple[bytes, bytes]] = {}
         self.chunks: dict[bytes, tuple[bytes, list, list, bytes | None]] = {}
 
-    def word(self, raw: bytes) -> tuple[bytes, bytes]:
-        """Ids and decoded text of a stretch without white space."""
-        got = self.words.get(raw)
-        if got is None:
-            # Case does not matter but in special tokens, and a mark at the end is a token apart from letters.
-            plain = raw.lower() if b"<|" not in raw else raw
-            if len(plain) > 1 and plain[-1] in b".,!" and plain[-2:-1].isalpha() and plain is not raw:
-                one, two = self.stem(plain[:-1]), self.stem(plain[-1:])
-                got = one[0] + two[0], one[1] + b" " + two[1]
-            else:
-                got = self.stem(plain)
-            if len(self.words) >= WORDS_KEPT:
-                self.words.clear()
-            self.words[raw] = got
-        return got
-
-    def stem(self, raw: bytes) -> tuple[bytes, bytes]:
-        got = self.stems.get(raw)
-        if got is None:
-            ids = self.tokenizer.encode(raw.decode("utf-8", "replace"), add_special_tokens=False).ids
-            text = self.tokenizer.decode(ids, skip_special_tokens=False)
-            got = np.array(ids, dtype="<u4").tobytes(), text.encode()
-            if len(self.stems) >= WORDS_KEPT:
-                self.stems.clear()
-            self.stems[raw] = got
-        return got
+    def learn(self, parts: list[bytes]) -> None:
+        """Have the ids and decoded text of these stretches without white space in `words`."""
+        if len(self.words) >= WORDS_KEPT:
+            self.words.clear()
+        if len(self.stems) >= WORDS_KEPT:
+            self.stems.clear()
+        new = {raw: self.split(raw) for raw in parts if raw not in self.words}
+        stems = list({stem for own in new.values() for stem in own if stem not in self.stems})
+        if stems:
+            coded = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in stems], add_special_tokens=False)
+            ids = [x.ids for x in coded]
+            for stem, own, text in zip(stems, ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
+                self.stems[stem] = array("I", own).tobytes(), text.encode()
+        for raw, own in new.items():
+            one = self.stems[own[0]]
+            if len(own) == 2:
+                two = self.stems[own[1]]
+                one = one[0] + two[0], one[1] + b" " + two[1]
+            self.words[raw] = one
+
+    @staticmethod
+    def split(raw: bytes) -> tuple[bytes, ...]:
+        """Case does not matter but in special tokens, and a mark at the end is a token apart from letters."""
+        if b"<|" in raw:
+            return (raw,)
+        plain = raw.lower()
+        if len(plain) > 1 and plain[-1] in b".,!" and plain[-2:-1].isalpha():
+            return plain[:-1], plain[-1:]
+        return (plain,)
 
     def chunk(self, raw: bytes) -> tuple[bytes, bytes, bytes, bytes | None]:
         """The bytes before the first white space, what lies between, and those after the last.
@@ -87,7 +96,11 @@ class _Encoder:
                     got = head, b"", b"", None
                 else:
                     tail = b"" if raw[-1:] in _SPACE_SET or not parts else parts.pop()
-                    own = [x for x in map(self.word, parts) if x[0]]
+                    own = list(map(self.words.get, parts))
+                    if None in own:
+                        self.learn(parts)
+                        own = list(map(self.words.get, parts))
+                    own = [x for x in own if x[0]]
                     got = head, b"".join([x[0] for x in own]), b" ".join([x[1] for x in own]), tail
             if len(self.chunks) >= CHUNKS_KEPT:
                 self.chunks.clear()
@@ -101,7 +114,10 @@ class _Encoder:
         def close() -> None:
             joint = b"".join(open_word)
             if joint:
-                again = self.word(joint)
+                again = self.words.get(joint)
+                if again is None:
+                    self.learn([joint])
+                    again = self.words[joint]
                 if again[0]:
                     ids.append(again[0])
                     decoded.append(again[1])
