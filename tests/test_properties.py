@@ -194,7 +194,6 @@ def test_filters_reach_the_scan(spark, small_dir):
 
 
 def test_kfold_search_equals_one_fit_per_fold(spark, small_dir):
-    from cinerank.functions.columns import null_safe_key
     from cinerank.operators.split import keys_covered
 
     got = extension_jobs.kfold_penalty_search(spark, small_dir).toPandas().set_index("penalty")
@@ -206,11 +205,12 @@ def test_kfold_search_equals_one_fit_per_fold(spark, small_dir):
     fold = F.pmod(
         F.xxhash64(
             F.lit(extension_jobs.FOLD_SEED), "user_id", "movie_id", "rating", "review_year",
-            null_safe_key("genres"),
         ),
         F.lit(extension_jobs.FOLDS),
     )
     rows = rows.withColumn("_fold", fold).cache()
+    events = rows.groupBy("user_id", "movie_id", "rating", "review_year").agg(F.count_distinct("_fold").alias("n"))
+    assert events.where("n > 1").count() == 0
     for lam in (1.0, 4.2):
         per_fold = []
         for f in range(extension_jobs.FOLDS):
