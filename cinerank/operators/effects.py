@@ -80,10 +80,13 @@ def fit_effects(
     resid = resid.withColumn("_res", F.col(rating) - F.col("_mu"))
     model = EffectModel(mu=mu, keys=tuple(keys))
     for i, key in enumerate(keys):
-        eff = resid.groupBy(key).agg(
-            (F.sum("_res") / (F.count(F.lit(1)) + lam)).alias("effect"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
+        if i == 0:
+            # Sums of star values are exact, so equal films get equal effects in any row order.
+            sums = train.groupBy(key).agg(F.sum(rating).alias("_s"), F.count(F.lit(1)).alias("n_rows"))
+            sums = sums.crossJoin(F.broadcast(mu.select("mu"))).withColumn("_s", F.col("_s") - F.col("n_rows") * F.col("mu"))
+        else:
+            sums = resid.groupBy(key).agg(F.sum("_res").alias("_s"), F.count(F.lit(1)).alias("n_rows"))
+        eff = sums.select(key, (F.col("_s") / (F.col("n_rows") + lam)).alias("effect"), "n_rows")
         eff = settle(eff, workdir, f"effect-{i}")
         model.effects[key] = eff
         if i + 1 < len(keys):

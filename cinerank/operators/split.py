@@ -5,22 +5,17 @@ removed, make right-closed intervals (the first also holds the lowest
 break).  From each stratum exactly ceil(p * n) rows are drawn without
 replacement.
 
-The draw is a seeded hash order: each row's rank is the MD5 of the seed and
-the row's own values, and a stratum's draw is its ceil(p * n) smallest
-hashes.  Identical rows get identical hashes; they are interchangeable, so
-the drawn bag is the same whichever copy is taken.  MD5 over integer and
-string text is the same in every SQL engine, so the split can be checked
-against plain SQL.
+The draw is a seeded hash order: a row's place is the MD5 of the seed and the
+row's own values, and a stratum's draw is its ceil(p * n) smallest hashes
+(equal hashes by the smaller value).  Rows equal in all of these are
+interchangeable.  MD5 over integer and string text is the same in every SQL
+engine, so the split can be checked against plain SQL.
 
 Scale: a rank over a whole stratum would sort a quarter of the data in one
-task.  Instead rows are counted per (stratum, hash prefix); a window over
-that small count table finds, per stratum, the prefix where the draw
-boundary falls.  Rows below it are drawn, rows above it are not, and only
-the rows sharing the boundary prefix are ranked.  The prefix has as many
-bits as it takes to leave about ``ROWS_PER_PREFIX`` rows per prefix (at
-most 20 bits), so the count table stays far smaller than the data at every
-size: a few hundred rows for a million ratings, at most 4 x 2^20 rows for
-any size.
+task.  Instead one aggregate counts rows per (value, first hash digits).  That
+small table gives the quantiles and, per stratum, the prefix where the draw
+ends.  Rows below it are drawn, rows above it are not, and only the rows that
+share it, one in 65,536, are ranked.
 """
 
 from __future__ import annotations
@@ -30,13 +25,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import null_safe_key
-from cinerank.sources.tables import settle
+from cinerank.sources.tables import write_table
 
 STRATA_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
-PREFIX_HEX_DIGITS = 5
-MAX_PREFIX_BITS = 4 * PREFIX_HEX_DIGITS
-ROWS_PER_PREFIX = 4096
+PREFIX_HEX_DIGITS = 4
 
 
 def quantile_breaks(df: DataFrame, value: str = "rating") -> DataFrame:
@@ -45,12 +37,6 @@ def quantile_breaks(df: DataFrame, value: str = "rating") -> DataFrame:
     return df.agg(F.array_distinct(q).alias("breaks"))
 
 
-def prefix_bits(n_rows: Column) -> Column:
-    """Hash-prefix bits leaving about ROWS_PER_PREFIX rows per prefix (0..20)."""
-    wanted = F.ceil(F.log2(F.greatest(n_rows, F.lit(1)) / F.lit(float(ROWS_PER_PREFIX))))
-    return F.least(F.greatest(wanted, F.lit(0)), F.lit(MAX_PREFIX_BITS)).cast("int")
-
-
 def stratum_of(value: Column, breaks: Column) -> Column:
     """1-based stratum of a value given ascending distinct breaks."""
     inner = F.filter(
@@ -101,27 +87,17 @@ def draw_stratified(
 ) -> DataFrame:
     """Label each row with ``_drawn``: exactly ceil(p*n) drawn per stratum.
 
-    ``key_cols`` are hashed with the seed to order rows; give every column
-    that tells rows apart (NULL-able strings through ``null_safe_key``).
+    ``key_cols`` are hashed with the seed to order rows; NULL strings should
+    be given a text of their own.
     """
-    breaks = df.agg(
-        F.array_distinct(F.percentile(F.col(value), list(STRATA_PROBS))).alias("breaks"),
-        prefix_bits(F.count(F.lit(1))).alias("_bits"),
-    )
-    top_bits = F.conv(F.substring("_h", 1, PREFIX_HEX_DIGITS), 16, 10).cast("bigint")
-    labelled = (
-        df.crossJoin(F.broadcast(breaks))
-        .withColumn("_stratum", stratum_of(F.col(value), F.col("breaks")))
-        .withColumn("_h", row_hash(seed, key_cols))
-        .withColumn(
-            "_prefix",
-            F.floor(top_bits / F.pow(F.lit(2.0), MAX_PREFIX_BITS - F.col("_bits"))),
-        )
-        .drop("breaks", "_bits")
-    )
-    per_prefix = labelled.groupBy("_stratum", "_prefix").agg(
-        F.count(F.lit(1)).alias("_cnt")
+    hashed = df.withColumn("_h", row_hash(seed, key_cols)).withColumn(
+        "_prefix", F.substring("_h", 1, PREFIX_HEX_DIGITS)
     )
+    counts = hashed.groupBy(value, "_prefix").agg(F.count(F.lit(1)).alias("_cnt"))
+    quantiles = F.percentile(F.col(value), list(STRATA_PROBS), F.col("_cnt"))
+    breaks = F.broadcast(counts.agg(F.array_distinct(quantiles).alias("_breaks")))
+    stratum = stratum_of(F.col(value), F.col("_breaks")).alias("_stratum")
+    per_prefix = counts.crossJoin(breaks).groupBy(stratum, "_prefix").agg(F.sum("_cnt").alias("_cnt"))
     stratum_n = Window.partitionBy("_stratum")
     in_order = stratum_n.orderBy("_prefix")
     # Per stratum (at most four rows): the prefix where the running count
@@ -139,15 +115,15 @@ def draw_stratified(
             (F.col("_b._need") - F.col("_b._through") + F.col("_b._cnt")).alias("_take"),
         )
     )
+    labelled = hashed.crossJoin(breaks).select(*df.columns, "_h", "_prefix", stratum)
     with_edge = labelled.join(F.broadcast(boundary), "_stratum", "left")
     settled = with_edge.filter(F.col("_prefix") != F.col("_edge")).withColumn(
         "_drawn", F.col("_prefix") < F.col("_edge")
     )
     ranked = (
         with_edge.filter(F.col("_prefix") == F.col("_edge"))
-        .withColumn("_rk", F.row_number().over(Window.partitionBy("_stratum").orderBy("_h")))
+        .withColumn("_rk", F.row_number().over(Window.partitionBy("_stratum").orderBy("_h", value)))
         .withColumn("_drawn", F.col("_rk") <= F.col("_take"))
-        .drop("_rk")
     )
     out_cols = list(df.columns) + ["_stratum", "_drawn"]
     return settled.select(*out_cols).unionByName(ranked.select(*out_cols))
@@ -159,19 +135,24 @@ def distinct_keys(
     """Per key column, its distinct values in ``reference`` as column ``_ref``.
 
     With ``workdir`` all key columns are aggregated in one pass (grouping
-    sets, one set per key) and written once, so the joins that use them are
-    planned on their real size (see :func:`cinerank.sources.tables.settle`):
-    broadcast when small, a shuffled join with skew splitting otherwise.
+    sets, one set per key) and written to one folder per key.  Each join is
+    then planned on the size of its own key set: broadcast when small, such
+    as genres beside millions of users, a shuffled join otherwise.
     """
     if workdir is None:
         return [reference.select(F.col(k).alias("_ref")).distinct() for k in keys]
-    n = len(keys)
+    spark, n = reference.sparkSession, len(keys)
     sets = reference.groupingSets([[k] for k in keys], *keys).agg(F.grouping_id().alias("_gid"))
-    written = settle(sets, workdir, "key-sets")
     # grouping_id has a 1 bit for every key column left out of a row's set.
     full = (1 << n) - 1
+    place = F.array_position(F.array(*[F.lit(full - (1 << (n - 1 - i))) for i in range(n)]), F.col("_gid").cast("int"))
+    rows = sets.select(*keys, (place - 1).cast("int").alias("_key"), F.lit(True).alias("_found"))
+    # One mark per key, so that its folder exists for an empty reference too.
+    marks = spark.range(n).select(F.col("id").cast("int").alias("_key"), F.lit(False).alias("_found"))
+    rows = rows.unionByName(marks, allowMissingColumns=True)
+    folder = write_table(rows, f"{workdir.rstrip('/')}/key-sets", partition_by=["_key"])
     return [
-        written.filter(F.col("_gid") == full - (1 << (n - 1 - i))).select(F.col(k).alias("_ref"))
+        spark.read.parquet(f"{folder}/_key={i}").filter("_found").select(F.col(k).alias("_ref"))
         for i, k in enumerate(keys)
     ]
 
@@ -215,63 +196,6 @@ def flag_covered(
     return out.withColumn(flag, cond).drop(*[f"_m{i}" for i in range(len(keys))])
 
 
-def holdout_split(
-    joined: DataFrame,
-    p: float = 0.1,
-    seed: int = 1,
-    keys: tuple[str, ...] = ("user_id", "movie_id"),
-    value: str = "rating",
-) -> DataFrame:
-    """Model set and a covered hold-out, as one frame with ``split``.
-
-    Drawn rows whose user and film each occur among undrawn rows become
-    'validation'; other drawn rows go back to 'model_set' with the undrawn
-    ones.  Every input row appears once.
-    """
-    hash_keys = ["user_id", "movie_id", (F.col(value) * 2).cast("bigint"), "ts"]
-    labelled = draw_stratified(joined, hash_keys, value, p, seed)
-    undrawn = labelled.filter(~F.col("_drawn"))
-    drawn = flag_covered(labelled.filter("_drawn"), undrawn, list(keys))
-    cols = list(joined.columns)
-    return undrawn.select(*cols, F.lit("model_set").alias("split")).unionByName(
-        drawn.select(
-            *cols,
-            F.when(F.col("_covered"), F.lit("validation"))
-            .otherwise(F.lit("model_set"))
-            .alias("split"),
-        )
-    )
-
-
-def train_test_split(
-    clean: DataFrame,
-    p: float = 0.1,
-    seed: int = 1,
-    keys: tuple[str, ...] = ("movie_id", "user_id", "genres"),
-    value: str = "rating",
-) -> DataFrame:
-    """Training and covered testing rows of analysis rows, with ``split``.
-
-    Drawn rows whose keys all occur among undrawn rows (NULL matching NULL)
-    are 'testing'; other drawn rows are discarded; undrawn rows are
-    'training'.
-    """
-    hash_keys = [
-        "user_id",
-        "movie_id",
-        (F.col(value) * 2).cast("bigint"),
-        "review_year",
-        null_safe_key("genres"),
-    ]
-    labelled = draw_stratified(clean, hash_keys, value, p, seed)
-    undrawn = labelled.filter(~F.col("_drawn"))
-    testing = keys_covered(labelled.filter("_drawn"), undrawn, list(keys))
-    cols = list(clean.columns)
-    return undrawn.select(*cols, F.lit("training").alias("split")).unionByName(
-        testing.select(*cols, F.lit("testing").alias("split"))
-    )
-
-
 def removed_rows(
     candidate: DataFrame,
     reference: DataFrame,

@@ -17,7 +17,9 @@ multiplied by the number of penalties.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.effects import EFFECT_KEYS, lookup, mean_frame
@@ -38,17 +40,6 @@ def penalty_values(start: float = 1.0, stop: float = 10.0, step: float = 0.2) ->
     return [(a + i * d) / scale for i in range(n)]
 
 
-def penalty_grid(spark: SparkSession, start: float = 1.0, stop: float = 10.0, step: float = 0.2) -> DataFrame:
-    """(idx, penalty) with idx 1..n; the default grid has 46 values."""
-    values = penalty_values(start, stop, step)
-    scale = 10 ** 6
-    a, d = round(start * scale), round(step * scale)
-    return spark.range(len(values)).select(
-        (F.col("id") + 1).cast("int").alias("idx"),
-        ((F.lit(a) + F.col("id") * F.lit(d)) / F.lit(float(scale))).alias("penalty"),
-    )
-
-
 def _residual(rating: str, n_prior: int, i: int):
     """Residual for penalty i after the first ``n_prior`` effect arrays."""
     r = F.col(rating) - F.col("_mu")
@@ -68,7 +59,8 @@ def sweep(
     """RMSE on ``test`` of the shrunk model for every penalty: idx, penalty, rmse.
 
     Every per-penalty quantity is a plain expression on array elements
-    (no lambda functions), so each stage compiles into one generated loop.
+    (no lambda functions), and each aggregate stays below the number of
+    columns up to which Spark generates code.
     """
     return sweep_levels(train, test, penalties, keys, rating, (len(keys),), workdir).drop("level")
 
@@ -85,9 +77,9 @@ def sweep_levels(
     """RMSE of the model after each number of effects, for every penalty.
 
     The fit is sequential, so the first L effect tables of the full fit are
-    exactly the tables of the L-effect model: one fit of all keys and one
-    pass over ``test`` give the error of every level (0 = the mean alone)
-    and every penalty.  A penalty of 0 gives the unshrunk model.  Output:
+    exactly the tables of the L-effect model: one fit of all keys and a
+    pass over ``test`` for each level (0 = the mean alone) give the error of
+    every level and penalty.  A penalty of 0 gives the unshrunk model.  Output:
     level, idx (1-based position in ``penalties``), penalty, rmse -- NULL
     when a testing row of that level lacks one of its effects.  With
     ``workdir`` each stage's effect arrays are written there before the
@@ -107,43 +99,41 @@ def sweep_levels(
         for j in range(stage):
             prior = lookup(prior, tables[j], keys[j], "_eff", f"_p{j}")
         if stage == 0:
-            agg = prior.groupBy(key).agg(
-                F.sum(F.col(rating) - F.col("_mu")).alias("_s0"), F.count(F.lit(1)).alias("_n")
-            )
-            effects = [F.col("_s0") / (F.col("_n") + lams[i]) for i in range(n)]
+            # Sums of star values are exact, so equal films get equal effects in any row order.
+            agg = train.groupBy(key).agg(F.sum(rating).alias("_s0"), F.count(F.lit(1)).alias("_n"))
+            agg = agg.crossJoin(F.broadcast(mu))
+            effects = [(F.col("_s0") - F.col("_n") * F.col("_mu")) / (F.col("_n") + lams[i]) for i in range(n)]
         else:
             sums = [F.sum(_residual(rating, stage, i)).alias(f"_s{i}") for i in range(n)]
             agg = prior.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("_n"))
             effects = [F.col(f"_s{i}") / (F.col("_n") + lams[i]) for i in range(n)]
         tables.append(settle(agg.select(key, F.array(*effects).alias("_eff")), workdir, f"stage-{stage}"))
 
-    scored = test.select(*cols).crossJoin(F.broadcast(mu))
-    found = [F.lit(True)]
-    for j, key in enumerate(keys):
-        scored = lookup(scored, tables[j], key, "_eff", f"_p{j}")
-        found.append(found[-1] & F.col(f"_p{j}").isNotNull())
-    aggs = []
+    results = []
     for level in levels:
-        complete = F.count_if(~found[level]) == 0
-        for i in range(n):
-            e = _residual(rating, level, i)
-            aggs.append(F.when(complete, F.sqrt(F.avg(e * e))).alias(f"_r{level}_{i}"))
-    result = scored.agg(*aggs)
-    rows_out = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(level).alias("level"),
-                    F.lit(i + 1).alias("idx"),
-                    F.lit(float(penalties[i])).alias("penalty"),
-                    F.col(f"_r{level}_{i}").alias("rmse"),
-                )
-                for level in levels
-                for i in range(n)
-            ]
+        scored, known = test.select(*cols).crossJoin(F.broadcast(mu)), F.lit(True)
+        for j in range(level):
+            scored = lookup(scored, tables[j], keys[j], "_eff", f"_p{j}")
+            known = known & F.col(f"_p{j}").isNotNull()
+        # Without effects the penalty makes no difference.
+        errors = [_residual(rating, level, i) for i in range(n if level else min(n, 1))]
+        one = scored.agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(~known).alias("_unknown"),
+            *[F.sum(e * e).alias(f"_e{i}") for i, e in enumerate(errors)],
         )
-    )
-    return result.select(rows_out.alias("_r")).select("_r.level", "_r.idx", "_r.penalty", "_r.rmse")
+        usable = (F.col("_n") > 0) & (F.col("_unknown") == 0)
+        points = [
+            F.struct(
+                F.lit(level).alias("level"),
+                F.lit(i + 1).alias("idx"),
+                F.lit(float(penalties[i])).alias("penalty"),
+                F.when(usable, F.sqrt(F.col(f"_e{i if level else 0}") / F.col("_n"))).alias("rmse"),
+            )
+            for i in range(n)
+        ]
+        results.append(one.select(F.explode(F.array(*points)).alias("_r")).select("_r.*"))
+    return reduce(DataFrame.unionByName, results)
 
 
 def best_of(sweep_result: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Model jobs: effects, the eight models, penalty sweeps, refit and reports.
 
-Unless a job says otherwise, models are fitted on a temporal hold-out of the
-analysis rows: training = rows reviewed up to 2007, testing = rows reviewed
-from 2008 on whose film, user and genre each occur in training.  The final
-model picks its penalty on an inner temporal split of the model set
-(training up to 2006, testing 2007) and is scored on the rows from 2008.
+Models and sweeps are fitted on training and scored on testing, the two sides
+of the seeded random split of the model set.  The final model picks its
+penalty on a split by time (training up to 2006, testing 2007), is refitted on
+all rows up to 2007 and scored on the rows from 2008.
 
 Each job is a function of (spark, data_dir) returning a DataFrame; the SQL
 constants state the same results in DuckDB.
@@ -20,13 +19,12 @@ from cinerank.operators.effects import EFFECT_KEYS, effect_table, fit_effects, m
 from cinerank.operators.explore import preview
 from cinerank.operators.split import keys_covered
 from cinerank.operators.sweep import best_of, penalty_values, sweep, sweep_levels
-from cinerank.plans import inputs
+from cinerank.plans import inputs, split_jobs
 from cinerank.plans.inputs import (
     CLEAN_CTE,
     DEFAULT_PENALTY,
     FILM_ROWS_CTE,
     FILMS_CTE,
-    TIME_SPLIT_CTE,
     with_ctes,
 )
 from cinerank.session import work_dir
@@ -69,7 +67,7 @@ def written_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.time_split(written_rows(spark, data_dir), workdir=work_dir(spark, "time-split"))
+    return split_jobs.training_and_testing(spark, data_dir)
 
 
 def final_sets(rows: DataFrame, workdir: str | None = None) -> dict[str, DataFrame]:
@@ -215,7 +213,7 @@ def sql_best(src: str) -> str:
     return f"(select idx, penalty, rmse from {src} where rmse is not null order by rmse, penalty limit 1)"
 
 
-_TIME = with_ctes(*CLEAN_SQL_CTES, TIME_SPLIT_CTE)
+_SPLIT = with_ctes(split_jobs.TRAIN_TEST_CTES)
 
 
 # --- effects --------------------------------------------------------------------
@@ -296,7 +294,7 @@ def model_triple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_sql(level: int, name: str) -> str:
     return (
-        _TIME
+        _SPLIT
         + ", "
         + sql_effects("training", "0", "e").strip()
         + f"\nselect '{name}' as model, {SQL_RMSE} as rmse from ({sql_predictions('testing', 'e', level)})"
@@ -331,7 +329,7 @@ def sweep_triple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sweep_sql(level: int) -> str:
     return (
-        _TIME
+        _SPLIT
         + ", "
         + SQL_GRID.strip()
         + ", "
@@ -416,7 +414,7 @@ def _three_sweeps_sql() -> str:
     )
 
 
-BEST_PENALTY_SQL = _TIME + ", " + _three_sweeps_sql() + f"""
+BEST_PENALTY_SQL = _SPLIT + ", " + _three_sweeps_sql() + f"""
 select 'Regularized Single' as model, * from {sql_best('s1_sweep')}
 union all select 'Regularized Double', * from {sql_best('s2_sweep')}
 union all select 'Regularized Triple', * from {sql_best('s3_sweep')}
@@ -436,7 +434,7 @@ def penalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-PENALTY_CURVE_SQL = _TIME + ", " + _three_sweeps_sql() + "\n" + "\nunion all\n".join(
+PENALTY_CURVE_SQL = _SPLIT + ", " + _three_sweeps_sql() + "\n" + "\nunion all\n".join(
     f"select '{name}' as model, s.idx, s.penalty, s.rmse, b.rmse as min_rmse, b.penalty as best_penalty "
     f"from {src} s, {sql_best(src)} b"
     for name, src in [
@@ -603,7 +601,7 @@ from ({sql_predictions('validation', 'f', 3)}) group by genres
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight models with rmse rounded to 6 decimals and the target check."""
     analysis_rows = written_rows(spark, data_dir)
-    training, testing = inputs.time_split(analysis_rows, workdir=work_dir(spark, "time-split"))
+    training, testing = _split(spark, data_dir)
     sets, _, final = _final(spark, data_dir, analysis_rows)
     table = seven_models(training, testing, work_dir(spark, "leaderboard")).unionByName(
         final.rmse(sets["validation"]).select(F.lit(MODEL_NAMES["final"]).alias("model"), "rmse")
@@ -626,8 +624,9 @@ def board_of(table: DataFrame) -> DataFrame:
 
 def _leaderboard_sql() -> str:
     ctes = with_ctes(
-        *CLEAN_SQL_CTES,
-        TIME_SPLIT_CTE,
+        split_jobs.TRAIN_TEST_CTES,
+        FILM_ROWS_CTE,
+        CLEAN_CTE,
         _FINAL_SETS_CTE,
         SQL_GRID,
         sql_sweep("tune_train", "tune_test", 3, "t"),

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import rmse
-from cinerank.operators.clean import JOINED_COLUMNS, clean_joined, ratings_with_movies
+from cinerank.operators.clean import clean_ratings
 from cinerank.operators.effects import fit_effects
 from cinerank.operators.sweep import best_of, penalty_values, sweep_levels
 from cinerank.plans.model_jobs import (
@@ -37,7 +37,7 @@ from cinerank.plans.model_jobs import (
     tuned_penalty,
     write_final_effects,
 )
-from cinerank.plans.split_jobs import write_holdout_split, write_train_test_split
+from cinerank.plans.split_jobs import model_set_rows, write_holdout_split, write_train_test_split
 from cinerank.session import work_dir
 from cinerank.sources.catalog import ingest_movie_catalog
 from cinerank.sources.tables import read_movie_lines, read_ratings, write_table
@@ -52,19 +52,29 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def run_rating_model(spark: SparkSession, data_dir: str, run_dir: str, seed: int = 1) -> DataFrame:
-    """Run (or resume) every stage under ``run_dir``; return the leaderboard."""
+    """Run (or resume) every stage under ``run_dir``; return the leaderboard.
+
+    A folder started with other tables or another seed is refused.
+    """
+    settings = (data_dir, seed)
+    settings_path = f"{run_dir}/settings"
+    if not committed(spark, settings_path):
+        write_table(spark.createDataFrame([settings], "data_dir string, seed long"), settings_path)
+    started = tuple(spark.read.parquet(settings_path).first())
+    if started != settings:
+        raise ValueError(f"{run_dir} was started with {started}, not {settings}")
+
     films_path = f"{run_dir}/films"
     if not committed(spark, films_path):
         write_table(ingest_movie_catalog(read_movie_lines(spark, data_dir)), films_path)
     films = spark.read.parquet(films_path)
 
     holdout_dir = f"{run_dir}/holdout"
-    if not committed(spark, f"{holdout_dir}/split_table"):
-        joined = ratings_with_movies(read_ratings(spark, data_dir), films)
-        write_holdout_split(spark, joined, holdout_dir, seed=seed)
+    if not committed(spark, f"{holdout_dir}/checked"):
+        write_holdout_split(spark, read_ratings(spark, data_dir), films, holdout_dir, seed=seed)
     split = spark.read.parquet(f"{holdout_dir}/split_table")
-    model_set = clean_joined(split.filter("split = 'model_set'").select(*JOINED_COLUMNS))
-    validation = clean_joined(split.filter("split = 'validation'").select(*JOINED_COLUMNS))
+    model_set = model_set_rows(split, films)
+    validation = clean_ratings(split.filter("split = 'validation'"), films)
 
     second_dir = f"{run_dir}/second"
     if not committed(spark, f"{second_dir}/split_table"):

@@ -4,7 +4,8 @@ The hold-out split writes its two tables (model_set, validation) under the
 shared folder and checks that every validation key occurs in the model set;
 the second split writes training and testing for the model runs.  The drawn
 labels are written once and read back, so the coverage joins read a fixed
-table instead of recomputing the hash draw.
+table instead of recomputing the hash draw.  The hold-out is drawn from the
+bare ratings; the catalog is joined afterwards.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators.clean import CLEAN_COLUMNS, JOINED_COLUMNS, clean_joined
+from cinerank.operators.clean import CLEAN_COLUMNS, JOINED_COLUMNS, clean_ratings
 from cinerank.operators.split import (
     draw_stratified,
     flag_covered,
@@ -20,7 +21,6 @@ from cinerank.operators.split import (
     removed_rows,
     strata_counts,
 )
-from cinerank.functions.columns import null_safe_key
 from cinerank.plans import inputs
 from cinerank.plans.inputs import (
     CLEAN_CTE,
@@ -34,7 +34,7 @@ from cinerank.plans.inputs import (
     with_ctes,
 )
 from cinerank.session import work_dir
-from cinerank.sources.tables import materialize, write_table
+from cinerank.sources.tables import RATINGS_COLUMNS, materialize, read_ratings, write_table
 
 HOLDOUT_P = 0.1
 HOLDOUT_SEED = 1
@@ -59,7 +59,7 @@ def _sql_strata(src: str, keys_sql: str, seed: int, p: float) -> str:
   from {src} s, {src}_breaks
 ),
 {src}_ranked as (
-  select *, row_number() over (partition by stratum order by h) as rk,
+  select *, row_number() over (partition by stratum order by h, rating nulls first) as rk,
          cast(ceil(count(*) over (partition by stratum) * {p}) as bigint) as need
   from {src}_lab
 )
@@ -81,40 +81,33 @@ from l group by stratum, br order by stratum
 """
 
 
-def holdout_labels(joined: DataFrame, p: float = HOLDOUT_P, seed: int = HOLDOUT_SEED) -> DataFrame:
-    """Joined rows with ``_drawn`` from the seeded stratified draw."""
-    keys = ["user_id", "movie_id", (F.col("rating") * 2).cast("bigint"), "ts"]
-    return draw_stratified(joined, keys, "rating", p, seed)
-
-
 def write_holdout_split(
     spark: SparkSession,
-    joined: DataFrame,
+    ratings: DataFrame,
+    films: DataFrame,
     out_dir: str,
     p: float = HOLDOUT_P,
     seed: int = HOLDOUT_SEED,
 ) -> DataFrame:
     """Write model_set and validation under ``out_dir``; return both with ``split``.
 
-    Raises if a validation user or film does not occur in the model set.
+    Raises if a validation user or film does not occur in the model set; the
+    table ``checked`` is written once that has been tested.
     """
-    labelled = materialize(spark, holdout_labels(joined, p, seed), f"{out_dir}/_drawn")
+    cols = list(RATINGS_COLUMNS)
+    drawn = draw_stratified(ratings.select(*cols), ["user_id", "movie_id", "ts"], "rating", p, seed)
+    labelled = materialize(spark, drawn, f"{out_dir}/_drawn")
     undrawn = labelled.filter(~F.col("_drawn"))
     flagged = flag_covered(
         labelled.filter("_drawn"), undrawn, ["user_id", "movie_id"], workdir=f"{out_dir}/_keys"
     )
-    cols = list(JOINED_COLUMNS)
-    both = undrawn.select(*cols, F.lit("model_set").alias("split")).unionByName(
-        flagged.select(
-            *cols,
-            F.when(F.col("_covered"), F.lit("validation"))
-            .otherwise(F.lit("model_set"))
-            .alias("split"),
-        )
-    )
-    write_table(both, f"{out_dir}/split_table", partition_by=["split"])
-    result = spark.read.parquet(f"{out_dir}/split_table").select(*cols, "split")
+    kind = F.when(F.col("_covered"), "validation").otherwise("model_set").alias("split")
+    both = undrawn.select(*cols, F.lit("model_set").alias("split")).unionByName(flagged.select(*cols, kind))
+    both = both.join(films.select("movie_id", "title", "genres"), "movie_id", "left")
+    write_table(both.select(*JOINED_COLUMNS, "split"), f"{out_dir}/split_table", partition_by=["split"])
+    result = spark.read.parquet(f"{out_dir}/split_table").select(*JOINED_COLUMNS, "split")
     _check_covered(result.filter("split = 'validation'"), result.filter("split = 'model_set'"))
+    write_table(spark.range(1), f"{out_dir}/checked")
     return result
 
 
@@ -127,10 +120,11 @@ def _check_covered(validation: DataFrame, model_set: DataFrame) -> None:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined ratings split into 'model_set' and a covered 10 % 'validation'."""
-    return write_holdout_split(spark, inputs.joined(spark, data_dir), work_dir(spark, "holdout"))
+    ratings, films = read_ratings(spark, data_dir), inputs.films(spark, data_dir)
+    return write_holdout_split(spark, ratings, films, work_dir(spark, "holdout"))
 
 
-_HOLDOUT_KEYS_SQL = "user_id, movie_id, cast(rating * 2 as bigint), ts"
+_HOLDOUT_KEYS_SQL = "user_id, movie_id, ts"
 
 HOLDOUT_CTES = _sql_strata("joined", _HOLDOUT_KEYS_SQL, HOLDOUT_SEED, HOLDOUT_P) + """,
 joined_undrawn as (select * from joined_ranked where rk > need),
@@ -149,27 +143,22 @@ HOLDOUT_SPLIT_SQL = with_ctes(FILMS_CTE, JOINED_CTE, HOLDOUT_CTES) + "select * f
 
 def write_train_test_split(
     spark: SparkSession,
-    model_set_clean: DataFrame,
+    rows: DataFrame,
     out_dir: str,
     p: float = HOLDOUT_P,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Write training and covered testing rows; return both with ``split``."""
-    keys = [
-        "user_id",
-        "movie_id",
-        (F.col("rating") * 2).cast("bigint"),
-        "review_year",
-        null_safe_key("genres"),
-    ]
-    labelled = materialize(
-        spark, draw_stratified(model_set_clean, keys, "rating", p, seed), f"{out_dir}/_drawn"
-    )
+    """Write training and covered testing rows; return both with ``split``.
+
+    ``rows`` are analysis rows with the ``ts`` of their rating, which is kept.
+    """
+    keys = ["user_id", "movie_id", "ts", F.coalesce("genres", F.lit(""))]
+    labelled = materialize(spark, draw_stratified(rows, keys, "rating", p, seed), f"{out_dir}/_drawn")
     undrawn = labelled.filter(~F.col("_drawn"))
     testing = keys_covered(
         labelled.filter("_drawn"), undrawn, ["movie_id", "user_id", "genres"], f"{out_dir}/_keys"
     )
-    cols = list(CLEAN_COLUMNS)
+    cols = [*CLEAN_COLUMNS, "ts"]
     both = undrawn.select(*cols, F.lit("training").alias("split")).unionByName(
         testing.select(*cols, F.lit("testing").alias("split"))
     )
@@ -177,12 +166,27 @@ def write_train_test_split(
     return spark.read.parquet(f"{out_dir}/split_table").select(*cols, "split")
 
 
+def model_set_rows(split: DataFrame, films: DataFrame) -> DataFrame:
+    """Analysis rows, with ``ts``, of the model set of a written hold-out split."""
+    ratings = split.filter("split = 'model_set'").select(*RATINGS_COLUMNS)
+    return clean_ratings(ratings, films, keep_order_columns=True).drop("genre_pos")
+
+
+def training_and_testing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the second split, written, with the ``ts`` of each rating."""
+    out, films = work_dir(spark, "train-test"), inputs.films(spark, data_dir)
+    split = write_holdout_split(spark, read_ratings(spark, data_dir), films, f"{out}/holdout")
+    split = write_train_test_split(spark, model_set_rows(split, films), f"{out}/second")
+    return tuple(split.filter(F.col("split") == side).drop("split") for side in ("training", "testing"))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned model set split into 'training' and a covered 10 % 'testing'."""
-    out = work_dir(spark, "train-test")
-    split = write_holdout_split(spark, inputs.joined(spark, data_dir), f"{out}/holdout")
-    model_set = clean_joined(split.filter("split = 'model_set'").select(*JOINED_COLUMNS))
-    return write_train_test_split(spark, model_set, f"{out}/second")
+    training, testing = training_and_testing(spark, data_dir)
+    cols = list(CLEAN_COLUMNS)
+    return training.select(*cols, F.lit("training").alias("split")).unionByName(
+        testing.select(*cols, F.lit("testing").alias("split"))
+    )
 
 
 _CLEAN_MODEL_SET_CTE = f"""
@@ -191,33 +195,42 @@ ms_clean as (
          {sql_strip_title('title')} as title,
          unnest(coalesce(string_split(genres, '|'), [null])) as genres,
          {sql_utc_year('ts')} as review_year,
-         {sql_publishing_year('title')} as publishing_year
+         {sql_publishing_year('title')} as publishing_year, ts
   from joined_split where split = 'model_set'
 )
 """
 
-_SECOND_KEYS_SQL = (
-    "user_id, movie_id, cast(rating * 2 as bigint), review_year, "
-    "case when genres is null then 'N' else 'S' || genres end"
+_SECOND_KEYS_SQL = "user_id, movie_id, ts, coalesce(genres, '')"
+
+#: CTEs ending in ``training`` and ``testing``, the two sides of the second split.
+TRAIN_TEST_CTES = ",\n".join(
+    part.strip()
+    for part in (
+        FILMS_CTE,
+        JOINED_CTE,
+        HOLDOUT_CTES,
+        _CLEAN_MODEL_SET_CTE,
+        _sql_strata("ms_clean", _SECOND_KEYS_SQL, SPLIT_SEED, HOLDOUT_P),
+        """
+training as (
+  select user_id, movie_id, rating, title, genres, review_year, publishing_year, ts
+  from ms_clean_ranked where rk > need
+),
+testing as (
+  select user_id, movie_id, rating, title, genres, review_year, publishing_year, ts
+  from ms_clean_ranked d
+  where rk <= need
+    and movie_id in (select movie_id from training)
+    and user_id in (select user_id from training)
+    and exists (select 1 from training u where u.genres is not distinct from d.genres)
+)
+""",
+    )
 )
 
-TRAIN_TEST_SPLIT_SQL = with_ctes(
-    FILMS_CTE,
-    JOINED_CTE,
-    HOLDOUT_CTES,
-    _CLEAN_MODEL_SET_CTE,
-    _sql_strata("ms_clean", _SECOND_KEYS_SQL, SPLIT_SEED, HOLDOUT_P),
-) + """
-, und as (select * from ms_clean_ranked where rk > need)
-select user_id, movie_id, rating, title, genres, review_year, publishing_year, 'training' as split
-from und
-union all
-select user_id, movie_id, rating, title, genres, review_year, publishing_year, 'testing'
-from ms_clean_ranked d
-where rk <= need
-  and movie_id in (select movie_id from und)
-  and user_id in (select user_id from und)
-  and exists (select 1 from und u where u.genres is not distinct from d.genres)
+TRAIN_TEST_SPLIT_SQL = with_ctes(TRAIN_TEST_CTES) + """
+select * exclude (ts), 'training' as split from training
+union all select * exclude (ts), 'testing' from testing
 """
 
 
