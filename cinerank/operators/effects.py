@@ -41,13 +41,13 @@ class EffectModel:
     keys: tuple[str, ...]
     effects: dict[str, DataFrame] = field(default_factory=dict)  # key -> (key, effect, n_rows)
 
-    def predict(self, rows: DataFrame, out: str = "prediction") -> DataFrame:
-        """Rows plus ``out`` = mu + sum of effects (NULL if one is missing)."""
+    def predict(self, rows: DataFrame, out: str = "prediction", unknown: float | None = None) -> DataFrame:
+        """Rows plus ``out`` = mu + sum of effects; a missing effect counts as ``unknown``, NULL by default."""
         scored = rows.crossJoin(F.broadcast(self.mu.select(F.col("mu").alias("_mu"))))
         total = F.col("_mu")
         for i, key in enumerate(self.keys):
             scored = lookup(scored, self.effects[key], key, "effect", f"_b{i}")
-            total = total + F.col(f"_b{i}")
+            total = total + F.coalesce(F.col(f"_b{i}"), F.lit(unknown).cast("double"))
         return scored.withColumn(out, total).drop("_mu", *[f"_b{i}" for i in range(len(self.keys))])
 
     def rmse(self, rows: DataFrame, rating: str = "rating") -> DataFrame:
