@@ -240,12 +240,13 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
     """One document (columns doc_id, text and any others) of each group: the one with the smallest id.
 
+    Texts are copies from `percent` of common shingles on.
     Documents without words or without an id are all kept; of rows that
     repeat an id all are kept or none.
     """
     # Copies are few beside the documents kept, so their ids are what is joined.
-    gone = counted_keys(spark, near_duplicates(spark, docs).where("not kept").select("doc_id").distinct())
+    gone = counted_keys(spark, near_duplicates(spark, docs, percent=percent).where("not kept").select("doc_id").distinct())
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

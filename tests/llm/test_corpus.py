@@ -35,6 +35,13 @@ def test_near_duplicates_follow_chains_and_copies(spark):
     assert kept.columns == docs.columns and {r[0] for r in kept.collect()} == {0, 1, 6, 7, 8, 9}
 
 
+def test_copies_that_share_four_fifths_are_dropped(spark):
+    base = [f"word{k}" for k in range(54)]
+    # 45 of 55 shingles are common: 0.82.
+    docs = _docs(spark, [" ".join(base), " ".join(base[:25] + ["changed"] + base[26:]), _text(7, 60)])
+    assert {r[0] for r in minhash.drop_near_duplicates(spark, docs).collect()} == {0, 2}
+
+
 def test_rare_shingles_lead_to_every_similar_pair(spark):
     draw, base, texts = random.Random(4), _text(5, 150).split(), ["one", "one two", "ONE"]
     for k in range(60):
