@@ -14,6 +14,8 @@ from cinerank.llm.components import connected_components
 from cinerank.session import work_dir
 
 LINKS, QUERIES_AT_ONCE, EXPAND_AT_ONCE = 12, 256, 4
+#: Following a wider beam takes longer than comparing with a whole shard.
+WIDEST = 256
 
 
 class SmallWorldGraph:
@@ -161,19 +163,29 @@ def _exact(q: np.ndarray, x: np.ndarray, row: np.ndarray, place: np.ndarray, lea
     return out
 
 
-def _built(ids: np.ndarray, vectors: np.ndarray, least: float, audit: int, recall: float) -> dict:
-    """The graph of a shard, the beam that passed its audit and the shard's own components."""
+def _compared(q: np.ndarray, x: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, vector) places with cosine of about `least` or more, by comparing all."""
+    for lo in range(0, len(q), QUERIES_AT_ONCE):
+        row, place = np.nonzero(q[lo : lo + QUERIES_AT_ONCE] @ x.T >= least - 1e-5)
+        yield row + lo, place
+
+
+def _built(table: pa.Table, vectors: np.ndarray, least: float, audit: int, recall: float) -> dict:
+    """The graph of a shard and the beam that passed its audit; no graph if none did."""
     x = _unit(vectors)
     graph = SmallWorldGraph(x)
     sample = np.random.default_rng(5).permutation(len(x))[:audit]
     truth = sum(int((x[sample[k : k + 64]] @ x.T >= least).sum()) for k in range(0, len(sample), 64))
     width, slack = 16, 0.02
-    while True:
+    while graph:
         found = sum(int(_exact(x[sample], x, r, p, least).sum()) for r, p in graph.within(x[sample], least, width, slack))
-        if found >= recall * truth or width >= 2 * len(x):
+        if found >= recall * truth:
             break
         width, slack = width * 2, slack * 1.5
-    return {"ids": ids, "x": vectors, "graph": graph, "width": width, "slack": slack}
+        if width > WIDEST:
+            graph = None
+    own = {name: table[name].to_numpy() for name in ("key", "id", "copies")}
+    return own | {"x": x, "graph": graph, "width": width, "slack": slack}
 
 
 def near_duplicate_vectors(
@@ -192,7 +204,9 @@ def near_duplicate_vectors(
     Vectors are dealt to `shards` graphs by a hash of their id; choose as many
     as let one shard fit a task.  Blocks of vectors then search every shard.
     A shard's beam is widened until a sample of its own vectors finds at least
-    `recall` of the links that comparing with the whole shard gives.  Links
+    `recall` of the links that comparing with the whole shard gives; where no
+    beam does, blocks are compared with the whole shard.  Equal vectors are
+    searched once, as one vector with their number.  Links
     are confirmed by cosine in double precision.  A vector passes on one edge
     for each run of linked vectors with the same lowest partner, not all pairs.
 
@@ -217,53 +231,57 @@ def near_duplicate_vectors(
         edges = spark.createDataFrame([], "a long, b long")
     else:
         fit = fit.where(F.col("size") == common["size"])
-        shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-        blocks = max(1, -(-common["count"] // block_rows))
-        block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")
+        equal = ["h1", "h2"]
+        fit = fit.select("id", "v", F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(7), "v").alias("h2"))
+        classes = fit.groupBy(*equal, "v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        classes = written(classes.withColumn("key", F.monotonically_increasing_id()), "classes")
+        n_classes = classes.count()
+        shard = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+        blocks = max(1, -(-n_classes // block_rows))
+        block = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(blocks)).cast("int")
 
         def build(key: tuple, table: pa.Table) -> pa.Table:
             v = np.array(table["v"].combine_chunks().flatten().to_numpy(), dtype=float).reshape(len(table), -1)
-            made = _built(table["id"].to_numpy(), v, least, audit_rows, recall)
+            made = _built(table, v, least, audit_rows, recall)
             return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "graph": pa.array([pickle.dumps(made)], pa.binary())})
 
         graphs = written(
-            fit.select(shard.alias("shard"), "id", "v").groupBy("shard").applyInArrow(build, "shard int, graph binary"), "graphs"
+            classes.select(shard.alias("shard"), "key", "id", "copies", "v").groupBy("shard").applyInArrow(build, "shard int, graph binary"), "graphs"
         )
 
         def search(left: pa.Table, right: pa.Table) -> pa.Table:
-            out = {"id": [], "n": [], "other": []}
+            out = {"key": [], "n": [], "id": [], "other": []}
             if len(left) and len(right):
                 made = pickle.loads(right["graph"][0].as_py())
-                own = left["id"].to_numpy()
+                key, own = left["key"].to_numpy(), left["id"].to_numpy()
                 q = _unit(np.array(left["v"].combine_chunks().flatten().to_numpy(), dtype=float).reshape(len(left), -1))
-                x, others = _unit(made["x"]), made["ids"]
-                for row, place in made["graph"].within(q, least, made["width"], made["slack"]):
-                    ok = _exact(q, x, row, place, least)
+                x, others, graph = made["x"], made["id"], made["graph"]
+                for row, place in graph.within(q, least, made["width"], made["slack"]) if graph else _compared(q, x, least):
+                    ok = _exact(q, x, row, place, least) & (key[row] != made["key"][place])
                     row, place = row[ok], place[ok]
-                    n = np.bincount(row, minlength=len(q))
+                    n = np.bincount(row, weights=made["copies"][place], minlength=len(q)).astype(np.int64)
                     by = np.lexsort((others[place], row))
                     row, place = row[by], place[by]
                     # One edge to the lowest partner, and a chain from partner to partner.
                     head = np.ones(len(row), bool)
                     head[1:] = row[1:] != row[:-1]
                     hit = row[head]
-                    out["id"].append(own[hit])
-                    out["n"].append(n[hit])
-                    out["other"].append(others[place[head]])
                     pair = np.unique(np.stack([others[place[:-1]], others[place[1:]]], 1)[~head[1:]], axis=0) if len(row) > 1 else np.zeros((0, 2), np.int64)
-                    out["id"].append(pair[:, 0])
-                    out["n"].append(np.zeros(len(pair), np.int64))
-                    out["other"].append(pair[:, 1])
-            join = lambda x: pa.array(np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64))
-            return pa.table({"id": join(out["id"]), "n": join(out["n"]), "other": join(out["other"])})
+                    none = np.zeros(len(pair), np.int64)
+                    for name, heads, chain in (("key", key[hit], none), ("n", n[hit], none), ("id", own[hit], pair[:, 0]), ("other", others[place[head]], pair[:, 1])):
+                        out[name] += [heads, chain]
+            return pa.table({k: pa.array(np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64)) for k, x in out.items()})
 
-        places = fit.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), block.alias("block"), "id", "v")
+        places = classes.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), block.alias("block"), "key", "id", "v")
         copies = graphs.select("shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "graph")
-        found = places.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block")).applyInArrow(search, "id long, n long, other long")
-        found = written(found, "found")
-        edges = found.where("id <> other").select(F.col("id").alias("a"), F.col("other").alias("b"))
-        # Each vector also finds itself.
-        linked = found.where("n > 0").groupBy("id").agg((F.sum("n") - 1).alias("n_links"))
+        found = places.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
+        found = written(found.applyInArrow(search, "key long, n long, id long, other long"), "found")
+        others = found.where("n > 0").groupBy("key").agg(F.sum("n").alias("n"))
+        totals = classes.join(others, "key", "left").select(*equal, F.col("id").alias("first"), (F.coalesce("n", F.lit(0)) + F.col("copies")).alias("n"))
+        members = written(fit.select("id", *equal).join(totals, equal).select("id", "first", "n"), "members")
+        edges = found.select(F.col("id").alias("a"), F.col("other").alias("b")).union(members.select("id", "first")).where("a <> b")
+        # A vector is no link of its own.
+        linked = members.groupBy("id").agg((F.sum("n") - 1).alias("n_links"))
     reached = connected_components(spark, edges)
     return (
         ids.join(linked, "id", "left")

@@ -123,6 +123,16 @@ def test_vectors_link_as_by_comparing_all(spark):
     assert all(got[k]["kept"] and got[k]["n_links"] == 0 for k in (300, 301, 302))
 
 
+def test_equal_vectors_all_link(spark):
+    x = np.random.default_rng(2).normal(size=(60, 16))
+    # Equal ones, and some of equal direction whose numbers differ.
+    rows = [*x, *[x[0]] * 600, *(x[1] * k for k in range(2, 602))]
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in vectors.near_duplicate_vectors(spark, df).collect()}
+    assert {got[k]["n_links"] for k in (0, 1, *range(60, 1260))} == {600}
+    assert {k for k in got if got[k]["kept"]} == set(range(60))
+
+
 def test_models_tell_held_out_texts_apart(spark):
     # Insults and junk are made up; even ids are learnt, odd ids are judged.
     bad = lambda k: _text(k, 60) + f" you {('grumbo', 'fliptard')[k % 3 > 0]} " + _text(k + 500, 20)
