@@ -194,6 +194,7 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     least: float = 0.95,
+    shard_rows: int = 20_000,
     shards: int = 4,
     block_rows: int = 4_000,
     audit_rows: int = 256,
@@ -201,8 +202,8 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """One row per vector: id, n_links (other vectors linked directly), component_id and kept.
 
-    Vectors are dealt to `shards` graphs by a hash of their id; choose as many
-    as let one shard fit a task.  Blocks of vectors then search every shard.
+    Vectors are dealt by a hash to graphs of about `shard_rows` each, at least
+    to `shards`, so a graph fits a task however many vectors there are.  Blocks of vectors then search every shard.
     A shard's beam is widened until a sample of its own vectors finds at least
     `recall` of the links that comparing with the whole shard gives; where no
     beam does, blocks are compared with the whole shard.  Equal vectors are
@@ -236,6 +237,7 @@ def near_duplicate_vectors(
         classes = fit.groupBy(*equal, "v").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         classes = written(classes.withColumn("key", F.monotonically_increasing_id()), "classes")
         n_classes = classes.count()
+        shards = max(shards, -(-n_classes // shard_rows))
         shard = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
         blocks = max(1, -(-n_classes // block_rows))
         block = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(blocks)).cast("int")

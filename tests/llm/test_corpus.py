@@ -133,6 +133,15 @@ def test_equal_vectors_all_link(spark):
     assert {k for k in got if got[k]["kept"]} == set(range(60))
 
 
+def test_graphs_grow_in_number_with_the_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vectors, "work_dir", lambda spark, name: str(tmp_path / name))
+    x = np.random.default_rng(3).normal(size=(400, 8))
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate([*x, *x * 1.5])], "vec_id long, embedding array<double>")
+    got = vectors.near_duplicate_vectors(spark, df, shard_rows=50).collect()
+    assert all(r["n_links"] >= 1 for r in got)
+    assert spark.read.parquet(str(tmp_path / "vectors/graphs")).count() == 16
+
+
 def test_models_tell_held_out_texts_apart(spark):
     # Insults and junk are made up; even ids are learnt, odd ids are judged.
     bad = lambda k: _text(k, 60) + f" you {('grumbo', 'fliptard')[k % 3 > 0]} " + _text(k + 500, 20)
