@@ -52,7 +52,13 @@ TEMPLATES = {
 FAMILIES = ["unknown", *TEMPLATES]
 #: Text with one of these stems speaks of a licence, even if no family is found.
 STEMS = r"(?i)li[cz]en[cçsz]|permission|redistribut|copyright|all rights reserved"
+#: A paragraph ends at an empty line and where a line ends with its sentence.
+PARAGRAPH_END = r"(?<=[.!?])[ \t\r]*\n\s*|\n[ \t\r]*\n\s*"
 SENTENCE_END = r"(?<=[.!?])\s+"
+#: Characters and lines in which any template has room, however it is wrapped.
+REACH = 2 * max(len(t) for own in TEMPLATES.values() for t in own)
+REACH_LINES = max(len(t.split()) for own in TEMPLATES.values() for t in own)
+
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
@@ -65,8 +71,19 @@ def _alike(words: Column, templates: list[str]) -> Column:
 
 
 def _passages(paragraphs: DataFrame) -> DataFrame:
-    """Replace `_text` by `passage` and its `words`: each sentence of it."""
-    passages = paragraphs.select("*", F.explode(F.split("_text", rf"\n|{SENTENCE_END}")).alias("passage")).drop("_text")
+    """Replace `_text` by `passage` and its `words`: each sentence or line of it, and sentences that run over lines.
+
+    A line that does not end its sentence is also read on to the sentence's
+    end, as notices are often wrapped.
+    """
+    lines = paragraphs.withColumn("_lines", F.split("_text", rf"\n|{SENTENCE_END}")).drop("_text")
+
+    def read(line: Column, k: Column) -> Column:
+        on = F.substring(F.array_join(F.slice("_lines", k + 1, REACH_LINES), " "), 1, REACH)
+        alone = (k + 1 == F.size("_lines")) | line.rlike(r"[.!?]\s*$")
+        return F.when(alone, F.array(line)).otherwise(F.array(line, F.split(on, SENTENCE_END, 2)[0]))
+
+    passages = lines.select("*", F.explode(F.flatten(F.transform("_lines", read))).alias("passage")).drop("_lines")
     # Exploded, the words are split once and not again for each use.
     return passages.select("*", F.explode(F.array(_words(F.col("passage")))).alias("words"))
 
@@ -112,7 +129,8 @@ def find_licences(
 ) -> DataFrame:
     """One row per paragraph and licence family that it names: id, paragraph, family, chance, alike and confirmed.
 
-    `paragraph` counts lines from 0.  Every sentence and line is classified.  `alike`
+    `paragraph` counts from 0; paragraphs end at empty lines and where a line
+    ends with its sentence.  Every sentence and line is classified.  `alike`
     is the greatest share of a template's words, for templates of the family,
     that the passage holds.  A family is `unknown` where its chance is below
     the calibrated one, and confirmed if a template agrees.  Paragraphs of
@@ -123,7 +141,7 @@ def find_licences(
     model, least = fit_licences(spark, docs, text_col)
     # Repeated ids stay apart by the place of their row.
     paragraphs = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("_row"), F.col(text_col).alias("_text"))
-    paragraphs = paragraphs.select(id_col, "_row", F.posexplode(F.split("_text", "\n")).alias("paragraph", "_text"))
+    paragraphs = paragraphs.select(id_col, "_row", F.posexplode(F.split("_text", PARAGRAPH_END)).alias("paragraph", "_text"))
     passages = _passages(paragraphs).where("size(words) > 0")
     scored = model.transform(passages).withColumn("_chances", F.slice(vector_to_array("probability"), 2, len(FAMILIES) - 1))
     scored = scored.withColumn("chance", F.array_max("_chances"))

@@ -176,11 +176,14 @@ def test_licence_notices_are_named(spark):
     assert set(got) == {3, 4} and got[3]["family"] == "mit" and got[3]["confirmed"] and not got[4]["confirmed"]
 
 
-def test_licence_notices_are_found_without_stems(spark):
+def test_licence_notices_are_found_without_stems_and_over_lines(spark):
     texts = [_text(k, 60) + ".\n" + _text(k + 100, 40) for k in range(40)]
     short = {3: ("All rights reserved.", "reserved"), 4: ("GPL-3.0-or-later", "gpl"), 5: ("CC BY-SA 4.0", "cc"), 6: ("Apache-Lizenz 2.0", "apache")}
     for k, (notice, _) in short.items():
         texts[k] += "\n" + notice
+    wrapped = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    texts[7] += "\n\n" + wrapped
+    texts[8] += "\n" + wrapped + "\n" + _text(9, 50)
     got = licences.find_licences(spark, _docs(spark, texts)).collect()
-    assert sorted((r["doc_id"], r["family"]) for r in got if r["confirmed"]) == [*((k, f) for k, (_, f) in short.items())]
-    assert {r["doc_id"] for r in got} == {3, 4, 5, 6}
+    assert sorted((r["doc_id"], r["family"]) for r in got if r["confirmed"]) == [*((k, f) for k, (_, f) in short.items()), (7, "bsd"), (8, "bsd")]
+    assert {r["doc_id"] for r in got} == {3, 4, 5, 6, 7, 8}
