@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import bpe, decontaminate, licences, minhash, pages, pii, quality, toxicity, vectors
+from cinerank.llm import bpe, decontaminate, fill_middle, licences, minhash, pages, pii, quality, toxicity, vectors, warc
+from cinerank.session import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +87,21 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     rows = pages.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return rows.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def fill_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cut lengths of every document's fill-in-the-middle text, with digests of it and of the text restored from it."""
+    rows = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return rows.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from a web archive: size and digest of its payload, and which record holds it."""
+    archive = warc.write_archive(spark, _table(spark, data_dir, "pages"), work_dir(spark, "page-archive"))
+    return warc.archived_payloads(spark, archive).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )
