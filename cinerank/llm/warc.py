@@ -280,10 +280,10 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     payload is NULL for revisits; `refers_key` finds it with :func:`look_up`.
     Every payload is checked against its digest.
     """
-    files = spark.read.parquet(archive.captures).groupBy("file").agg(F.count("*").alias("records"))
+    files = spark.read.parquet(archive.captures).select("file").distinct()
     fields = ", ".join(f"{f.name} {'binary' if f.name == 'payload' else 'string'}" for f in _RECORDS)
-    # One file for each task where there are enough tasks: files are up to 1 GB long.
-    return files.select("file").repartition("file").mapInArrow(_read_files(archive.folder), fields)
+    # One file for each task.  A stated number of partitions keeps short rows that mean long files from being put together.
+    return files.repartition(max(files.count(), 1)).mapInArrow(_read_files(archive.folder), fields)
 
 
 class _Index:
@@ -360,7 +360,8 @@ def look_up(archive: Archive, prefixes: DataFrame, column: str = "prefix") -> Da
     part of the directory and every block once.
     """
     wanted = prefixes.select(F.col(column).alias("prefix")).where("prefix <> ''").distinct()
-    return wanted.repartitionByRange("prefix").sortWithinPartitions("prefix").mapInArrow(
+    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wanted.repartitionByRange(tasks, "prefix").sortWithinPartitions("prefix").mapInArrow(
         _look_up(archive), "prefix string, key string, record_type string, payload_digest string, payload binary"
     )
 
