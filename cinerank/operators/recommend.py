@@ -1,27 +1,30 @@
-"""Top-n unrated films per user under an additive effect model.
-
-With score(user, film) = mu + b_film + b_user + g_film the user term is the
-same for every film of a user, so each user's order of films is the global
-order of s_film = mu + b_film + g_film (ties by movie_id).  A user's top k
-unrated films are therefore among the first k + r_u films of the global
-order, r_u being the number of distinct films the user rated.  Each user is
-paired only with those ranks (an equi-join on rank, k + r_u rows per user,
-so the output of the pairing is bounded by k * users + rated pairs), rated
-pairs are removed by an anti-join, and a per-user top-k picks the result.
-No user x film product is formed.
+"""The best unrated films of each user, from one order of films that holds for everybody.
+
+Under the effect model, score(user, film) = mu + b_film + g_film + b_user: the
+user term is the same for all films of a user, so everybody's films follow one
+global ranking.  A user's best k unrated films are therefore the first k ranks
+that are missing from the list of ranks they rated.  That list is no longer
+than the catalog, the missing ranks are read off it row by row, and no
+user-by-film product is formed; only the chosen ranks are looked up again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.effects import EffectModel, lookup
 from cinerank.operators.window import dense_positions
+from cinerank.sources.tables import materialize
+
+#: Scores that agree to so many digits are ties.
+SCORE_DIGITS = 9
+#: A ranking of up to this many films takes less than 100 MB and is sent to every executor.
+BROADCAST_FILMS = 2_000_000
 
 
 def film_scores(model: EffectModel, rows: DataFrame) -> DataFrame:
-    """movie_id, s = mu + b_film + average b_genre over the film's distinct genres."""
+    """movie_id, s = mu + b_film + average b_genre over the film's distinct genres, to nine digits."""
     film_genres = rows.select("movie_id", "genres").distinct()
     with_g = lookup(film_genres, model.effects["genres"], "genres", "effect", "_bg")
     g_avg = with_g.groupBy("movie_id").agg(F.avg("_bg").alias("_g"))
@@ -29,34 +32,34 @@ def film_scores(model: EffectModel, rows: DataFrame) -> DataFrame:
     return (
         films.join(g_avg, "movie_id", "left")
         .crossJoin(F.broadcast(model.mu.select("mu")))
-        .select("movie_id", (F.col("mu") + F.col("_bi") + F.col("_g")).alias("s"))
+        .select("movie_id", F.round(F.col("mu") + F.col("_bi") + F.col("_g"), SCORE_DIGITS).alias("s"))
     )
 
 
-def top_unrated(model: EffectModel, rows: DataFrame, k: int = 10) -> DataFrame:
-    """user_id, rank 1..k, movie_id, score for every user of ``rows``."""
-    scores = film_scores(model, rows)
-    ranked = dense_positions(
-        scores, [F.desc_nulls_last("s"), F.asc("movie_id")], "_r"
-    ).withColumn("_r", F.col("_r") + 1)
-    n_films = ranked.agg(F.count(F.lit(1)).alias("_m"))
-    rated = rows.select("user_id", "movie_id").distinct()
-    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ru"))
-    wanted = per_user.crossJoin(F.broadcast(n_films)).select(
-        "user_id",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.col("_m"), F.col("_ru") + k))).alias("_r"),
+def first_unrated(scores: DataFrame, rated: DataFrame, folder: str, k: int = 10) -> DataFrame:
+    """user_id, rank 1..k, movie_id and s: for every user of `rated` the films with the greatest s that they have not rated.
+
+    `scores` has one row (movie_id, s) for each film on offer, `rated` the
+    pairs (user_id, movie_id), which may repeat.  Ties go to the smaller
+    movie_id, and a film without s comes last.  A user gets fewer rows where
+    fewer films are left.  `folder` takes the ranking.
+    """
+    order = [F.desc_nulls_last("s"), F.asc("movie_id")]
+    ranked = materialize(scores.sparkSession, dense_positions(scores.select("movie_id", "s"), order, "place"), f"{folder}/ranking")
+    n_films = ranked.count()
+    places = F.broadcast(ranked) if n_films <= BROADCAST_FILMS else ranked
+    # Left join: whoever rated nothing that is on offer still gets a list.
+    own = rated.join(places.drop("s"), "movie_id", "left").groupBy("user_id").agg(F.collect_set("place").alias("rated"))
+    upto = F.least(F.lit(n_films), F.size("rated") + k).cast("long")
+    among = F.when(upto > 0, F.sequence(F.lit(0).cast("long"), upto - 1)).otherwise(F.array().cast("array<bigint>"))
+    free = F.slice(F.array_except(among, "rated"), 1, k)
+    return own.select("user_id", F.posexplode(free).alias("_k", "place")).join(places, "place").select(
+        "user_id", (F.col("_k") + 1).alias("rank"), "movie_id", "s"
     )
-    candidates = wanted.join(ranked, "_r").join(rated, ["user_id", "movie_id"], "left_anti")
+
+
+def top_unrated(model: EffectModel, rows: DataFrame, folder: str, k: int = 10) -> DataFrame:
+    """user_id, rank 1..k, movie_id, score for every user of ``rows``, by score and then by movie_id."""
+    best = first_unrated(film_scores(model, rows), rows.select("user_id", "movie_id"), folder, k)
     users = model.effects["user_id"].select("user_id", F.col("effect").alias("_bu"))
-    order = Window.partitionBy("user_id").orderBy("_r")
-    return (
-        candidates.withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= k)
-        .join(users, "user_id", "left")
-        .select(
-            "user_id",
-            F.col("rank").cast("int").alias("rank"),
-            "movie_id",
-            (F.col("s") + F.col("_bu")).alias("score"),
-        )
-    )
+    return best.join(users, "user_id", "left").select("user_id", "rank", "movie_id", (F.col("s") + F.col("_bu")).alias("score"))
