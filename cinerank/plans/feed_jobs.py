@@ -32,8 +32,9 @@ from cinerank.plans.model_jobs import (
 )
 from cinerank.session import work_dir
 from cinerank.sources.catalog import film_genres
+from cinerank.sources.current import merge_feed, read_current_ratings, start_current_ratings
 from cinerank.sources.feed import read_feed_table, write_feed_tables
-from cinerank.sources.tables import materialize, read_rating_feed, read_ratings, write_table
+from cinerank.sources.tables import materialize, read_rating_feed, read_ratings
 
 
 def _feed_tables(spark: SparkSession, data_dir: str) -> str:
@@ -102,19 +103,12 @@ select user_id, movie_id, rating, ts, n_versions from (
 """
 
 
-def upsert_feed(spark: SparkSession, current_path: str, feed_valid: DataFrame, out_path: str) -> DataFrame:
-    """Merge validated feed rows into the table at ``current_path``; write to ``out_path``."""
-    current = spark.read.parquet(current_path)
-    return materialize(spark, ops.merge_current_ratings(current, feed_valid), out_path)
-
-
 def ratings_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings after merging the validated feed into the bulk table."""
-    out = work_dir(spark, "current-ratings")
-    write_table(ops.bulk_current(read_ratings(spark, data_dir)), f"{out}/v0")
-    feed = read_feed_table(spark, _feed_tables(spark, data_dir), "valid")
-    merged = upsert_feed(spark, f"{out}/v0", feed, f"{out}/v1")
-    return merged.select("user_id", "movie_id", "rating", "ts", "source")
+    table = f"{work_dir(spark, 'current-ratings')}/table"
+    start_current_ratings(ops.bulk_current(read_ratings(spark, data_dir)), table)
+    merge_feed(spark, table, read_feed_table(spark, _feed_tables(spark, data_dir), "valid"))
+    return read_current_ratings(spark, table).select("user_id", "movie_id", "rating", "ts", "source")
 
 
 RATINGS_UPSERT_FEED_SQL = with_ctes(FEED_CTE) + """

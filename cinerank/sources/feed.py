@@ -16,6 +16,8 @@ from cinerank.functions.columns import on_star_grid, parse_number, parse_whole
 
 VALID_COLUMNS = ("event_id", "received_at", "user_id", "movie_id", "rating", "ts")
 QUARANTINE_COLUMNS = ("event_id", "received_at", "line")
+#: Columns of parsed feed lines.  Written tables are read with it, as a feed without rows leaves no file to tell them.
+PARSED_SCHEMA = "event_id bigint, received_at timestamp, line string, user_id bigint, movie_id bigint, rating double, ts bigint"
 
 
 def parse_feed_lines(feed: DataFrame) -> DataFrame:
@@ -101,6 +103,6 @@ def write_feed_tables(feed: DataFrame, out_dir: str) -> str:
 
 def read_feed_table(spark, out_dir: str, status: str) -> DataFrame:
     """Read one outcome written by :func:`write_feed_tables`."""
-    df = spark.read.parquet(out_dir).filter(F.col("status") == status)
+    df = spark.read.schema(f"{PARSED_SCHEMA}, status string").parquet(out_dir).filter(F.col("status") == status)
     cols = VALID_COLUMNS if status == "valid" else QUARANTINE_COLUMNS
     return df.select(*cols)

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from cinerank.functions.columns import utc_date
 from cinerank.plans.inputs import FEED_CTE, with_ctes
 from cinerank.session import work_dir
-from cinerank.sources.feed import VALID_COLUMNS, parse_feed_lines
+from cinerank.sources.feed import PARSED_SCHEMA, VALID_COLUMNS, parse_feed_lines
 from cinerank.sources.tables import table_path
 
 FEED_SCHEMA = StructType(
@@ -62,7 +62,7 @@ def start_feed_ingest(
         new = batch.dropDuplicates(DELIVERY).withColumn("arrived", F.to_date("received_at"))
         if batch_id > 0:
             days = [r[0] for r in new.select("arrived").distinct().collect()]
-            written = session.read.option("basePath", f"{out_dir}/table").parquet(f"{out_dir}/table")
+            written = session.read.schema(f"{PARSED_SCHEMA}, batch int, arrived date").parquet(f"{out_dir}/table")
             written = written.where((F.col("batch") < batch_id) & F.col("arrived").isin(days))
             new = new.join(written.select(*DELIVERY), DELIVERY, "left_anti")
         parse_feed_lines(new.select(*FEED_SCHEMA.names)).withColumn("arrived", F.to_date("received_at")).write.mode(
@@ -79,7 +79,7 @@ def start_feed_ingest(
 
 def read_ingested(spark: SparkSession, out_dir: str, status: str = "valid", batch_id: int | None = None) -> DataFrame:
     """The valid or the quarantined rows written by :func:`start_feed_ingest`, of all batches or one."""
-    df = spark.read.parquet(f"{out_dir}/table")
+    df = spark.read.schema(f"{PARSED_SCHEMA}, valid boolean, batch int, arrived date").parquet(f"{out_dir}/table")
     if batch_id is not None:
         df = df.where(F.col("batch") == batch_id)
     if status == "valid":

@@ -223,16 +223,18 @@ def test_kfold_search_equals_one_fit_per_fold(spark, small_dir):
     rows.unpersist()
 
 
-def test_factor_model_beats_the_mean_on_held_out_rows(spark, small_dir):
-    got = extension_jobs.factor_model(spark, small_dir).toPandas().set_index("model")
-    assert list(got.index) == ["Regularized Triple", "Triple + Factors"]
-    assert got.n_test.nunique() == 1 and got.n_test.iloc[0] > 0
-    training, testing = inputs.time_split(inputs.clean(spark, small_dir))
+def test_factors_lower_the_error_of_the_effect_model(spark, mid_dir):
+    got = extension_jobs.factor_model(spark, mid_dir).toPandas()
+    assert set(got.model) == {"Regularized Triple", "Triple + Factors"}
+    everything = got[got.rated_before.isna()].set_index("model")
+    assert everything.n_test.nunique() == 1 and everything.n_test.iloc[0] == got[got.rated_before.notna()].n_test.sum() / 2
+    training, testing = split_jobs.training_and_testing(spark, mid_dir)
     effects = fit_effects(training, EFFECT_KEYS, inputs.DEFAULT_PENALTY).rmse(testing).first()[0]
-    assert math.isclose(got.rmse["Regularized Triple"], effects, rel_tol=1e-9)
-    mu = training.agg(F.avg("rating")).first()[0]
-    naive = testing.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mu)) ** 2))).first()[0]
-    assert got.rmse["Triple + Factors"] < naive
+    assert math.isclose(everything.rmse["Regularized Triple"], effects, rel_tol=1e-9)
+    assert everything.rmse["Triple + Factors"] < effects
+    # Films that are new to the user are hardly predicted worse.
+    new = got[got.rated_before.eq(False)].set_index("model")
+    assert new.rmse["Triple + Factors"] < 1.005 * new.rmse["Regularized Triple"]
 
 
 def test_written_effect_tables_are_looked_up_by_broadcast(spark, small_dir, tmp_path):
