@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from cinerank.llm import words
 
 WINDOW_BYTES, MEAN_CHUNK_BYTES = 16, 512
-CHUNKS_KEPT, WORDS_KEPT = 20_000, 500_000
+#: What one task may keep of words and of chunks that it has encoded, in bytes.
+WORD_CACHE_BYTES, CHUNK_CACHE_BYTES = 80_000_000, 8_000_000
+#: What a cache entry takes besides its bytes.
+_ENTRY_BYTES = 150
 _SPACE = b" \t\n\r\x0b\x0c"
 
 
@@ -45,29 +48,30 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[bytes, tuple[bytes, bytes]] = {}
-        self.stems: dict[bytes, tuple[bytes, bytes]] = {}
-        self.chunks: dict[bytes, tuple[bytes, list, list, bytes | None]] = {}
+        tokens = [(self.tokenizer.id_to_token(k) or "").encode() + b" " for k in range(self.tokenizer.get_vocab_size())]
+        self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.token_ends = np.cumsum([len(t) for t in tokens])
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
+        self.chunks: dict[bytes, tuple[bytes, bytes, bytes | None]] = {}
+        self.word_bytes = self.chunk_bytes = 0
 
     def learn(self, parts: list[bytes]) -> None:
-        """Have the ids and decoded text of these stretches without white space in `words`."""
-        if len(self.words) >= WORDS_KEPT:
+        """Have the ids of these stretches without white space in `words`."""
+        if self.word_bytes >= WORD_CACHE_BYTES:
             self.words.clear()
-        if len(self.stems) >= WORDS_KEPT:
             self.stems.clear()
+            self.word_bytes = 0
         new = {raw: self.split(raw) for raw in parts if raw not in self.words}
         stems = list({stem for own in new.values() for stem in own if stem not in self.stems})
         if stems:
             coded = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in stems], add_special_tokens=False)
-            ids = [x.ids for x in coded]
-            for stem, own, text in zip(stems, ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
-                self.stems[stem] = array("I", own).tobytes(), text.encode()
+            for stem, one in zip(stems, coded):
+                self.stems[stem] = ids = array("I", one.ids).tobytes()
+                self.word_bytes += len(stem) + len(ids) + _ENTRY_BYTES
         for raw, own in new.items():
-            one = self.stems[own[0]]
-            if len(own) == 2:
-                two = self.stems[own[1]]
-                one = one[0] + two[0], one[1] + b" " + two[1]
-            self.words[raw] = one
+            self.words[raw] = ids = self.stems[own[0]] if len(own) == 1 else b"".join([self.stems[x] for x in own])
+            self.word_bytes += len(raw) + len(ids) + _ENTRY_BYTES
 
     @staticmethod
     def split(raw: bytes) -> tuple[bytes, ...]:
@@ -79,8 +83,8 @@ class _Encoder:
             return plain[:-1], plain[-1:]
         return (plain,)
 
-    def chunk(self, raw: bytes) -> tuple[bytes, bytes, bytes, bytes | None]:
-        """The bytes before the first white space, what lies between, and those after the last.
+    def chunk(self, raw: bytes) -> tuple[bytes, bytes, bytes | None]:
+        """The bytes before the first white space, the ids of what lies between, and the bytes after the last.
 
         Only what lies between is final.  Without white space the whole chunk
         is the first part and the last is None.
@@ -89,54 +93,69 @@ class _Encoder:
         if got is None:
             parts = raw.split()
             if not parts:
-                got = b"", b"", b"", b"" if raw else None
+                got = b"", b"", b"" if raw else None
             else:
                 head = b"" if raw[:1] in _SPACE_SET else parts.pop(0)
                 if len(head) == len(raw):
-                    got = head, b"", b"", None
+                    got = head, b"", None
                 else:
                     tail = b"" if raw[-1:] in _SPACE_SET or not parts else parts.pop()
                     own = list(map(self.words.get, parts))
                     if None in own:
                         self.learn(parts)
                         own = list(map(self.words.get, parts))
-                    own = [x for x in own if x[0]]
-                    got = head, b"".join([x[0] for x in own]), b" ".join([x[1] for x in own]), tail
-            if len(self.chunks) >= CHUNKS_KEPT:
+                    got = head, b"".join(own), tail
+            if self.chunk_bytes >= CHUNK_CACHE_BYTES:
                 self.chunks.clear()
+                self.chunk_bytes = 0
             self.chunks[raw] = got
+            self.chunk_bytes += len(raw) + len(got[1]) + 2 * _ENTRY_BYTES
         return got
 
-    def text(self, raw: bytes, cuts: list[int]) -> tuple[bytes, bytes]:
+    def ids(self, raw: bytes, cuts: list[int]) -> bytes:
         """Join the chunks; a word that a cut went through is encoded again as a whole."""
-        ids, decoded, open_word = [], [], []
+        ids, open_word = [], []
 
         def close() -> None:
             joint = b"".join(open_word)
             if joint:
-                again = self.words.get(joint)
-                if again is None:
+                if joint not in self.words:
                     self.learn([joint])
-                    again = self.words[joint]
-                if again[0]:
-                    ids.append(again[0])
-                    decoded.append(again[1])
+                ids.append(self.words[joint])
 
         for a, b in zip([0, *cuts], [*cuts, len(raw)]):
-            head, own_ids, own_text, tail = self.chunk(raw[a:b])
+            head, own_ids, tail = self.chunk(raw[a:b])
             open_word.append(head)
             if tail is None:
                 continue
             close()
-            if own_ids:
-                ids.append(own_ids)
-                decoded.append(own_text)
+            ids.append(own_ids)
             open_word = [tail]
         close()
-        return b"".join(ids), b" ".join(decoded)
+        return b"".join(ids)
+
+    def decoded(self, ids: bytes) -> bytes:
+        """The tokens of the ids, each followed by a blank."""
+        ids = np.frombuffer(ids, dtype=np.uint32)
+        ends = self.token_ends[ids]
+        sizes = ends - np.where(ids > 0, self.token_ends[ids.astype(np.int64) - 1], 0)
+        upto = np.cumsum(sizes)
+        return self.token_bytes[np.repeat(ends - upto, sizes) + np.arange(upto[-1] if len(upto) else 0)].tobytes()
 
 
 _SPACE_SET = {bytes([c]) for c in _SPACE}
+#: Upper and lower case, marks after letters and digits, accents, other scripts and special tokens.
+_PROBES = ("The CAT sat, didn't it? Yes! No. 3.14, x.", "É́tÉ straße\t漢字かな  a-b_c's", "end.<|endoftext|> more...")
+
+
+def _check_tokenizer(tokenizer_json: str) -> None:
+    """Fail early where ids of single words would not add up to those of the text."""
+    encoder = _Encoder(tokenizer_json)
+    for text in _PROBES:
+        plain = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = encoder.ids(text.encode(), [])
+        if ids != array("I", plain).tobytes() or encoder.decoded(ids)[:-1].decode() != encoder.tokenizer.decode(plain, skip_special_tokens=False):
+            raise ValueError("this tokenizer does not split at white space and marks, heeds case, or has a decoder")
 
 
 def _encode(tokenizer_json: str):
@@ -145,18 +164,16 @@ def _encode(tokenizer_json: str):
         for batch in batches:
             for first, rows, data, offsets in words.slices(batch.column(batch.num_columns - 1)):
                 cuts = _cuts(data)
-                ids, decoded = [], []
+                ids = []
                 at = np.searchsorted(cuts, offsets, side="right")
                 for k in range(rows):
                     start, end = int(offsets[k]), int(offsets[k + 1])
                     inner = [int(c) - start for c in cuts[at[k] : at[k + 1]] if c < end]
-                    one, two = encoder.text(data[start:end].tobytes(), inner)
-                    ids.append(one)
-                    decoded.append(two)
+                    ids.append(encoder.ids(data[start:end].tobytes(), inner))
                 own = batch.slice(first, rows)
+                decoded = pa.array([encoder.decoded(x)[:-1] for x in ids], pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns[:-1], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())],
-                    names=[*own.schema.names[:-1], "token_ids", "decoded"],
+                    [*own.columns[:-1], pa.array(ids, pa.binary()), decoded], names=[*own.schema.names[:-1], "token_ids", "decoded"]
                 )
 
     return run
@@ -172,12 +189,15 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     crosses.  Token ids and decoded text are those of the tokenizers library
     for the whole text, without added special tokens.
 
-    The tokenizer file must split at white space and have no decoder.  NULL
-    and empty texts have no tokens.  Other columns are dropped.
+    The tokenizer file must split at white space and at marks after letters,
+    ignore case and have no decoder; a few texts are compared with the library
+    first, and a difference raises a ValueError.  NULL and empty texts have no
+    tokens.  Other columns are dropped.
     """
     with open(os.path.expandvars(tokenizer_file), encoding="utf-8") as f:
         tokenizer_json = f.read()
+    _check_tokenizer(tokenizer_json)
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col).alias("_text")).mapInArrow(
-        _encode(tokenizer_json), f"`{id_col}` {kind}, token_ids binary, decoded string"
+        words.released(_encode(tokenizer_json)), f"`{id_col}` {kind}, token_ids binary, decoded string"
     )

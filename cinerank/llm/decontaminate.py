@@ -113,7 +113,8 @@ def benchmark_overlap(
     )
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark window, with their columns; NULL ids are kept if clean."""
-    bad = benchmark_overlap(spark, docs, benchmark, id_col).where("contaminated").select(id_col).distinct()
-    return docs.join(counted_keys(spark, bad), id_col, "left_anti").select(docs.columns)
+def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents that hold no benchmark window, with their columns; each row is judged by its own text, with or without an id."""
+    texts = docs.select(F.md5(text_col).alias("_bad"), F.col(text_col).alias("text"))
+    bad = benchmark_overlap(spark, texts, benchmark, "_bad").where("contaminated").select("_bad").distinct()
+    return docs.join(counted_keys(spark, bad), F.md5(docs[text_col]) == F.col("_bad"), "left_anti")

@@ -134,10 +134,10 @@ def _sharing_rare(spark: SparkSession, sides: DataFrame, texts: DataFrame, size:
     """
     path = f"{work_dir(spark, 'rare')}/rows"
     own = texts.join(counted_keys(spark, sides.select("id")), "id", "left_semi").dropDuplicates(["id"])
-    cells = own.mapInArrow(_tally(size), "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    cells = own.mapInArrow(words.released(_tally(size)), "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(TALLY_SIZE, dtype=np.int64)
     times[cells["cell"].to_numpy()] = cells["times"].to_numpy()
-    rare = own.mapInArrow(_rarest(size, percent, times), "id long, shingle long, place long, n long")
+    rare = own.mapInArrow(words.released(_rarest(size, percent, times)), "id long, shingle long, place long, n long")
     rare.join(sides, "id").write.parquet(path)
     rare = spark.read.parquet(path)
     x, y = rare.where("aside").alias("x"), rare.alias("y")
@@ -151,7 +151,7 @@ def _sharing_rare(spark: SparkSession, sides: DataFrame, texts: DataFrame, size:
 def _confirmed(spark: SparkSession, pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     ids = counted_keys(spark, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets(size), "id long, members array<long>")
+    sets = texts.join(ids, "id", "left_semi").mapInArrow(words.released(_sets(size)), "id long, members array<long>")
     path = f"{work_dir(spark, 'sets')}/rows"
     sets.write.parquet(path)
     sets = spark.read.schema(sets.schema).parquet(path)
@@ -191,7 +191,7 @@ def near_duplicates(
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = written(
-        texts.mapInArrow(_signatures(shingle_words), "id long, n long, f1 long, f2 long, keys array<long>"), "signatures"
+        texts.mapInArrow(words.released(_signatures(shingle_words)), "id long, n long, f1 long, f2 long, keys array<long>"), "signatures"
     )
     equal = ["f1", "f2", "n"]
     classes = signed.where("n > 0 and id is not null").groupBy(*equal).agg(F.min("id").alias("rep"))

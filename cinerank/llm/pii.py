@@ -13,6 +13,7 @@ CARD = r"[0-9]++(?:[ -][0-9]++)*+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 LOCAL_PHONE = r"(?<![0-9+(.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"
+SECRET = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 #: kind: (pattern, characters without which no match exists, words that make it likelier, score without them)
@@ -22,6 +23,7 @@ KINDS = {
     "card": (CARD, "", "card|visa|credit|karte|carte|tarjeta|payment", 0.8),
     "phone": (PHONE, "+", "phone|tel|call|mobile|fax|anruf", 0.8),
     "iban": (IBAN, "", "iban|bank|account|konto|compte|cuenta", 0.8),
+    "secret": (SECRET, "", r"(?:[a-z]+[_-])*(?:token|key|secret|password|passwd|pwd|credential|auth|bearer|passwort|clave)", 0.4),
     "local_phone": (LOCAL_PHONE, "", "phone|tel|call|mobile|fax|anruf", 0.3),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -54,6 +56,10 @@ def _valid(kind: str, value: Column) -> Column:
         return F.length(_digits(value)).between(8, 15)
     if kind == "iban":
         return _mod97(value) == 1
+    if kind == "secret":
+        # Random text, unlike long words, paths and numbers, mixes letters with digits and repeats few characters.
+        different = F.size(F.array_distinct(F.split(value, "")))
+        return (F.length(_digits(value)) >= 3) & value.rlike("[A-Za-z]") & (different >= 10)
     return F.lit(True)
 
 
@@ -94,12 +100,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", least_score: flo
     """Add `pii`: an array of (kind, start, end, score), by kind, then start, in code points.
 
     E-mail addresses, IP addresses, payment cards and international phone
-    numbers that pass their checks are always kept; account numbers and
-    national phone numbers only from `least_score` on and where they overlap
+    numbers that pass their checks are always kept; account numbers, access
+    tokens and national phone numbers only from `least_score` on and where they overlap
     none of the former.  A NULL or empty text has an empty array.  All input
-    columns stay as they are; an existing column `pii` is replaced.
+    columns stay as they are, but for one named `pii` in any case, which is replaced.
     """
-    names = [c for c in docs.columns if c != "pii"]
+    names = [c for c in docs.columns if c.lower() != "pii"]
     rows = docs.select(F.struct(*names).alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     rows = rows.withColumn("_digit", F.col("_text").rlike("[0-9]"))
     none = F.array().cast("array<string>")
@@ -126,8 +132,8 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Where spans overlap, the one that starts first is replaced and the later
     one cut to what is left of it.
     """
-    found = find_personal_data(docs, text_col)
-    text = F.col(text_col)
+    found = find_personal_data(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
+    text = F.col("text")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, x: Column) -> Column:
@@ -136,8 +142,8 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return F.when(x["end"] > done["at"], F.struct(x["end"].alias("at"), out.alias("out"))).otherwise(done)
 
     by_place = F.array_sort(F.transform("pii", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-    found = found.withColumn("_done", F.when(F.size("pii") > 0, F.aggregate(by_place, start, step)))
-    clean = F.when(F.col("_done").isNull(), text).otherwise(
-        F.concat(F.col("_done.out"), F.substr(text, (F.col("_done.at") + 1).cast("int")))
+    found = found.withColumn("done", F.when(F.size("pii") > 0, F.aggregate(by_place, start, step)))
+    clean = F.when(F.col("done").isNull(), text).otherwise(
+        F.concat(F.col("done.out"), F.substr(text, (F.col("done.at") + 1).cast("int")))
     )
-    return found.select(*(clean.alias(c) if c == text_col else F.col(c) for c in docs.columns))
+    return found.select(*(clean.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))

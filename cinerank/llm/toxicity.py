@@ -15,6 +15,8 @@ from cinerank.llm.joins import counted_keys
 
 GRADES = 3
 PREFIX_BYTES = (5, 6, 7, 8)
+#: Word lists of so many texts are held at once.
+BATCH_ROWS = 1_000
 
 
 def _counts(texts: pa.Array, vocabulary: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -44,7 +46,7 @@ def _counts(texts: pa.Array, vocabulary: np.ndarray | None) -> Iterator[tuple[np
 
 def _features(vocabulary: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, BATCH_ROWS) for b in batches for k in range(0, len(b), BATCH_ROWS)):
             own = list(_counts(batch.column(1), vocabulary))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -56,7 +58,7 @@ def _features(vocabulary: np.ndarray | None):
                 names=["label", "word", "times", "n_words"],
             )
 
-    return run
+    return words.released(run)
 
 
 @dataclass
@@ -95,12 +97,12 @@ def _fit(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 1500, rate:
     return weights, np.concatenate([gaps[:1], gaps[0] + np.cumsum(np.exp(gaps[1:]))])
 
 
-def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000, max_words: int = 200) -> SeverityModel:
+def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000) -> SeverityModel:
     """Learn severity from documents labelled toxic (1) or not (0).
 
     At most `max_labelled` labelled documents are used, chosen by a hash of
-    their id; equal texts count once.  The vocabulary is the words that stand in toxic documents far
-    more often than chance.  Grade 0 is not toxic; toxic documents are grade 1
+    their id; equal texts count once.  The vocabulary is all words that stand in
+    toxic documents far more often than chance; the sample bounds their number.  Grade 0 is not toxic; toxic documents are grade 1
     or 2 as they hold fewer or more different such words than their median.
     Labels that are NULL or have no document are ignored; without both kinds
     of label every document gets grade 0.
@@ -118,7 +120,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000,
     tally = seen.groupBy("word").agg(F.sum("label").alias("bad"), F.count("*").alias("all")).where("bad >= 3")
     # Deviations by which toxic documents with the word exceed their expected number.
     excess = (F.col("bad") - F.col("all") * rate) / F.sqrt(F.col("all") * rate * (1 - rate))
-    found = tally.withColumn("excess", excess).where("excess > 4").orderBy(F.desc("excess"), "word").limit(max_words).collect()
+    found = tally.withColumn("excess", excess).where("excess > 4").orderBy(F.desc("excess"), "word").collect()
     vocabulary = np.sort(np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64))
     rows = texts.mapInArrow(_features(vocabulary), plain).collect()
     x = np.zeros((len(rows), len(vocabulary)))
@@ -147,10 +149,11 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
                 names=[id_col, "severity", "p_toxic", "toxic"],
             )
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, severity double, p_toxic double, toxic boolean")
+    return docs.select(id_col, text_col).mapInArrow(words.released(run), f"`{id_col}` {kind}, severity double, p_toxic double, toxic boolean")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents not found toxic, with their columns; repeated ids go if any of their texts is toxic."""
-    bad = score_severity(docs, fit_severity(docs, labels)).where("toxic and doc_id is not null").select("doc_id").distinct()
-    return docs.join(counted_keys(spark, bad), "doc_id", "left_anti").select(docs.columns)
+    """The documents not found toxic, with their columns; each row is judged by its own text, with or without an id."""
+    texts = docs.select(F.md5("text").alias("_bad"), "text")
+    bad = score_severity(texts, fit_severity(docs, labels), "_bad").where("toxic").select("_bad").distinct()
+    return docs.join(counted_keys(spark, bad), F.md5(docs["text"]) == F.col("_bad"), "left_anti")

@@ -89,6 +89,32 @@ def test_personal_data_is_placed_checked_and_redacted(spark):
     assert clean[2] == "[PHONE] +1" and clean[3] is None and clean[4] == ""
 
 
+def test_secrets_are_found_and_other_columns_survive(spark):
+    # Tokens and names are made up.
+    token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0deadbeef"
+    texts = [f'set token = "{token}" here', f"commit {token} of the tree", "password: " + "x" * 40, "api_key=sk-Ab12Cd34Ef56Gh78Ij90 done", "tokens/of/some-long/path/without-numbers"]
+    rows = [(k, t, k, f"PII {k}", -k) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _done long, PII string, row long")
+    out = pii.redact(docs)
+    got = {r["doc_id"]: r for r in out.collect()}
+    assert out.columns == docs.columns and all((r["_done"], r["PII"], r["row"]) == (k, f"PII {k}", -k) for k, r in got.items())
+    assert got[0]["text"] == 'set token = "[SECRET]" here' and got[3]["text"] == "api_key=[SECRET] done"
+    assert all(got[k]["text"] == texts[k] for k in (1, 2, 4))
+
+
+def test_filters_judge_rows_without_an_id(spark):
+    passage = _text(5, 30)
+    rows = [(None, passage, 1), (None, _text(6, 40), 2), (3, passage + " more", 3), (4, None, 4), (4, _text(7, 30), 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key long")
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(spark, docs, bench)
+    assert kept.columns == docs.columns and {r["key"] for r in kept.collect()} == {2, 4, 5}
+    bad = [(k, _text(k, 60) + (" you grumbo" if k % 2 else ""), k) for k in range(80)] + [(None, "some grumbo again", 98), (None, "some words again", 99)]
+    docs = spark.createDataFrame(bad, "doc_id long, text string, key long")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, toxic int")
+    assert {r["key"] for r in toxicity.drop_toxic(spark, docs, labels).collect()} == {*range(0, 80, 2), 99}
+
+
 def test_benchmark_windows_are_found_as_by_search(spark):
     items = [(1, _text(5, 30)), (1, _text(5, 30)), (2, "Short item here"), (3, None), (4, "...")]
     bench = spark.createDataFrame(items, "item_id long, text string")
