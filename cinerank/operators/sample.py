@@ -6,10 +6,11 @@ table:
 
 1. rows get a stable hash h of their own values and a bucket = h mod B,
    where B grows with N so a bucket holds about ``rows_per_bucket`` rows;
-2. counts per bucket give each bucket its first position (a running sum
-   over the bucket table, one row per bucket);
-3. each draw finds its bucket by a sort-merge over (bucket start, draw
-   position) -- a table of B + n rows, not of N;
+2. neighbouring buckets form ranges of ``RANGE`` buckets; running sums inside
+   each range, and over the short list of ranges, give every bucket its
+   first position;
+3. each draw finds its range in that list and then meets the buckets of this
+   range only, so draws are located in parallel;
 4. only the rows of buckets that hold a draw are ranked (window per
    bucket, ordered by h and the row's values) and joined to the draws.
 
@@ -22,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+RANGE = 1024
 
 def sample_with_replacement(
     spark: SparkSession,
@@ -47,10 +49,15 @@ def sample_with_replacement(
         "_bucket", F.pmod(F.col("_h"), F.col("_B"))
     )
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    starts = counts.select(
-        "_bucket",
-        "_cnt",
-        (F.sum("_cnt").over(Window.orderBy("_bucket")) - F.col("_cnt")).alias("_start"),
+    counts = counts.withColumn("_range", F.floor(F.col("_bucket") / RANGE))
+    in_range = Window.partitionBy("_range").orderBy("_bucket")
+    buckets = counts.withColumn("_end", F.sum("_cnt").over(in_range)).withColumn("_start", F.col("_end") - F.col("_cnt"))
+    ranges = counts.groupBy("_range").agg(F.sum("_cnt").alias("_cnt"))
+    # One short array: a range stands for RANGE * rows_per_bucket rows.
+    listed = ranges.agg(F.array_sort(F.collect_list(F.struct("_range", "_cnt"))).alias("_list"))
+    before = lambda upto: F.aggregate("_list", F.lit(0).cast("bigint"), lambda s, x: s + F.when(x["_range"] < upto, x["_cnt"]).otherwise(0))
+    firsts = listed.select(
+        F.transform("_list", lambda x: F.struct(before(x["_range"]).alias("first"), x["_range"].alias("range"))).alias("_firsts")
     )
     draws = (
         spark.range(1, n + 1)
@@ -60,24 +67,12 @@ def sample_with_replacement(
             "draw",
             F.pmod(F.xxhash64(F.lit(int(seed)), F.col("draw")), F.col("_N")).alias("_pos"),
         )
+        .crossJoin(F.broadcast(firsts))
+        .withColumn("_in", F.element_at(F.filter("_firsts", lambda x: x["first"] <= F.col("_pos")), -1))
+        .select("draw", F.col("_in.range").alias("_range"), (F.col("_pos") - F.col("_in.first")).alias("_at"))
     )
-    # Each draw's bucket: the last bucket start at or before its position.
-    events = starts.select(
-        F.col("_start").alias("_at"), F.lit(0).alias("_kind"), "_bucket",
-        F.lit(None).cast("int").alias("draw"),
-    ).unionByName(
-        draws.select(
-            F.col("_pos").alias("_at"), F.lit(1).alias("_kind"),
-            F.lit(None).cast("bigint").alias("_bucket"), "draw",
-        )
-    )
-    sweep_order = Window.orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    located = (
-        events.withColumn("_b", F.last("_bucket", ignorenulls=True).over(sweep_order))
-        .filter(F.col("_kind") == 1)
-        .select("draw", F.col("_at").alias("_pos"), F.col("_b").alias("_bucket"))
-        .join(starts.select("_bucket", "_start"), "_bucket")
-        .select("draw", "_bucket", (F.col("_pos") - F.col("_start")).alias("_local"))
+    located = draws.join(buckets, "_range").filter((F.col("_start") <= F.col("_at")) & (F.col("_at") < F.col("_end"))).select(
+        "draw", "_bucket", (F.col("_at") - F.col("_start")).alias("_local")
     )
     wanted = located.select("_bucket").distinct()
     in_bucket = Window.partitionBy("_bucket").orderBy("_h", *key_cols)

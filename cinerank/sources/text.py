@@ -2,7 +2,7 @@
 
 ``ratings.dat`` holds ``userId::movieId::rating::timestamp`` lines and
 ``movies.dat`` holds ``movieId::title::genres`` lines.  The ratings reader
-uses the CSV source with a two-character separator; the catalog reader reads
+checks every field and keeps bad lines apart; the catalog reader reads
 plain text lines and numbers them so that :mod:`cinerank.sources.catalog`
 can keep the first line of each film.
 """
@@ -11,31 +11,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    LongType,
-    StructField,
-    StructType,
-)
 
-RATING_TEXT_SCHEMA = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("movie_id", LongType()),
-        StructField("rating", DoubleType()),
-        StructField("ts", LongType()),
-    ]
-)
+from cinerank.functions.columns import parse_number, parse_whole
+from cinerank.sources.tables import RATINGS_COLUMNS
 
 
-def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
-    """Typed ratings from '::'-separated text lines (no header)."""
-    return (
-        spark.read.schema(RATING_TEXT_SCHEMA)
-        .option("sep", "::")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+def read_rating_text(spark: SparkSession, path: str, rejected_path: str | None = None) -> DataFrame:
+    """Typed ratings from '::'-separated text lines (no header).
+
+    A line with a missing, extra or malformed field is no rating.  With
+    ``rejected_path`` such lines are written there as they stand, in column
+    ``line``; without it they stop the read with an error.  Empty lines are
+    skipped.
+    """
+    fields = F.split("line", "::", -1)
+    parsed = spark.read.text(path).select(F.col("value").alias("line")).where("line <> ''").select(
+        "line",
+        F.size(fields).alias("_n"),
+        parse_whole(F.get(fields, F.lit(0))).alias("user_id"),
+        parse_whole(F.get(fields, F.lit(1))).alias("movie_id"),
+        parse_number(F.get(fields, F.lit(2))).alias("rating"),
+        parse_whole(F.get(fields, F.lit(3))).alias("ts"),
     )
+    valid = F.col("_n") == 4
+    for name in RATINGS_COLUMNS:
+        valid = valid & F.col(name).isNotNull()
+    if rejected_path is None:
+        error = F.raise_error(F.concat(F.lit("not a rating: "), "line"))
+        return parsed.select(F.when(valid, F.col("user_id")).otherwise(error).cast("bigint").alias("user_id"), *RATINGS_COLUMNS[1:])
+    parsed.where(~valid).select("line").write.parquet(rejected_path)
+    return parsed.where(valid).select(*RATINGS_COLUMNS)
 
 
 def read_catalog_text(spark: SparkSession, path: str) -> DataFrame:

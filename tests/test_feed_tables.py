@@ -1,4 +1,4 @@
-"""Feeds without rows, and the bucketed table of current ratings."""
+"""Malformed text lines, feeds without rows, and the bucketed table of current ratings."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from cinerank.operators.ratings import bulk_current, merge_current_ratings
 from cinerank.plans import evaluation_jobs, feed_jobs
 from cinerank.sources.current import merge_feed, read_current_ratings, start_current_ratings
 from cinerank.sources.tables import read_ratings
+from cinerank.sources.text import read_rating_text
 from cinerank.streaming import feed_stream
 
 
@@ -79,3 +80,14 @@ def test_a_table_may_start_empty(spark, small_dir, tmp_path):
     assert read_current_ratings(spark, table).count() == 0
     feed = spark.createDataFrame([(1, 7, 8, 4.0, 5)], "event_id long, user_id long, movie_id long, rating double, ts long")
     assert merge_feed(spark, table, feed) == 1 and read_current_ratings(spark, table).count() == 1
+
+
+def test_malformed_rating_lines_land_in_their_own_table(spark, tmp_path):
+    # Lines corrupted on purpose.
+    bad = ["1::2::x::4", "1::2::3", "1::2::3::4::5", "::2::3::4", "1,2,3,4", '1::2::"3"::4', "99999999999999999999::2::3::4"]
+    (tmp_path / "ratings.dat").write_text("\n".join(["1::2::3.5::4", *bad, "", "7::8::4::9"]) + "\r\n")
+    got = read_rating_text(spark, str(tmp_path / "ratings.dat"), str(tmp_path / "rejected"))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, 3.5, 4), (7, 8, 4.0, 9)]
+    assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "rejected")).collect()) == sorted(bad)
+    with pytest.raises(Exception, match="not a rating"):
+        read_rating_text(spark, str(tmp_path / "ratings.dat")).collect()
