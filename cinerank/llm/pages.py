@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 SILENT = set("script style noscript template iframe object svg math canvas textarea select button".split())
+#: Silent elements that hold no blocks: a block that starts inside says that their end is missing.
+BRIEF = set("iframe object svg math canvas select button".split())
 #: Elements whose start ends an open paragraph.
 ENDS_PARAGRAPH = set(
     "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -39,6 +41,7 @@ class _Tree(HTMLParser):
         self.tags, self.names, self.parents, self.open = ["#page"], [""], [-1], [("#page", 0)]
         self.texts: list[tuple[int, str]] = []
         self.links, self.pending, self.in_link, self.silent = [0], [], 0, ""
+        self.unheard: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.pending).split())
@@ -47,10 +50,13 @@ class _Tree(HTMLParser):
         self.pending = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.silent:
+        if self.silent and not (self.silent in BRIEF and tag in ENDS_PARAGRAPH):
+            if tag not in VOID:
+                self.unheard.append(tag)
             return
-        if tag in SILENT:
-            self.silent = tag
+        self.silent = tag if tag in SILENT else ""
+        if self.silent:
+            self.unheard = []
             return
         if tag in INLINE:
             self.in_link += tag == "a"
@@ -79,9 +85,16 @@ class _Tree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
+            if tag in self.unheard:
+                del self.unheard[len(self.unheard) - 1 - self.unheard[::-1].index(tag) :]
+                return
             if tag == self.silent:
                 self.silent = ""
-            return
+                return
+            if all(tag != name for name, _ in self.open):
+                return
+            # The element around it ends, so the silent one has no end of its own.
+            self.silent = ""
         if tag in INLINE:
             self.in_link -= tag == "a" and self.in_link > 0
             return
@@ -232,13 +245,35 @@ def labelled_pages(pages: list[str]) -> list[tuple[_Tree, np.ndarray]]:
     return out
 
 
+def composed_pages(pages: list[str]) -> list[str]:
+    """Pages of the usual build around marked articles, filled with words of the given pages."""
+    out, random = [], np.random.default_rng(5)
+    for html in pages:
+        said = " ".join(re.sub(r"<(script|style)\b.*?</\1>|<[^>]*>|[<>]", " ", html, flags=re.S).split()).split(" ")
+
+        def words(low: int, high: int, said=said) -> str:
+            size = int(random.integers(low, high))
+            at = int(random.integers(max(1, len(said) - size)))
+            return " ".join(said[at : at + size])
+
+        menu = "".join(f'<li><a href="/">{words(1, 3)}</a></li>' for _ in range(int(random.integers(3, 8))))
+        text = "".join(f"<p>{words(15, 120)}</p>" for _ in range(int(random.integers(2, 7))))
+        around = [part.format(a=words(2, 5), b=words(5, 30)) for part in random.choice(_AROUND + _PARTS, 2)]
+        out.append(
+            f"<html><body><nav><ul>{menu}</ul></nav>{around[0]}<article><h1>{words(3, 10)}</h1>{text}</article>"
+            f"{around[1]}<footer><p>{words(4, 20)}</p></footer></body></html>"
+        )
+    return out
+
+
 def fit_pages(pages: list[str], steps: int = 250, rate: float = 0.1) -> PageModel:
-    """Likelihood ascent on labelled pages; what the labels have less what the marginals expect."""
-    known = labelled_pages(pages)
+    """Likelihood ascent on labelled pages; what the labels have less what the marginals expect.
+
+    Where no page marks its article, pages composed of their words are learnt from.
+    """
+    known = labelled_pages(pages) or labelled_pages(composed_pages([p for p in pages if p]))
     model = PageModel(np.zeros(N_FEATURES), np.zeros((2, 2)))
     if not known:
-        # Without a marked page: long texts under their elements' usual names.
-        model.weights[TAGS.index("p")] = model.weights[TAGS.index("article")] = 1.0
         return model
     x, parent, depth = _forest([t for t, _ in known])
     label = np.concatenate([y for _, y in known])
@@ -262,12 +297,18 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     """Add `text`, the blocks of the main text joined by an empty line; `html_col` is dropped.
 
     The model learns from at most `max_labelled` pages that mark their
-    article, chosen by a hash of the id.  Every page is then read whole.
+    article, chosen by a hash, or from the words of as many others where none
+    does.  Every page is then read whole.
     White space inside a block becomes one space.  A NULL or empty page, and
     one without content, has an empty text.  Other columns stay.
     """
-    marked = pages.where(F.col(html_col).contains("</article>")).orderBy(F.xxhash64(id_col), F.xxhash64(html_col)).limit(max_labelled)
-    model = fit_pages([r[0] for r in marked.select(html_col).collect()])
+    # Short keys are chosen first, so that no more than the chosen pages reach the driver.
+    key, marks = F.xxhash64(id_col, html_col), F.col(html_col).contains("</article>")
+    keys = pages.where(F.col(html_col) != "").select((~marks).alias("plain"), key.alias("key")).distinct()
+    keys = [tuple(r) for r in keys.orderBy("plain", "key").limit(max_labelled).collect()]
+    chosen = [k for plain, k in keys if plain == keys[0][0]]
+    read = pages.where(key.isin(chosen)).select(key.alias("key"), F.col(html_col).alias("html")).dropDuplicates(["key"]).orderBy("key")
+    model = fit_pages([r["html"] for r in read.collect()] if chosen else [])
     others = [c for c in pages.columns if c not in (html_col, "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

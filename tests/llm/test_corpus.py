@@ -193,6 +193,17 @@ def test_pages_keep_the_article_only(spark):
     assert got[60] == got[61] == ""
 
 
+def test_pages_without_marked_articles_or_with_missing_ends(spark):
+    part = lambda k: f"<p>{_text(k, 40)}. {_text(k + 1, 30)}, end.</p>"
+    odd = ["<button>go", "<select><option>one", "<div><noscript>on</div>", "<svg><path>", "<template><p>never</p></template>"]
+    page = lambda k: f"<html><body><div class='menu'><ul><li><a href='/'>home</a></li><li><a href='/a'>about</a></li></ul></div><div class='content'><h1>T {k}</h1>{part(k)}{odd[k % 5]}{part(k + 9)}</div><div id='footer'><p>imprint</p></div></body></html>"
+    rows = spark.createDataFrame([(k, page(k)) for k in range(40)], "page_id long, html string")
+    got = {r[0]: r["text"] for r in pages.extract_text(rows).collect()}
+    for k in range(40):
+        assert all(p in got[k] for p in re.findall(r"<p>([^<]{50,})</p>", page(k))), k
+        assert not re.search("home|about|imprint|never|one", got[k]), (k, got[k][-40:])
+
+
 def test_licence_notices_are_named(spark):
     texts = [_text(k, 60) + "\n" + _text(k + 100, 40) for k in range(40)]
     texts[3] += "\nReleased under the MIT License."
