@@ -14,18 +14,19 @@ engine, so the split can be checked against plain SQL.
 Scale: a rank over a whole stratum would sort a quarter of the data in one
 task.  Instead one aggregate counts rows per (value, first hash digits).  That
 small table gives the quantiles and, per stratum, the prefix where the draw
-ends.  Rows below it are drawn, rows above it are not, and only the rows that
-share it, one in 65,536, are ranked.
+ends.  Rows below it are drawn, rows above it are not, and all of them are written
+with that label in one pass; only the rows that share the prefix, one in 65,536,
+are ranked afterwards.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinerank.sources.tables import write_table
+from cinerank.sources.tables import materialize, write_table
 
 STRATA_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 PREFIX_HEX_DIGITS = 4
@@ -84,11 +85,13 @@ def draw_stratified(
     value: str = "rating",
     p: float = 0.1,
     seed: int = 1,
+    workdir: str | None = None,
 ) -> DataFrame:
     """Label each row with ``_drawn``: exactly ceil(p*n) drawn per stratum.
 
     ``key_cols`` are hashed with the seed to order rows; NULL strings should
-    be given a text of their own.
+    be given a text of their own.  ``workdir`` takes the labelled rows, so that
+    whatever reads the result does not hash the input again.
     """
     hashed = df.withColumn("_h", row_hash(seed, key_cols)).withColumn(
         "_prefix", F.substring("_h", 1, PREFIX_HEX_DIGITS)
@@ -115,18 +118,26 @@ def draw_stratified(
             (F.col("_b._need") - F.col("_b._through") + F.col("_b._cnt")).alias("_take"),
         )
     )
-    labelled = hashed.crossJoin(breaks).select(*df.columns, "_h", "_prefix", stratum)
-    with_edge = labelled.join(F.broadcast(boundary), "_stratum", "left")
-    settled = with_edge.filter(F.col("_prefix") != F.col("_edge")).withColumn(
-        "_drawn", F.col("_prefix") < F.col("_edge")
+    at_edge = F.col("_prefix") == F.col("_edge")
+    labelled = (
+        hashed.crossJoin(breaks)
+        .select(*df.columns, "_h", "_prefix", stratum)
+        .join(F.broadcast(boundary), "_stratum", "left")
+        .select(
+            *df.columns,
+            "_stratum",
+            F.when(~at_edge, F.col("_prefix") < F.col("_edge")).alias("_drawn"),
+            *(F.when(at_edge, F.col(c)).alias(c) for c in ("_h", "_take")),
+        )
     )
-    ranked = (
-        with_edge.filter(F.col("_prefix") == F.col("_edge"))
-        .withColumn("_rk", F.row_number().over(Window.partitionBy("_stratum").orderBy("_h", value)))
-        .withColumn("_drawn", F.col("_rk") <= F.col("_take"))
+    if workdir is not None:
+        labelled = materialize(df.sparkSession, labelled, f"{workdir.rstrip('/')}/labelled")
+    in_hash_order = Window.partitionBy("_stratum").orderBy("_h", value)
+    ranked = labelled.filter(F.col("_drawn").isNull()).withColumn("_rk", F.row_number().over(in_hash_order))
+    out_cols = [*df.columns, "_stratum", "_drawn"]
+    return labelled.filter(F.col("_drawn").isNotNull()).select(*out_cols).unionByName(
+        ranked.withColumn("_drawn", F.col("_rk") <= F.col("_take")).select(*out_cols)
     )
-    out_cols = list(df.columns) + ["_stratum", "_drawn"]
-    return settled.select(*out_cols).unionByName(ranked.select(*out_cols))
 
 
 def distinct_keys(
@@ -150,9 +161,14 @@ def distinct_keys(
     # One mark per key, so that its folder exists for an empty reference too.
     marks = spark.range(n).select(F.col("id").cast("int").alias("_key"), F.lit(False).alias("_found"))
     rows = rows.unionByName(marks, allowMissingColumns=True)
-    folder = write_table(rows, f"{workdir.rstrip('/')}/key-sets", partition_by=["_key"])
+    write_table(rows, f"{workdir.rstrip('/')}/key-sets", partition_by=["_key"])
+    return written_keys(spark, keys, workdir)
+
+
+def written_keys(spark: SparkSession, keys: list[str], workdir: str) -> list[DataFrame]:
+    """The key sets that :func:`distinct_keys` has written under ``workdir``."""
     return [
-        spark.read.parquet(f"{folder}/_key={i}").filter("_found").select(F.col(k).alias("_ref"))
+        spark.read.parquet(f"{workdir.rstrip('/')}/key-sets/_key={i}").filter("_found").select(F.col(k).alias("_ref"))
         for i, k in enumerate(keys)
     ]
 

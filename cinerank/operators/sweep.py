@@ -94,9 +94,15 @@ def sweep_levels(
     cols = list(dict.fromkeys([rating, *keys]))
     rows = train.select(*cols).crossJoin(F.broadcast(mu))
     tables: list[DataFrame] = []
+    sizes: list[int] = []
+
+    def largest_first(upto: int) -> list[int]:
+        # A lookup in a large table shuffles the rows, which then should not yet carry the arrays of the others.
+        return sorted(range(upto), key=lambda j: -sizes[j])
+
     for stage, key in enumerate(keys):
         prior = rows
-        for j in range(stage):
+        for j in largest_first(stage):
             prior = lookup(prior, tables[j], keys[j], "_eff", f"_p{j}")
         if stage == 0:
             # Sums of star values are exact, so equal films get equal effects in any row order.
@@ -108,11 +114,12 @@ def sweep_levels(
             agg = prior.groupBy(key).agg(*sums, F.count(F.lit(1)).alias("_n"))
             effects = [F.col(f"_s{i}") / (F.col("_n") + lams[i]) for i in range(n)]
         tables.append(settle(agg.select(key, F.array(*effects).alias("_eff")), workdir, f"stage-{stage}"))
+        sizes.append(tables[-1].count() if workdir else 0)
 
     results = []
     for level in levels:
         scored, known = test.select(*cols).crossJoin(F.broadcast(mu)), F.lit(True)
-        for j in range(level):
+        for j in largest_first(level):
             scored = lookup(scored, tables[j], keys[j], "_eff", f"_p{j}")
             known = known & F.col(f"_p{j}").isNotNull()
         # Without effects the penalty makes no difference.

@@ -20,6 +20,7 @@ from cinerank.operators.split import (
     keys_covered,
     removed_rows,
     strata_counts,
+    written_keys,
 )
 from cinerank.plans import inputs
 from cinerank.plans.inputs import (
@@ -34,7 +35,7 @@ from cinerank.plans.inputs import (
     with_ctes,
 )
 from cinerank.session import work_dir
-from cinerank.sources.tables import RATINGS_COLUMNS, materialize, read_ratings, write_table
+from cinerank.sources.tables import RATINGS_COLUMNS, read_ratings, write_table
 
 HOLDOUT_P = 0.1
 HOLDOUT_SEED = 1
@@ -95,29 +96,26 @@ def write_holdout_split(
     table ``checked`` is written once that has been tested.
     """
     cols = list(RATINGS_COLUMNS)
-    drawn = draw_stratified(ratings.select(*cols), ["user_id", "movie_id", "ts"], "rating", p, seed)
-    labelled = materialize(spark, drawn, f"{out_dir}/_drawn")
-    undrawn = labelled.filter(~F.col("_drawn"))
-    flagged = flag_covered(
-        labelled.filter("_drawn"), undrawn, ["user_id", "movie_id"], workdir=f"{out_dir}/_keys"
+    labelled = draw_stratified(
+        ratings.select(*cols), ["user_id", "movie_id", "ts"], "rating", p, seed, workdir=f"{out_dir}/_drawn"
     )
+    undrawn = labelled.filter(~F.col("_drawn"))
+    keys = ["user_id", "movie_id"]
+    flagged = flag_covered(labelled.filter("_drawn"), undrawn, keys, workdir=f"{out_dir}/_keys")
     kind = F.when(F.col("_covered"), "validation").otherwise("model_set").alias("split")
     both = undrawn.select(*cols, F.lit("model_set").alias("split")).unionByName(flagged.select(*cols, kind))
     both = both.join(films.select("movie_id", "title", "genres"), "movie_id", "left")
     write_table(both.select(*JOINED_COLUMNS, "split"), f"{out_dir}/split_table", partition_by=["split"])
     result = spark.read.parquet(f"{out_dir}/split_table").select(*JOINED_COLUMNS, "split")
-    _check_covered(result.filter("split = 'validation'"), result.filter("split = 'model_set'"))
+    # The keys of the undrawn rows, all of which are in the model set, are written already.
+    for key, known in zip(keys, written_keys(spark, keys, f"{out_dir}/_keys")):
+        tested = result.filter("split = 'validation'").select(key)
+        if tested.join(known, tested[key].eqNullSafe(known["_ref"]), "left_anti").limit(1).count():
+            raise AssertionError(f"validation {key} missing from the model set")
     write_table(spark.range(1), f"{out_dir}/checked")
     return result
 
 
-def _check_covered(validation: DataFrame, model_set: DataFrame) -> None:
-    for key in ("user_id", "movie_id"):
-        missing = validation.join(model_set.select(key).distinct(), key, "left_anti")
-        if missing.limit(1).count():
-            raise AssertionError(f"validation {key} missing from the model set")
-
-
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined ratings split into 'model_set' and a covered 10 % 'validation'."""
     ratings, films = read_ratings(spark, data_dir), inputs.films(spark, data_dir)
@@ -153,7 +151,7 @@ def write_train_test_split(
     ``rows`` are analysis rows with the ``ts`` of their rating, which is kept.
     """
     keys = ["user_id", "movie_id", "ts", F.coalesce("genres", F.lit(""))]
-    labelled = materialize(spark, draw_stratified(rows, keys, "rating", p, seed), f"{out_dir}/_drawn")
+    labelled = draw_stratified(rows, keys, "rating", p, seed, workdir=f"{out_dir}/_drawn")
     undrawn = labelled.filter(~F.col("_drawn"))
     testing = keys_covered(
         labelled.filter("_drawn"), undrawn, ["movie_id", "user_id", "genres"], f"{out_dir}/_keys"
