@@ -403,7 +403,7 @@ def best_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _three_sweeps_sql() -> str:
+def three_sweeps_sql() -> str:
     return ", ".join(
         [
             SQL_GRID.strip(),
@@ -414,7 +414,7 @@ def _three_sweeps_sql() -> str:
     )
 
 
-BEST_PENALTY_SQL = _SPLIT + ", " + _three_sweeps_sql() + f"""
+BEST_PENALTY_SQL = _SPLIT + ", " + three_sweeps_sql() + f"""
 select 'Regularized Single' as model, * from {sql_best('s1_sweep')}
 union all select 'Regularized Double', * from {sql_best('s2_sweep')}
 union all select 'Regularized Triple', * from {sql_best('s3_sweep')}
@@ -434,7 +434,7 @@ def penalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-PENALTY_CURVE_SQL = _SPLIT + ", " + _three_sweeps_sql() + "\n" + "\nunion all\n".join(
+PENALTY_CURVE_SQL = _SPLIT + ", " + three_sweeps_sql() + "\n" + "\nunion all\n".join(
     f"select '{name}' as model, s.idx, s.penalty, s.rmse, b.rmse as min_rmse, b.penalty as best_penalty "
     f"from {src} s, {sql_best(src)} b"
     for name, src in [
