@@ -237,6 +237,14 @@ def test_factors_lower_the_error_of_the_effect_model(spark, mid_dir):
     assert new.rmse["Triple + Factors"] < 1.005 * new.rmse["Regularized Triple"]
 
 
+def test_the_forest_keeps_up_with_the_effect_model(spark, small_dir):
+    got = extension_jobs.random_forest_model(spark, small_dir).first()
+    split = split_jobs.holdout_split(spark, small_dir)
+    genres = F.size(F.split(F.coalesce("genres", F.lit("")), r"\|"))
+    assert got.n_rows == split.filter("split = 'validation'").agg(F.sum(genres)).first()[0]
+    assert got.rmse <= 1.02 * got.baseline_rmse
+
+
 def test_written_effect_tables_are_looked_up_by_broadcast(spark, small_dir, tmp_path):
     rows = inputs.clean(spark, small_dir)
     training, testing = inputs.time_split(rows, workdir=str(tmp_path / "keys"))
