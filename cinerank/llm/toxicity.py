@@ -74,20 +74,23 @@ class SeverityModel:
         return 1 / (1 + np.exp(-np.clip(value[:, None] - self.thresholds[None, :], -40, 40)))
 
 
-def _fit(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 1500, rate: float = 0.05, shrink: float = 1e-5):
-    """Likelihood ascent; thresholds are a first one and positive gaps, so they stay ordered."""
-    weights, gaps = np.zeros(x.shape[1]), np.array([1.0] + [0.0] * (grades - 2))
+def _fit(row: np.ndarray, word: np.ndarray, n_words: int, grade: np.ndarray, grades: int, steps: int = 1500, rate: float = 0.05, shrink: float = 1e-5):
+    """Likelihood ascent; thresholds are a first one and positive gaps, so they stay ordered.
+
+    `row` and `word` name the vocabulary words that each text holds.
+    """
+    weights, gaps = np.zeros(n_words), np.array([1.0] + [0.0] * (grades - 2))
     moments = [np.zeros(len(weights) + len(gaps)) for _ in range(2)]
     for t in range(1, steps + 1):
         cuts = np.concatenate([gaps[:1], gaps[0] + np.cumsum(np.exp(gaps[1:]))])
         edge = np.concatenate([[-np.inf], cuts, [np.inf]])
-        value = x @ weights
+        value = np.bincount(row, weights[word], len(grade))
         high = 1 / (1 + np.exp(np.clip(value - edge[grade + 1], -500, 500)))
         low = 1 / (1 + np.exp(np.clip(value - edge[grade], -500, 500)))
         share = np.maximum(high - low, 1e-12)
         up, down = high * (1 - high) / share, low * (1 - low) / share
-        slope = -x.T @ (up - down) / len(x) - shrink * weights
-        at_cut = np.array([(up[grade == k].sum() - down[grade == k + 1].sum()) / len(x) for k in range(grades - 1)])
+        slope = -np.bincount(word, (up - down)[row], n_words) / len(grade) - shrink * weights
+        at_cut = np.array([(up[grade == k].sum() - down[grade == k + 1].sum()) / len(grade) for k in range(grades - 1)])
         at_gap = np.array([at_cut.sum()] + [np.exp(gaps[k]) * at_cut[k:].sum() for k in range(1, grades - 1)])
         whole = np.concatenate([slope, at_gap])
         moments[0] = 0.9 * moments[0] + 0.1 * whole
@@ -123,13 +126,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000)
     found = tally.withColumn("excess", excess).where("excess > 4").orderBy(F.desc("excess"), "word").collect()
     vocabulary = np.sort(np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64))
     rows = texts.mapInArrow(_features(vocabulary), plain).collect()
-    x = np.zeros((len(rows), len(vocabulary)))
-    for k, r in enumerate(rows):
-        x[k, r["word"]] = 1.0
+    telling = np.array([len(r["word"]) for r in rows])
+    row, word = np.repeat(np.arange(len(rows)), telling), np.array([w for r in rows for w in r["word"]], dtype=np.int64)
     toxic = np.array([r["label"] for r in rows]) == 1
-    telling = x.sum(axis=1)
     grade = np.where(toxic, 1 + (telling > np.median(telling[toxic])), 0).astype(int)
-    weights, cuts = _fit(x, grade, GRADES)
+    weights, cuts = _fit(row, word, len(vocabulary), grade, GRADES)
     return SeverityModel(vocabulary, weights, cuts)
 
 

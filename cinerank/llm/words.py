@@ -27,11 +27,16 @@ ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[65:91] = ALPHANUMERIC[
 
 
 def released(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """The function for `mapInArrow`, which then hands back the memory that Arrow holds in reserve, as worker processes live on."""
+    """The function for `mapInArrow`, handing back the memory that Arrow would keep in reserve after each batch.
+
+    Worker processes live on and share an executor's memory with all others.
+    """
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from run(batches)
-        pa.default_memory_pool().release_unused()
+        for batch in run(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return whole
 
