@@ -3,7 +3,7 @@
 Stages, each writing its tables under ``run_dir``:
 
 1. ``films``        typed catalog
-2. ``holdout``      joined ratings split into model_set / validation
+2. ``holdout``      ratings split into model_set / validation
                     (seeded, stratified, covered)
 3. ``second``       cleaned model_set split into training / testing
 4. ``sweeps``       one fit of all three effects scored at every level for
@@ -37,7 +37,13 @@ from cinerank.plans.model_jobs import (
     tuned_penalty,
     write_final_effects,
 )
-from cinerank.plans.split_jobs import model_set_rows, write_holdout_split, write_train_test_split
+from cinerank.plans.split_jobs import (
+    model_set_rows,
+    read_holdout_split,
+    read_train_test_split,
+    write_holdout_split,
+    write_train_test_split,
+)
 from cinerank.session import work_dir
 from cinerank.sources.catalog import ingest_movie_catalog
 from cinerank.sources.tables import read_movie_lines, read_ratings, write_table
@@ -71,15 +77,15 @@ def run_rating_model(spark: SparkSession, data_dir: str, run_dir: str, seed: int
 
     holdout_dir = f"{run_dir}/holdout"
     if not committed(spark, f"{holdout_dir}/checked"):
-        write_holdout_split(spark, read_ratings(spark, data_dir), films, holdout_dir, seed=seed)
-    split = spark.read.parquet(f"{holdout_dir}/split_table")
+        write_holdout_split(spark, read_ratings(spark, data_dir), holdout_dir, seed=seed)
+    split = read_holdout_split(spark, holdout_dir)
     model_set = model_set_rows(split, films)
     validation = clean_ratings(split.filter("split = 'validation'"), films)
 
     second_dir = f"{run_dir}/second"
-    if not committed(spark, f"{second_dir}/split_table"):
+    if not committed(spark, f"{second_dir}/testing"):
         write_train_test_split(spark, model_set, second_dir, seed=seed)
-    second = spark.read.parquet(f"{second_dir}/split_table")
+    second = read_train_test_split(spark, second_dir)
     training = second.filter("split = 'training'").drop("split")
     testing = second.filter("split = 'testing'").drop("split")
 

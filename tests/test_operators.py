@@ -213,3 +213,25 @@ def test_written_key_sets_match_plain_distinct_with_nulls(spark, tmp_path):
     assert written.count() == 4
     flags = flag_covered(candidate, reference, keys, workdir=str(tmp_path / "b"))
     assert flags.filter("_covered").count() == 4 and flags.count() == 7
+
+
+def test_a_split_writes_only_its_drawn_rows_twice(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from cinerank.plans.split_jobs import write_train_test_split
+
+    id_, n = F.col("id"), 6000
+    rows = spark.range(n).select(
+        (id_ % 50).alias("user_id"),
+        (id_ % 7).alias("movie_id"),
+        (F.lit(0.5) + id_ % 10 / 2).alias("rating"),
+        F.lit("A film").alias("title"),
+        F.when(id_ % 3 > 0, F.lit("Drama")).alias("genres"),
+        F.lit(2005).alias("review_year"),
+        F.lit(1999.0).alias("publishing_year"),
+        id_.alias("ts"),
+    )
+    sides = {r["split"]: r["count"] for r in write_train_test_split(spark, rows, str(tmp_path)).groupBy("split").count().collect()}
+    assert sum(sides.values()) == n and n / 10 <= sides["testing"] <= n / 10 + 4
+    tables = [pq.ParquetFile(f) for f in tmp_path.rglob("*.parquet")]
+    assert sum(t.metadata.num_rows for t in tables if "ts" in t.schema_arrow.names) < 1.2 * n
