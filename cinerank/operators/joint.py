@@ -8,28 +8,31 @@ earlier ones.  The joint fit solves all three shrunk-mean equations at once:
     b_g = sum over g's rows of (r - mu - b_i - b_u) / (n_g + lambda)
 
 which is the ridge system (A'A + lambda I) b = A'(r - mu), A being the
-row-to-key incidence of the three keys.  Film and genre effects are nearly
-collinear (a film's genres are fixed), so block coordinate descent needs
-thousands of sweeps; conjugate gradients preconditioned by the diagonal
-(n_k + lambda) converges in tens of iterations.
-
-Distributed form.  All three effect vectors live in one small table of
-blocks (kind, k, n, x, r, p): vector updates are column expressions on it.
-The matrix product A'A p is one pass over the rows: each row looks up its
-three p values (equi-joins on the key), the sum is spread back to the three
-keys and aggregated (partial aggregation first, so a hot film is combined
-map-side).  Each iteration writes the blocks table once and runs one small
-aggregate over it that yields both CG step sizes, so the plan stays short
-and the driver only ever sees a handful of scalars per iteration.
+row-to-key incidence of the three keys.  Given the other effects, each user's
+effect follows from that user's rows alone, so the users are eliminated and
+conjugate gradients, preconditioned by the diagonal, solve what is left: a system
+as large as the catalog, which settles in tens of iterations.
+
+Distributed form.  Rows with the same film and genre act alike, so each such pair
+is an item with a number, and a user is one row with the numbers of their items.
+An iteration is one pass over the users: a task adds up the item values of each
+user, weighs the sum and spreads it back over the user's items; the tasks' sums
+are added by item.  Only vectors of one number per item, film or genre reach the
+driver, as for a broadcast join with the catalog; users and ratings never do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import null_safe_key
 from cinerank.operators.effects import EFFECT_KEYS
+from cinerank.operators.window import dense_positions
 from cinerank.sources.tables import materialize
 
 
@@ -37,24 +40,28 @@ def _key_text(c: str) -> F.Column:
     return null_safe_key(F.col(c).cast("string"))
 
 
-def _matvec(rows: DataFrame, blocks: DataFrame, n_kinds: int) -> DataFrame:
-    """(kind, k, q) with q = sum over the key's rows of (p_0 + p_1 + ...)."""
-    scored = rows
-    total = F.lit(0.0)
-    for kind in range(n_kinds):
-        pk = blocks.filter(F.col("kind") == kind).select(
-            F.col("k").alias(f"_k{kind}"), F.col("p").alias(f"_p{kind}")
-        )
-        scored = scored.join(pk, f"_k{kind}", "left")
-        total = total + F.coalesce(F.col(f"_p{kind}"), F.lit(0.0))
-    spread = F.explode(
-        F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"_k{k}").alias("k")) for k in range(n_kinds)])
-    )
-    return (
-        scored.select(total.alias("_s"), spread.alias("_t"))
-        .groupBy(F.col("_t.kind").alias("kind"), F.col("_t.k").alias("k"))
-        .agg(F.sum("_s").alias("q"))
-    )
+def _spread_back(users: DataFrame, values: np.ndarray, lam: float) -> np.ndarray:
+    """Per item, the sum over its rows of s_u / (n_u + lambda), s_u being the sum of ``values`` over the user's rows."""
+    shared = users.sparkSession.sparkContext.broadcast(values)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_item, total = shared.value, np.zeros(len(shared.value))
+        for batch in batches:
+            items = batch.column("items")
+            sizes, flat = np.diff(items.offsets.to_numpy()), items.flatten().to_numpy()
+            if len(flat):
+                user = np.repeat(np.arange(len(sizes)), sizes)
+                weighed = np.bincount(user, of_item[flat], len(sizes)) / (sizes + lam)
+                total += np.bincount(flat, weighed[user], len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["item", "total"])
+
+    tasks = users.coalesce(users.sparkSession.sparkContext.defaultParallelism)
+    sums = tasks.select("items").mapInArrow(run, "item long, total double").groupBy("item").agg(F.sum("total").alias("total")).toArrow()
+    out = np.zeros(len(values))
+    out[sums["item"].to_numpy()] = sums["total"].to_numpy()
+    shared.destroy()
+    return out
 
 
 def joint_effects(
@@ -65,70 +72,69 @@ def joint_effects(
     tol: float = 1e-11,
     max_iter: int = 500,
     rating: str = "rating",
+    per_row: str = "user_id",
 ) -> tuple[float, DataFrame, int]:
-    """(mu, blocks table with kind, key text, n and effect x, iterations).
+    """(mu, table with kind, key text k, n and effect x, iterations).
 
-    ``work`` is a folder this run owns; iterates are written under it.
-    Stops when every equation holds within ``tol`` (the preconditioned
-    residual r / (n + lambda) is the equation error of each key), and fails
-    if that takes more than ``max_iter`` iterations.
+    ``work`` is a folder this run owns.  ``per_row`` is the key with the most
+    values, which is eliminated.  Stops when every equation holds within
+    ``tol``, and fails if that takes more than ``max_iter`` iterations.
     """
-    spark = train.sparkSession
-    lam = float(penalty)
-    base = train.select(rating, *[_key_text(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-    mu = base.agg(F.avg(rating)).first()[0]
-    rows = materialize(spark, base.withColumn("_y", F.col(rating) - F.lit(mu)).drop(rating), f"{work}/rows")
-
-    spread = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("kind"), F.col(f"_k{i}").alias("k")) for i in range(len(keys))])
-    )
-    start = rows.select("_y", spread.alias("_t")).groupBy(
-        F.col("_t.kind").alias("kind"), F.col("_t.k").alias("k")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("r"))
-    z0 = F.col("r") / (F.col("n") + lam)
-    blocks = materialize(
-        spark,
-        start.select("kind", "k", "n", F.lit(0.0).alias("x"), "r", z0.alias("p")),
-        f"{work}/blocks-0",
+    spark, lam = train.sparkSession, float(penalty)
+    others = [k for k in keys if k != per_row]
+    names = [f"_k{keys.index(k)}" for k in others]
+    user = f"_k{keys.index(per_row)}"
+    mu = train.agg(F.avg(rating)).first()[0]
+    base = train.select(F.col(rating).alias("_r"), *[_key_text(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    base = base.withColumn("_y", F.col("_r") - F.lit(mu))
+    items = base.groupBy(*names).agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("y"))
+    items = materialize(spark, dense_positions(items, names, "item"), f"{work}/items")
+    numbered = base.join(items.select(*names, F.col("item").cast("int").alias("item")), names)
+    users = numbered.groupBy(user).agg(F.collect_list("item").alias("items"), F.sum("_y").alias("y"), F.count(F.lit(1)).alias("n"))
+    users = materialize(spark, users, f"{work}/users")
+
+    table = items.orderBy("item").toArrow()
+    n_item, y_item = table["n"].to_numpy().astype(float), table["y"].to_numpy()
+    codes, labels, first = [], [], 0
+    for name in names:
+        coded = table[name].combine_chunks().dictionary_encode()
+        codes.append(coded.indices.to_numpy() + first)
+        labels.append(coded.dictionary)
+        first += len(coded.dictionary)
+    gather = lambda x: sum((x[c] for c in codes), np.zeros(len(n_item)))
+    scatter = lambda v: sum((np.bincount(c, v, first) for c in codes), np.zeros(first))
+    # The users' own share of the right side: what their mean residual explains.
+    own = users.select(F.explode("items").alias("item"), (F.col("y") / (F.col("n") + lam)).alias("e"))
+    own = own.groupBy("item").agg(F.sum("e").alias("e")).toArrow()
+    explained = np.zeros(len(n_item))
+    explained[own["item"].to_numpy()] = own["e"].to_numpy()
+
+    d = scatter(n_item) + lam
+    x, r = np.zeros(first), scatter(y_item - explained)
+    p, rz, it = r / d, float(r @ (r / d)), 0
+    while len(r) and np.abs(r / d).max() >= tol:
+        if it == max_iter:
+            raise RuntimeError(f"the joint fit did not settle within {max_iter} iterations: an equation is still off by {np.abs(r / d).max():g}")
+        it += 1
+        at_item = gather(p)
+        product = scatter(n_item * at_item - _spread_back(users, at_item, lam)) + lam * p
+        alpha = rz / float(p @ product)
+        x, r = x + alpha * p, r - alpha * product
+        rz, before = float(r @ (r / d)), rz
+        p = r / d + rz / before * p
+
+    parts, start, counts = [], 0, scatter(n_item).astype(np.int64)
+    for name, label in zip(names, labels):
+        s = slice(start, start := start + len(label))
+        kind = pa.array(np.full(len(label), int(name[2:]), np.int32))
+        parts.append(pa.table({"kind": kind, "k": label, "n": counts[s], "x": x[s]}))
+    solved = spark.createDataFrame(pa.concat_tables(parts))
+    effect = spark.createDataFrame(pa.table({"item": np.arange(len(n_item)), "e": gather(x)}))
+    taken = users.select(user, F.explode("items").alias("item")).join(effect, "item").groupBy(user).agg(F.sum("e").alias("e"))
+    of_users = users.join(taken, user).select(
+        F.lit(keys.index(per_row)).alias("kind"), F.col(user).alias("k"), "n", ((F.col("y") - F.col("e")) / (F.col("n") + lam)).alias("x")
     )
-    rz = blocks.agg(F.sum(F.col("r") * F.col("r") / (F.col("n") + lam))).first()[0]
-    it = 0
-    for it in range(1, max_iter + 1):
-        q = _matvec(rows, blocks, len(keys))
-        with_mp = materialize(
-            spark,
-            blocks.join(q, ["kind", "k"], "left").withColumn(
-                "mp", F.coalesce(F.col("q"), F.lit(0.0)) + lam * F.col("p")
-            ).drop("q"),
-            f"{work}/blocks-{it}",
-        )
-        d = F.col("n") + lam
-        s = with_mp.agg(
-            F.sum(F.col("p") * F.col("mp")).alias("pmp"),
-            F.sum(F.col("r") * F.col("r") / d).alias("rr"),
-            F.sum(F.col("r") * F.col("mp") / d).alias("rm"),
-            F.sum(F.col("mp") * F.col("mp") / d).alias("mm"),
-        ).first()
-        alpha = rz / s["pmp"] if s["pmp"] else 0.0
-        rz_new = s["rr"] - 2 * alpha * s["rm"] + alpha * alpha * s["mm"]
-        beta = rz_new / rz if rz else 0.0
-        r_new = F.col("r") - F.lit(alpha) * F.col("mp")
-        blocks = with_mp.select(
-            "kind",
-            "k",
-            "n",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            r_new.alias("r"),
-            (r_new / d + F.lit(beta) * F.col("p")).alias("p"),
-        )
-        rz = rz_new
-        worst = blocks.agg(F.max(F.abs(F.col("r") / d))).first()[0] or 0.0
-        if worst < tol:
-            break
-    else:
-        raise RuntimeError(f"the joint fit did not settle within {max_iter} iterations: an equation is still off by {worst:g}")
-    final = materialize(spark, blocks.select("kind", "k", "n", "x"), f"{work}/solution")
-    return mu, final, it
+    return mu, materialize(spark, solved.unionByName(of_users), f"{work}/solution"), it
 
 
 def joint_effects_long(

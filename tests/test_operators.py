@@ -235,3 +235,23 @@ def test_a_split_writes_only_its_drawn_rows_twice(spark, tmp_path):
     assert sum(sides.values()) == n and n / 10 <= sides["testing"] <= n / 10 + 4
     tables = [pq.ParquetFile(f) for f in tmp_path.rglob("*.parquet")]
     assert sum(t.metadata.num_rows for t in tables if "ts" in t.schema_arrow.names) < 1.2 * n
+
+
+def test_joint_fit_moves_each_rating_once(spark, tmp_path):
+    from cinerank.operators.joint import joint_effects
+
+    id_ = F.col("id")
+    rows = spark.range(4000).select(
+        (id_ * 7 % 331).alias("user_id"), (id_ * id_ % 47).alias("movie_id"), F.when(id_ % 3 > 0, (id_ % 5).cast("string")).alias("genres"), (id_ * 13 % 10 / 2 + 0.5).alias("rating")
+    )
+    mu, found, rounds = joint_effects(rows, str(tmp_path), 2.0)
+    effects = {(r["kind"], r["k"]): (r["x"], r["n"]) for r in found.collect()}
+    left = {key: 0.0 for key in effects}
+    for r in rows.collect():
+        keys = [(0, f"S{r['movie_id']}"), (1, f"S{r['user_id']}"), (2, "N" if r["genres"] is None else f"S{r['genres']}")]
+        total = sum(effects[k][0] for k in keys)
+        for k in keys:
+            left[k] += r["rating"] - mu - total + effects[k][0]
+    assert all(abs(left[k] / (n + 2.0) - x) < 1e-9 for k, (x, n) in effects.items())
+    # However many rounds the fit takes, it writes no table for each.
+    assert rounds > 5 and len({f.parent for f in tmp_path.rglob("*.parquet")}) <= 3
