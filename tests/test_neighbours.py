@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from cinerank.operators.neighbours import film_similarities, most_similar, neighbour_terms, number_films
+from cinerank.operators.neighbours import _spread, film_similarities, most_similar, neighbour_terms, number_films
 from cinerank.operators.recommend import first_unrated
 
 
@@ -58,6 +58,16 @@ def test_blocks_of_films_are_joined_as_one_table(spark, tmp_path):
         assert (terms.get((u, f)) is None) == (want is None) and (want is None or abs(terms[u, f] - want) < 1e-6)
 
 
+def test_ratings_go_only_to_blocks_that_their_user_needs(spark):
+    # A catalog of fifty blocks; each user rated films of two of them and wants one of the first.
+    rated = [(u, 1024 * (u % 49) + 1024 * k + f, False) for u in range(98) for k in (0, 1) for f in (1, 2)]
+    rows = spark.createDataFrame(rated, "user_id long, number long, wanted boolean")
+    assert _spread(rows, ordered=False)[0].count() == 2 * len(rated)
+    wanted = spark.createDataFrame([(u, 1024 * (u % 49) + 9, True) for u in range(98)], rows.schema)
+    spread, shares = _spread(rows.unionByName(wanted), ordered=True)
+    assert spread.count() == len(rated) + 2 * 98 and shares.where("shares <> 1").count() == 0
+
+
 def test_first_unrated_films_follow_the_scores(spark, tmp_path):
     scores = {1: 3.0, 2: 5.0, 3: 5.0, 4: None, 5: 1.0}
     rated = [(1, 2), (1, 2), (2, 3), (2, 1), (3, 1), (3, 2), (3, 3), (3, 4), (3, 5), (4, 77)]
