@@ -8,6 +8,7 @@ import re
 import struct
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cinerank.llm import bpe, decontaminate, licences, minhash, pages, pii, preference, quality, toxicity, vectors
 
@@ -159,6 +160,19 @@ def test_equal_vectors_all_link(spark):
     assert {k for k in got if got[k]["kept"]} == set(range(60))
 
 
+def test_graphs_are_not_copied_for_more_vectors(spark):
+    graphs = spark.range(4).select(F.col("id").cast("int").alias("shard"), F.lit(b"graph").alias("graph"))
+    copies = set()
+    for n in (100, 20_000):
+        rows = vectors._past_graphs(spark.range(n).select(F.col("id").alias("key")), graphs, 4)
+        rows = rows.select("group", F.isnotnull("graph").alias("first"), F.spark_partition_id().alias("part")).collect()
+        assert sum(not r["first"] for r in rows) == 4 * n
+        starts = [r for r, before in zip(rows, [None, *rows]) if before is None or (r["group"], r["part"]) != (before["group"], before["part"])]
+        assert all(r["first"] for r in starts) and len(starts) == sum(r["first"] for r in rows)
+        copies.add(len(starts))
+    assert len(copies) == 1
+
+
 def test_graphs_grow_in_number_with_the_vectors(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vectors, "work_dir", lambda spark, name: str(tmp_path / name))
     x = np.random.default_rng(3).normal(size=(400, 8))
