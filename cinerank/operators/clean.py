@@ -83,14 +83,16 @@ def clean_ratings(
     A rating of a film missing from the catalog keeps one row with NULL
     title, genres and publishing_year.
     """
-    joined = ratings.select(*RATINGS_COLUMNS).join(film_rows(films), "movie_id", "left")
+    # The year is worked out once for each rating, not for each of its genres.
+    dated = ratings.select(*RATINGS_COLUMNS, utc_year("ts").alias("review_year"))
+    joined = dated.join(film_rows(films), "movie_id", "left")
     out = joined.select(
         "user_id",
         "movie_id",
         "rating",
         "title",
         "genres",
-        utc_year("ts").alias("review_year"),
+        "review_year",
         "publishing_year",
         "ts",
         "genre_pos",

@@ -12,12 +12,15 @@ interchangeable.  MD5 over integer and string text is the same in every SQL
 engine, so the split can be checked against plain SQL.
 
 Scale: a rank over a whole stratum would sort a quarter of the data in one
-task.  Instead the rows are hashed once and written with their first hash digits.
+task.  Instead the rows are hashed once and written with their first hash digits as
+a number.  Numbers well above the share to draw are written as one, since their rows
+are hardly ever drawn: most of the column is then a single value, which costs little
+to write, count and filter.  Where a draw does end there, these rows are ranked.
 One aggregate counts the written rows per (value, first digits).  That small table
 gives the quantiles and, per stratum, the prefix where the draw ends.  Rows below it
 are drawn, rows above it are not, which any reader of the table sees from the
-prefix, so the rows are not written again; only those that share the prefix, one in
-4,096, are ranked.
+prefix, so the rows are not written again; only those that share the prefix, commonly
+one in 4,096, are ranked.
 """
 
 from __future__ import annotations
@@ -80,6 +83,15 @@ def row_hash(seed: int, key_cols: list[str | Column]) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
+def _with_prefix(df: DataFrame, key_cols: list[str | Column], p: float, seed: int) -> DataFrame:
+    """Rows with ``_prefix``, the number in their first hash digits, at most twice the share ``p`` of all such numbers."""
+    most = min(int(2 * p * 16**PREFIX_HEX_DIGITS) + 1, 16**PREFIX_HEX_DIGITS - 1)
+    # A column of its own, so that it is computed once for both uses.
+    digits = df.withColumn("_digits", F.substring(row_hash(seed, key_cols), 1, PREFIX_HEX_DIGITS))
+    number = F.conv("_digits", 16, 10).cast("int")
+    return digits.withColumn("_prefix", F.when(F.col("_digits") < f"{most:0{PREFIX_HEX_DIGITS}x}", number).otherwise(most)).drop("_digits")
+
+
 def _by_stratum(value: Column, breaks: list[float], results: list[Column]) -> Column:
     """The result of the stratum that :func:`stratum_of` gives the value, for breaks that are known numbers."""
     out = results[0]
@@ -103,8 +115,7 @@ def draw_stratified(
     :func:`read_draw` needs to tell which of them are drawn.
     """
     spark, folder = df.sparkSession, workdir.rstrip("/")
-    prefix = F.substring(row_hash(seed, key_cols), 1, PREFIX_HEX_DIGITS)
-    hashed = materialize(spark, df.withColumn("_prefix", prefix), f"{folder}/rows")
+    hashed = materialize(spark, _with_prefix(df, key_cols, p, seed), f"{folder}/rows")
     counts = materialize(spark, hashed.groupBy(value, "_prefix").agg(F.count(F.lit(1)).alias("_cnt")), f"{folder}/counts")
     quantiles = F.percentile(F.col(value), list(STRATA_PROBS), F.col("_cnt"))
     breaks = counts.agg(F.array_distinct(quantiles)).first()[0] or []
@@ -142,7 +153,7 @@ def _edges(boundary: DataFrame, value: str) -> Column:
     found = {r["_stratum"]: r for r in boundary.collect()}
     breaks = next((r["_breaks"] for r in found.values()), [])
     edges = [found[k]["_edge"] if k in found else None for k in range(1, max(len(breaks), 2))]
-    return _by_stratum(F.col(value), breaks, [F.lit(e).cast("string") for e in edges])
+    return _by_stratum(F.col(value), breaks, [F.lit(e).cast("int") for e in edges])
 
 
 def read_draw(spark: SparkSession, workdir: str, value: str = "rating") -> DataFrame:

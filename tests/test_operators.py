@@ -215,6 +215,24 @@ def test_written_key_sets_match_plain_distinct_with_nulls(spark, tmp_path):
     assert flags.filter("_covered").count() == 4 and flags.count() == 7
 
 
+def test_a_draw_is_exact_with_few_different_prefixes(spark, tmp_path):
+    from hashlib import md5
+
+    from cinerank.operators.split import draw_stratified
+
+    # The two rows of the highest stratum may both lie far above the share to draw.
+    rows = [(k, float(k % 4)) for k in range(20_000)] + [(k, 9.0) for k in (20_001, 20_002)]
+    df = spark.createDataFrame(rows, "id long, rating double")
+    drawn = {r["id"] for r in draw_stratified(df, ["id"], str(tmp_path)).where("_drawn").collect()}
+    wanted = set()
+    for low, high in ((-1, 1), (1, 2), (2, 3), (3, 9)):
+        stratum = sorted((md5(f"1|{k}".encode()).hexdigest(), k) for k, r in rows if low < r <= high)
+        wanted |= {k for _, k in stratum[: -(-len(stratum) // 10)]}
+    assert len(drawn) == len(wanted)
+    assert spark.read.parquet(f"{tmp_path}/rows").select("_prefix").distinct().count() <= 2 * 0.1 * 16**3 + 2
+    assert drawn == wanted
+
+
 def test_a_split_writes_only_its_drawn_rows_twice(spark, tmp_path):
     import pyarrow.parquet as pq
 
