@@ -106,7 +106,8 @@ select user_id, movie_id, rating, ts, n_versions from (
 def ratings_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ratings after merging the validated feed into the bulk table."""
     table = f"{work_dir(spark, 'current-ratings')}/table"
-    start_current_ratings(ops.bulk_current(read_ratings(spark, data_dir)), table)
+    ratings = read_ratings(spark, data_dir)
+    start_current_ratings(ops.bulk_current(ratings), table, at_most=ratings.count())
     merge_feed(spark, table, read_feed_table(spark, _feed_tables(spark, data_dir), "valid"))
     return read_current_ratings(spark, table).select("user_id", "movie_id", "rating", "ts", "source")
 

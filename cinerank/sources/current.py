@@ -47,9 +47,14 @@ def _read(spark: SparkSession, table: str, versions: list) -> DataFrame:
     return spark.read.schema(COLUMNS).parquet(*paths) if paths else spark.createDataFrame([], COLUMNS)
 
 
-def start_current_ratings(current: DataFrame, table: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Write current ratings (user_id, movie_id, rating, ts, source) as a new table in the folder ``table``."""
-    n_buckets = min(max(-(-current.count() // rows_per_bucket), 8), MAX_BUCKETS)
+def start_current_ratings(current: DataFrame, table: str, rows_per_bucket: int = ROWS_PER_BUCKET, at_most: int | None = None) -> None:
+    """Write current ratings (user_id, movie_id, rating, ts, source) as a new table in the folder ``table``.
+
+    ``at_most`` is a known upper bound of their number; without it they are
+    counted, which works them out once more.
+    """
+    n_rows = current.count() if at_most is None else at_most
+    n_buckets = min(max(-(-n_rows // rows_per_bucket), 8), MAX_BUCKETS)
     rows = current.select("user_id", "movie_id", "rating", "ts", "source", F.lit(None).cast("bigint").alias("event_id"))
     # An empty table still has to tell its number of buckets.
     first = current.sparkSession.createDataFrame([(-1, "", -1, n_buckets)], _MERGES)

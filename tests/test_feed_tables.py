@@ -74,6 +74,14 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, small_dir, tmp_path
     assert merge_feed(spark, table, feed.limit(0)) == 0
 
 
+def test_a_bounded_table_is_not_counted_first(spark, small_dir, tmp_path, monkeypatch):
+    current, table = bulk_current(read_ratings(spark, small_dir)), str(tmp_path / "table")
+    wanted = current.count()
+    monkeypatch.setattr(current, "count", lambda: pytest.fail("the rows were worked out only to count them"))
+    start_current_ratings(current, table, at_most=read_ratings(spark, small_dir).count())
+    assert read_current_ratings(spark, table).count() == wanted
+
+
 def test_a_table_may_start_empty(spark, small_dir, tmp_path):
     current, table = bulk_current(read_ratings(spark, small_dir)), str(tmp_path / "current")
     start_current_ratings(current.limit(0), table)
