@@ -36,6 +36,19 @@ def test_similar_films_equal_a_comparison_of_all_pairs(spark, tmp_path):
     assert all(30 not in (a, got[a, k][0]) for a, k in got)
 
 
+def test_only_the_best_partners_leave_a_pair_of_blocks(spark, tmp_path):
+    # One user rated every film, so that every pair of films has a similarity; many are equal.
+    draw = random.Random(3)
+    rows = [(0, f, draw.choice([-1.0, 0.5, 1.0])) for f in range(400)]
+    rows += [(u, f, draw.choice([-1.0, 0.5, 1.0])) for u in range(1, 30) for f in draw.sample(range(400), 9)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, deviation double")
+    films = number_films(table, str(tmp_path))
+    few, every = film_similarities(table, films, 3), film_similarities(table, films)
+    blocks = math.ceil(math.sqrt(4 * spark.sparkContext.defaultParallelism))
+    assert every.count() == 400 * 399 // 2 and few.count() <= 400 * 3 * (blocks + 1)
+    assert sorted(most_similar(few, films, 3).collect()) == sorted(most_similar(every, films, 3).collect())
+
+
 def test_blocks_of_films_are_joined_as_one_table(spark, tmp_path):
     # More films than one block holds; each user rated a few from either end.
     draw = random.Random(2)
