@@ -16,7 +16,7 @@ from cinerank.operators import ratings as ops
 from cinerank.operators.effects import EFFECT_KEYS, fit_effects
 from cinerank.operators.incremental import effects_from_sums, film_sums, merge_sums
 from cinerank.operators.sweep import sweep
-from cinerank.plans import explore_jobs, extension_jobs, feed_jobs, inputs, split_jobs
+from cinerank.plans import evaluation_jobs, explore_jobs, extension_jobs, feed_jobs, inputs, split_jobs
 from cinerank.sources.tables import read_ratings
 from cinerank.streaming import feed_stream
 
@@ -274,3 +274,16 @@ def test_levels_of_one_fit_equal_separate_fits(spark, small_dir):
         for lam in (0.0, 2.6):
             one = fit_effects(training, EFFECT_KEYS[:level], lam).rmse(testing).first()[0]
             assert math.isclose(got[(level, lam)], one, rel_tol=1e-12)
+
+
+def test_past_years_move_the_ratings_once_and_without_effects(spark, small_dir):
+    rows = inputs.clean(spark, small_dir).select("user_id", "movie_id", "genres", "rating", "review_year")
+    films = rows.select("movie_id").distinct().withColumn("_e", F.array(F.lit(0.1), F.lit(0.2))).hint("broadcast")
+    genres = F.broadcast(rows.select("genres").distinct().withColumn("_genre", F.hash("genres") % 1000))
+    sums = evaluation_jobs.backtest_sums(rows, films, genres, [F.lit(3.0), F.lit(3.5)], [2000, 2005])
+    assert sums.agg(F.sum("n_rows")).first()[0] == rows.count()
+    sums.collect()
+    plan = sums._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_user = [line for line in plan.split("\n") if "Exchange hashpartitioning(_user" in line]
+    assert len([line for line in by_user if "ReusedExchange" not in line]) == 1 and "ReusedExchange" in plan
+    assert "SortMergeJoin" not in plan
