@@ -72,26 +72,35 @@ def fit_effects(
     effect_k = sum(rating - mu - earlier effects) / (n_k + penalty).  With
     ``workdir`` each effect table is written there as it is fitted (see
     :func:`settle`).
+
+    Once two effects are fitted and several are left, the rows are summed over the
+    keys still to come: later effects follow from these sums, so the rows do not look
+    up their film and user again for each of them.
     """
     mu = settle(mean_frame(train, rating), workdir, "mean") if mu is None else mu
     lam = _penalty(penalty)
     cols = list(dict.fromkeys([rating, *keys]))
     resid = train.select(*cols).crossJoin(F.broadcast(mu.select(F.col("mu").alias("_mu"))))
     resid = resid.withColumn("_res", F.col(rating) - F.col("_mu"))
+    n_rows, n_known = F.count(F.lit(1)), F.lit(1)
     model = EffectModel(mu=mu, keys=tuple(keys))
     for i, key in enumerate(keys):
+        if i == 2 and len(keys) > 3:
+            cells = resid.groupBy(*keys[i:]).agg(F.sum("_res").alias("_res"), n_rows.alias("_n"), F.count("_res").alias("_known"))
+            resid = settle(cells, workdir, "cells")
+            n_rows, n_known = F.sum("_n"), F.col("_known")
         if i == 0:
             # Sums of star values are exact, so equal films get equal effects in any row order.
             sums = train.groupBy(key).agg(F.sum(rating).alias("_s"), F.count(F.lit(1)).alias("n_rows"))
             sums = sums.crossJoin(F.broadcast(mu.select("mu"))).withColumn("_s", F.col("_s") - F.col("n_rows") * F.col("mu"))
         else:
-            sums = resid.groupBy(key).agg(F.sum("_res").alias("_s"), F.count(F.lit(1)).alias("n_rows"))
+            sums = resid.groupBy(key).agg(F.sum("_res").alias("_s"), n_rows.alias("n_rows"))
         eff = sums.select(key, (F.col("_s") / (F.col("n_rows") + lam)).alias("effect"), "n_rows")
         eff = settle(eff, workdir, f"effect-{i}")
         model.effects[key] = eff
         if i + 1 < len(keys):
             resid = lookup(resid, eff, key, "effect", "_e").withColumn(
-                "_res", F.col("_res") - F.col("_e")
+                "_res", F.col("_res") - n_known * F.col("_e")
             ).drop("_e")
     return model
 

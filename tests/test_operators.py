@@ -273,3 +273,18 @@ def test_joint_fit_moves_each_rating_once(spark, tmp_path):
     assert all(abs(left[k] / (n + 2.0) - x) < 1e-9 for k, (x, n) in effects.items())
     # However many rounds the fit takes, it writes no table for each.
     assert rounds > 5 and len({f.parent for f in tmp_path.rglob("*.parquet")}) <= 3
+
+
+def test_later_effects_follow_from_sums_of_the_rows(spark, tmp_path):
+    from cinerank.operators.effects import EffectModel, fit_effects
+
+    keys = ("movie_id", "user_id", "genres", "released", "reviewed")
+    rows = [(i % 7, i % 11, "ABC"[i % 3] if i % 5 else None, 1990 + i % 4, 2000 + i % 2, 0.5 + i * i % 10 / 2) for i in range(300)]
+    train = spark.createDataFrame(rows, "movie_id long, user_id long, genres string, released int, reviewed int, rating double")
+    model = fit_effects(train, keys, 2.0, workdir=str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/cells").count() < 60
+    for i, key in enumerate(keys):
+        left = EffectModel(model.mu, keys[:i], model.effects).predict(train).groupBy(key)
+        sums = left.agg((F.sum(F.col("rating") - F.col("prediction")) / (F.count("*") + 2.0)).alias("e"), F.count("*").alias("n"))
+        expected = {r[key]: (round(r["e"], 9), r["n"]) for r in sums.collect()}
+        assert {r[key]: (round(r["effect"], 9), r["n_rows"]) for r in model.effects[key].collect()} == expected
