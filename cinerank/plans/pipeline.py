@@ -38,6 +38,7 @@ from cinerank.plans.model_jobs import (
     write_final_effects,
 )
 from cinerank.plans.split_jobs import (
+    MODEL_COLUMNS,
     model_set_rows,
     read_holdout_split,
     read_train_test_split,
@@ -84,7 +85,7 @@ def run_rating_model(spark: SparkSession, data_dir: str, run_dir: str, seed: int
 
     second_dir = f"{run_dir}/second"
     if not committed(spark, f"{second_dir}/testing"):
-        write_train_test_split(spark, model_set, second_dir, seed=seed)
+        write_train_test_split(spark, model_set.select(*MODEL_COLUMNS), second_dir, seed=seed)
     second = read_train_test_split(spark, second_dir)
     training = second.filter("split = 'training'").drop("split")
     testing = second.filter("split = 'testing'").drop("split")

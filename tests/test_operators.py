@@ -288,3 +288,16 @@ def test_later_effects_follow_from_sums_of_the_rows(spark, tmp_path):
         sums = left.agg((F.sum(F.col("rating") - F.col("prediction")) / (F.count("*") + 2.0)).alias("e"), F.count("*").alias("n"))
         expected = {r[key]: (round(r["e"], 9), r["n"]) for r in sums.collect()}
         assert {r[key]: (round(r["effect"], 9), r["n_rows"]) for r in model.effects[key].collect()} == expected
+
+
+def test_models_split_only_the_columns_they_use(spark, tmp_path):
+    from cinerank.plans.split_jobs import MODEL_COLUMNS, training_and_testing
+
+    ratings = spark.range(400).selectExpr("id % 20 as user_id", "id % 4 as movie_id", "cast(id % 10 as double) / 2 as rating", "id as ts")
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+    lines = [(k, f"{k}::Film {k} (199{k})::Drama|Comedy") for k in range(4)]
+    spark.createDataFrame(lines, "line_no long, line string").write.parquet(f"{tmp_path}/movie_lines.parquet")
+    some, every = training_and_testing(spark, str(tmp_path), MODEL_COLUMNS), training_and_testing(spark, str(tmp_path))
+    for few, full in zip(some, every):
+        assert set(few.columns) == set(MODEL_COLUMNS)
+        assert sorted(map(str, few.select(*MODEL_COLUMNS).collect())) == sorted(map(str, full.select(*MODEL_COLUMNS).collect()))
